@@ -1,8 +1,11 @@
 """Trade records from raw files to P&L and positions, on Spark."""
 
+import logging
 import sys
 
 from pyspark import cloudpickle
 
+logging.getLogger(__name__).addHandler(logging.NullHandler())
+
 # The few helpers that run inside tasks travel with the job, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -99,11 +99,6 @@ def title_case(text: Column) -> Column:
     return F.regexp_replace(F.initcap(spaced), "(?s) (.) ", "$1")
 
 
-def digest(*columns: str) -> Column:
-    """A SHA-256 of several values: 32 bytes to shuffle and compare in place of a wide row."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
-
-
 def holds(condition: Column) -> Column:
     """``condition`` with unknown read as false, so that it can be negated safely."""
     return F.coalesce(condition, F.lit(False))

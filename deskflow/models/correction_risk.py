@@ -3,67 +3,85 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.functions.calendar import epoch_hour, utc_day, weekdays_between
+from deskflow.functions.calendar import utc_day, weekdays_between
 from deskflow.functions.text import holds
 from deskflow.functions.trades import is_usable, notional
+from deskflow.operators.skew import lookup_join
 from deskflow.runtime import checkpointed
+from deskflow.schema import ASSET_CLASSES, STATUSES
 
-_HASHED_FEATURES = 1 << 14
-# The ridge penalty over all rows: a value seen in few bookings keeps a weight near zero.
-_PRIOR_STRENGTH = 12.0
+# A trader's record starts out as this many bookings corrected at the firm's own rate.
+_PRIOR_BOOKINGS = 30
+# The ridge penalty over all rows; it keeps the weight of a rarely seen trait near zero.
+_RIDGE = 2.0
 
 
-def _traits() -> dict[str, Column]:
-    """What is known of a booking when it is keyed in, each as a category."""
-    days_late = F.datediff(utc_day("booked_at"), "trade_date")
-    lag = weekdays_between("trade_date", "settlement_date")
-    return {
-        "status": F.col("status"),
-        "is_confirmed": F.col("status") == "Confirmed",
-        "asset_class": F.col("asset_class"),
-        "trader": F.col("trader"),
-        "has_broker": holds(F.col("broker") != ""),
-        "is_late": days_late > 0,
-        "settles_normally": lag.between(0, 3),
-        "is_usable": holds(is_usable("symbol", "currency", "counterparty")),
-        "size": F.floor(F.log10(notional().cast("double"))),
-        "time_of_day": F.floor(F.pmod(epoch_hour("booked_at"), 24) / 6),
-    }
+def _traits() -> list[Column]:
+    """What is known of a booking when it is keyed in, as numbers that are never null."""
+    flags = [
+        *(F.col("status") == status for status in STATUSES),
+        *(F.col("asset_class") == asset_class for asset_class in ASSET_CLASSES),
+        F.col("broker") != "",
+        utc_day("booked_at") > F.col("trade_date"),
+        weekdays_between("trade_date", "settlement_date").between(0, 3),
+        is_usable("symbol", "currency", "counterparty"),
+    ]
+    size = F.log10(F.greatest(notional().cast("double"), F.lit(1.0)))
+    return [size, *(holds(flag).cast("double") for flag in flags)]
+
+
+def _with_track_record(described: DataFrame, base_rate: float) -> DataFrame:
+    """Add to ``traits`` the log odds at which the trader's other past bookings were corrected."""
+    records = (
+        described.where("is_past")
+        .groupBy("trader")
+        .agg(F.count("*").alias("booked"), F.count_if("was_corrected").alias("slips"))
+    )
+    # A booking that is learnt from must not find its own label in its trader's record.
+    booked = F.expr("coalesce(booked, 0) - int(is_past)")
+    slips = F.expr("coalesce(slips, 0) - int(is_past AND was_corrected)")
+    rate = (slips + _PRIOR_BOOKINGS * base_rate) / (booked + _PRIOR_BOOKINGS)
+    joined = lookup_join(described, records, ["trader"], spread_by=["booking_id"], how="left")
+    return joined.withColumn("traits", F.array_append("traits", F.log(rate / (1 - rate))))
+
+
+def _fitted_risk(past: DataFrame, row_count: int) -> Column:
+    """Fit a logistic regression, and return it as an expression over ``traits``."""
+    examples = past.select(
+        array_to_vector(F.col("traits")).alias("features"),
+        F.col("was_corrected").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=_RIDGE / row_count, tol=1e-4).fit(examples)
+    terms = (F.col("traits")[place] * float(w) for place, w in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def correction_risk(bookings: DataFrame, corrections: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the bookings before ``cutoff``, and give each later one its ``risk``.
 
-    The model is a ridge logistic regression. Categories are hashed, so its size is fixed however
-    many traders there are, and a null or unseen value needs no special care. Later bookings take
-    no part in the fit; their true label is returned only so that the risk can be checked.
+    Traders enter the model through their track record, so its size is fixed however many there
+    are, and a new trader starts at the firm's rate. Later bookings take no part in the fit; their
+    true label is returned only so that the risk can be checked.
     """
     corrected = corrections.select("booking_id", F.lit(True).alias("was_corrected")).distinct()
-    traits = {f"{name}_": F.nvl(value.cast("string"), F.lit("?")) for name, value in _traits().items()}
     described = checkpointed(
-        bookings.withColumns(traits)
-        .join(corrected, "booking_id", "left")
-        .fillna(False, subset=["was_corrected"])
-        .select("booking_id", "was_corrected", (F.col("booked_at") < cutoff).alias("past"), *traits)
-    )
-    hasher = FeatureHasher(
-        inputCols=list(traits), outputCol="features", numFeatures=_HASHED_FEATURES
-    )
-    past, scored = described.where("past"), described.where("NOT past")
-    seen, positives = past.agg(F.count("*"), F.count_if("was_corrected")).first()
-    if 0 < positives < seen:
-        regression = LogisticRegression(
-            regParam=_PRIOR_STRENGTH / seen, standardization=False, maxIter=60, tol=1e-4
+        bookings.join(corrected, "booking_id", "left").select(
+            "booking_id",
+            "trader",
+            F.array(*_traits()).alias("traits"),
+            (F.col("booked_at") < cutoff).alias("is_past"),
+            F.isnotnull("was_corrected").alias("was_corrected"),
         )
-        examples = hasher.transform(past).withColumn("label", F.col("was_corrected").cast("double"))
-        scored = regression.fit(examples).transform(hasher.transform(scored))
-        risk = vector_to_array(F.col("probability"))[1]
-    else:
-        # With a single label there is only a base rate to learn.
-        risk = F.lit((positives + 1) / (seen + 2))
-    return scored.select("booking_id", risk.alias("risk"), "was_corrected")
+    )
+    seen, slips = described.where("is_past").agg(F.count("*"), F.count_if("was_corrected")).first()
+    base_rate = (slips + 1) / (seen + 2)
+    # With a single label there is only a base rate to learn.
+    risk = F.lit(base_rate)
+    if 0 < slips < seen:
+        described = checkpointed(_with_track_record(described, base_rate))
+        risk = _fitted_risk(described.where("is_past"), seen)
+    return described.where("NOT is_past").select("booking_id", risk.alias("risk"), "was_corrected")

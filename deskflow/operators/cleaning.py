@@ -2,7 +2,7 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.functions.text import strip, title_case, to_date, to_number, to_whole
@@ -10,10 +10,11 @@ from deskflow.functions.trades import notional
 from deskflow.schema import LINE_KEY, SIDES
 
 
-def clean(lines: DataFrame) -> DataFrame:
+def clean(lines: DataFrame, **as_received: Column) -> DataFrame:
     """Strip all text, type the numbers and dates, and add ``notional``.
 
     A value that does not parse becomes null; no line is dropped and none fails the job.
+    The columns ``as_received`` are added too, computed from the text before it is cleaned.
     """
     text = [name for name, kind in lines.dtypes if kind == "string" and name not in LINE_KEY]
     side = strip("side")
@@ -24,7 +25,7 @@ def clean(lines: DataFrame) -> DataFrame:
         "quantity": to_whole("quantity"),
         "price": to_number("price"),
     }
-    return lines.withColumns(typed).withColumn("notional", notional())
+    return lines.withColumns(typed | as_received).withColumn("notional", notional())
 
 
 def stamp_ingest_time(trades: DataFrame, now: datetime | None = None) -> DataFrame:

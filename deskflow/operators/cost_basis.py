@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from deskflow.functions.trades import is_usable, notional, on_side, signed
 from deskflow.operators.measures import money
 from deskflow.operators.ordering import OrderedGroups
+from deskflow.operators.skew import Crowds
 
 BOOK = ("trader", "symbol", "currency")
 TRADE_ORDER = ("trade_date", "booked_at", "booking_id")
 
 
-def _books(bookings: DataFrame) -> OrderedGroups:
+def _booked(bookings: DataFrame) -> DataFrame:
     usable = bookings.where(is_usable(*BOOK, "trade_date"))
-    return OrderedGroups.of(
-        usable.select(*BOOK, *TRADE_ORDER, "side", "quantity", "price"), BOOK, TRADE_ORDER
-    )
+    return usable.select(*BOOK, *TRADE_ORDER, "side", "quantity", "price")
 
 
 def fifo_realised_pnl(bookings: DataFrame) -> DataFrame:
@@ -32,7 +31,9 @@ def fifo_realised_pnl(bookings: DataFrame) -> DataFrame:
     """
     is_buy = F.col("side") == "Buy"
     quantity = F.col("quantity")
-    counted = _books(bookings).sum_before(
+    trades = _booked(bookings)
+    crowds = Crowds.among(trades, BOOK)
+    counted = OrderedGroups.of(trades, BOOK, TRADE_ORDER, crowds).sum_before(
         bought=on_side("Buy", quantity), sold=on_side("Sell", quantity)
     )
     start = F.when(is_buy, F.col("bought")).otherwise(F.col("sold"))
@@ -45,7 +46,7 @@ def fifo_realised_pnl(bookings: DataFrame) -> DataFrame:
     )
     lots = counted.rows.select(*BOOK, "side", start.alias("start"), lot.alias("lot"))
     overlaps = (
-        OrderedGroups.of(lots, BOOK, ["start", "side"])
+        OrderedGroups.of(lots, BOOK, ["start", "side"], crowds)
         .last_before(buy=on_side("Buy", F.col("lot")), sell=on_side("Sell", F.col("lot")))
         .rows.withColumn("other", F.when(is_buy, F.col("sell")).otherwise(F.col("buy")))
         .where(F.col("other.end") > F.col("start"))
@@ -71,7 +72,7 @@ def average_cost_pnl(bookings: DataFrame) -> DataFrame:
     held = F.abs(after)
     opened = F.when(F.signum(after) == F.signum(change), F.least("quantity", held)).otherwise(0)
     books = (
-        _books(bookings)
+        OrderedGroups.of(_booked(bookings), BOOK, TRADE_ORDER)
         .sum_before(before=change)
         .fold(
             "cost",

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.functions.calendar import seconds_between
-from deskflow.functions.text import digest, holds
+from deskflow.functions.text import holds
 from deskflow.functions.trades import present
 from deskflow.operators.ordering import OrderedGroups
-from deskflow.operators.skew import lookup_join
-from deskflow.operators.validation import mark_repeats
-from deskflow.runtime import checkpointed
+from deskflow.operators.repeats import mark_repeats
 from deskflow.schema import LINE_KEY, TRADE_FIELDS
 
 # Two bookings that agree on all of these describe the same deal.
@@ -27,33 +25,15 @@ ECONOMIC_TERMS = (
 
 def duplicate_trade_ids(lines: DataFrame) -> DataFrame:
     """Trace each repeat of a trade id to its first line, and tell copies from conflicts."""
-    line = F.struct(*LINE_KEY, "terms")
-    narrow = checkpointed(
-        lines.select(
-            *LINE_KEY,
-            "trade_id",
-            digest(*TRADE_FIELDS).alias("terms"),
-            F.unhex(F.sha2("notes", 256)).alias("notes"),
-        )
-    )
-    firsts = (
-        narrow.groupBy("trade_id")
-        .agg(F.min(line).alias("first"), F.count("*").alias("lines"))
-        .where(F.col("lines") > 1)
-    )
-    # From here on only the lines of repeated ids are left, usually a few percent of the batch.
-    contested = checkpointed(lookup_join(narrow, firsts, ["trade_id"], spread_by=LINE_KEY))
-    return (
-        mark_repeats(contested, is_exact_duplicate=F.struct("source_file", "terms", "notes"))
-        .where(line != F.col("first"))
-        .select(
-            *LINE_KEY,
-            "trade_id",
-            F.col("first.source_file").alias("first_file"),
-            F.col("first.line_no").alias("first_line_no"),
-            "is_exact_duplicate",
-            (F.col("terms") != F.col("first.terms")).alias("differs_from_first"),
-        )
+    first_version = F.struct(*(f"first_{name}" for name in TRADE_FIELDS))
+    repeats = mark_repeats(lines, recall=[*LINE_KEY, *TRADE_FIELDS]).where("is_repeat")
+    return repeats.select(
+        *LINE_KEY,
+        "trade_id",
+        F.col("first_source_file").alias("first_file"),
+        "first_line_no",
+        F.col("is_copy").alias("is_exact_duplicate"),
+        (F.struct(*TRADE_FIELDS) != first_version).alias("differs_from_first"),
     )
 
 
@@ -63,10 +43,8 @@ def suspected_double_bookings(bookings: DataFrame, within_seconds: int = 600) ->
     Each booking is compared only with the twin just before it, so a burst gives a chain of
     suspects and not every pair.
     """
-    complete = bookings.where(present(*ECONOMIC_TERMS)).select(
-        digest(*ECONOMIC_TERMS).alias("terms"), "booked_at", "booking_id", "trade_id"
-    )
-    twins = OrderedGroups.of(complete, ["terms"], ["booked_at", "booking_id"])
+    complete = bookings.where(present(*ECONOMIC_TERMS))
+    twins = OrderedGroups.of(complete, ECONOMIC_TERMS, ["booked_at", "booking_id"])
     return (
         twins.last_before(twin=F.struct("booking_id", "booked_at", "trade_id"))
         .rows.select(

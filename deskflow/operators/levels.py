@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskflow.runtime import checkpointed
+
 
 def running_levels(changes: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Per key and ``since`` date, the sum of all changes up to that date.
@@ -16,26 +18,33 @@ def running_levels(changes: DataFrame, keys: Sequence[str], amounts: Sequence[st
     return daily.withColumns({name: F.sum(name).over(so_far) for name in amounts})
 
 
-def _month_number(day: str) -> Column:
-    return F.year(day) * 12 + F.month(day)
+def _month(day: str) -> Column:
+    return F.trunc(day, "month")
 
 
 def carry_forward(levels: DataFrame, keys: Sequence[str], dates: DataFrame) -> DataFrame:
     """Repeat each key's row for every ``as_of_date`` from its ``since`` until the key's next row.
 
-    This range join runs as an equi-join on the month. The distinct dates are broadcast: there are
-    at most 366 of them for each year, however large the data.
+    This range join runs as an equi-join on the months that hold any of the ``dates``, so a stray
+    date centuries away costs one month more. The distinct dates are broadcast: there are at most
+    366 of them for each year, however large the data.
     """
-    calendar = dates.select("as_of_date").distinct()
+    calendar = dates.select("as_of_date").distinct().withColumn("_month", _month("as_of_date"))
+    calendar = checkpointed(calendar)
+    months = calendar.agg(F.collect_set("_month")).scalar()
     next_change = F.lead("since").over(Window.partitionBy(*keys).orderBy("since"))
-    last_date = calendar.agg(F.max("as_of_date")).scalar()
+
+    def within(value: Column, first: str, last: str) -> Column:
+        return (value >= F.col(first)) & (F.isnull(last) | (value <= F.col(last)))
+
+    spanned = F.filter("_months", lambda month: within(month, "_first_month", "_last_month"))
     return (
-        levels.withColumn("_until", F.least(F.date_sub(next_change, 1), last_date))
-        .where(F.col("since") <= F.col("_until"))
-        .withColumn(
-            "_month", F.explode(F.sequence(_month_number("since"), _month_number("_until")))
+        levels.withColumn("_until", F.date_sub(next_change, 1))
+        .withColumns(
+            {"_months": months, "_first_month": _month("since"), "_last_month": _month("_until")}
         )
-        .join(F.broadcast(calendar.withColumn("_month", _month_number("as_of_date"))), "_month")
-        .where(F.col("as_of_date").between(F.col("since"), F.col("_until")))
-        .drop("_month", "_until", "since")
+        .withColumn("_month", F.explode(spanned))
+        .join(F.broadcast(calendar), "_month")
+        .where(within(F.col("as_of_date"), "since", "_until"))
+        .select(*levels.drop("since").columns, "as_of_date")
     )

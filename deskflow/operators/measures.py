@@ -12,15 +12,9 @@ from pyspark.sql import functions as F
 from deskflow.functions.trades import notional, on_side, present, total
 from deskflow.schema import INSTRUMENT
 
-_ADDITIVE = (
-    "buy_qty",
-    "sell_qty",
-    "buy_notional",
-    "sell_notional",
-    "total_notional",
-    "trade_count",
-    "booking_count",
-)
+_QUANTITIES = ("buy_qty", "sell_qty")
+_AMOUNTS = ("buy_notional", "sell_notional", "total_notional")
+_COUNTS = ("trade_count", "booking_count")
 
 
 def measure(trades: DataFrame) -> DataFrame:
@@ -28,8 +22,8 @@ def measure(trades: DataFrame) -> DataFrame:
     return trades.withColumns(
         {
             "has_trader": F.isnotnull("trader"),
-            "buy_qty": on_side("Buy", F.col("quantity")),
-            "sell_qty": on_side("Sell", F.col("quantity")),
+            "buy_qty": F.coalesce(on_side("Buy", F.col("quantity")), F.lit(0)),
+            "sell_qty": F.coalesce(on_side("Sell", F.col("quantity")), F.lit(0)),
             "buy_notional": on_side("Buy", notional()),
             "sell_notional": on_side("Sell", notional()),
             "total_notional": notional(),
@@ -40,7 +34,9 @@ def measure(trades: DataFrame) -> DataFrame:
 
 
 def _totals() -> list[Column]:
-    return [total(name).alias(name) for name in _ADDITIVE]
+    """A quantity too large for a bigint is null, so one absurd line cannot stop a whole batch."""
+    quantities = [F.try_sum(name).alias(name) for name in _QUANTITIES]
+    return quantities + [total(name).alias(name) for name in (*_AMOUNTS, *_COUNTS)]
 
 
 def roll_up(measures: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:

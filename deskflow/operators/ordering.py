@@ -1,46 +1,68 @@
-"""Running totals, neighbours, ranks and medians over groups too large for one task.
+"""Running totals, neighbours, ranks and medians over groups that may be too large for one task.
 
-A window sends a whole group to one task. Here the rows are first cut into ranges of about equal
-size, *slices*, so that a large group spans many. Windows run within a slice, and a small table
-carries each group's state from one slice into the next. Only a slice's first and last group can
-continue elsewhere, so that table has at most two rows per slice and is safe to broadcast.
+A window sends a whole group to one task, which suits all but the crowded groups. Those are cut
+into ranges of about equal size, *slices*. Windows run within a slice, and a small table carries
+each group's state from one slice into the next. It has one row per crowd and one per cut, so at
+most two per shuffle partition, and is safe to broadcast.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskflow.operators.skew import Crowds, lookup_join
 from deskflow.runtime import checkpointed
 
 _SLICE = "_slice"
 _ONE_GROUP = "_one_group"
 _EARLIER = (Window.unboundedPreceding, -1)
 
+_Aggregate = Callable[[Column], Column]
+
+
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    # Spark draws the ranges anew on every evaluation, so they are frozen before any use.
+    return checkpointed(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``, which must not tie within a group.
+    """Rows grouped by non-null ``keys`` and sorted by ``order``, which must not tie in a group.
 
-    Each method adds columns computed from the columns that the rows had when they were sliced;
-    ``rows`` returns the result.
+    Each method adds columns computed from the columns that the rows came with; ``rows`` returns
+    the result.
     """
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    sliced: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
     result: DataFrame
+    crowded: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Slice ``rows``; without ``keys`` they form one group."""
-        sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        if not keys:
-            sliced = sliced.withColumn(_ONE_GROUP, F.lit(0))
-        # The ranges come from a sample, so they are frozen before anything relies on them.
-        sliced = checkpointed(sliced)
-        return cls(tuple(keys) or (_ONE_GROUP,), tuple(order), sliced, sliced)
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        crowds: Crowds | None = None,
+    ) -> "OrderedGroups":
+        """Group ``rows``, probing them for ``crowds`` unless those are already known."""
+        if crowds is None:
+            crowds = Crowds.among(rows, keys)
+        unsliced = rows.withColumn(_SLICE, F.lit(0))
+        if not crowds:
+            return cls(keys, order, unsliced)
+        crowded = _sliced(crowds.members(rows), [*keys, *order])
+        return cls(keys, order, crowds.others(unsliced).unionByName(crowded), crowded)
+
+    @classmethod
+    def as_one(cls, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
+        """Treat all ``rows`` as a single group."""
+        crowded = _sliced(rows.withColumn(_ONE_GROUP, F.lit(0)), order)
+        return cls([_ONE_GROUP], order, crowded, crowded)
 
     @property
     def rows(self) -> DataFrame:
@@ -49,11 +71,11 @@ class OrderedGroups:
 
     def sum_before(self, **amounts: Column) -> "OrderedGroups":
         """Add each amount's total over the group's earlier rows, 0 if there are none."""
-        return self._scan(amounts, F.sum, _add, backwards=False)
+        return self._scan(amounts, F.asc, F.sum, F.sum, _add)
 
     def sum_after(self, **amounts: Column) -> "OrderedGroups":
         """Add each amount's total over the group's later rows, 0 if there are none."""
-        return self._scan(amounts, F.sum, _add, backwards=True)
+        return self._scan(amounts, F.desc, F.sum, F.sum, _add)
 
     def numbered(self, name: str) -> "OrderedGroups":
         """Add the row's place in its group, from 1."""
@@ -62,11 +84,11 @@ class OrderedGroups:
 
     def last_before(self, **values: Column) -> "OrderedGroups":
         """Add each value of the nearest earlier row of the group where it is not null."""
-        return self._scan(self._placed(values), F.max, _nearest, backwards=False)
+        return self._nearest(values, F.asc, F.max_by)
 
     def first_after(self, **values: Column) -> "OrderedGroups":
         """Add each value of the nearest later row of the group where it is not null."""
-        return self._scan(self._placed(values), F.min, _nearest, backwards=True)
+        return self._nearest(values, F.desc, F.min_by)
 
     def fold(self, name: str, keep: Column, add: Column, **amounts: Column) -> DataFrame:
         """One row per group, with the last value of ``x = keep * x + add`` from ``x = 0``.
@@ -83,69 +105,66 @@ class OrderedGroups:
             return weighted.groupBy(*keys).agg(F.product("_keep").alias("_keep"), *sums)
 
         steps = self.result.withColumns({"_keep": keep, name: add, **amounts})
-        per_slice = compose(steps, (_SLICE, *self.keys), self.order)
-        return compose(per_slice, self.keys, (_SLICE,)).drop("_keep")
-
-    def _placed(self, values: Mapping[str, Column]) -> dict[str, Column]:
-        """Pair each value with its row's place, so that ``min`` and ``max`` pick by place."""
-        return {
-            name: F.when(value.isNotNull(), F.struct(*self.order, value.alias("_value")))
-            for name, value in values.items()
-        }
-
-    def _rows_at_cuts(self) -> DataFrame:
-        """The rows of each slice's first and last group."""
-        if self.keys == (_ONE_GROUP,):
-            return self.sliced
-        group = F.struct(*self.keys)
-        ends = self.sliced.groupBy(_SLICE).agg(
-            F.min(group).alias("_first"), F.max(group).alias("_last")
-        )
-        at_cut = (group == F.col("_first")) | (group == F.col("_last"))
-        return self.sliced.join(F.broadcast(ends), _SLICE).where(at_cut)
+        steps = compose(steps, [*self.keys, _SLICE], self.order)
+        if self.crowded is not None:
+            steps = compose(steps, self.keys, [_SLICE])
+        return steps.drop("_keep", _SLICE, _ONE_GROUP)
+
+    def _nearest(
+        self,
+        values: Mapping[str, Column],
+        direction: Callable[[str], Column],
+        pick: Callable[[Column, Column], Column],
+    ) -> "OrderedGroups":
+        def at_slice_end(value: Column) -> Column:
+            return pick(value, F.when(value.isNotNull(), F.struct(*self.order)))
+
+        latest = partial(F.last, ignorenulls=True)
+        return self._scan(values, direction, latest, at_slice_end, F.coalesce)
 
     def _scan(
         self,
         values: Mapping[str, Column],
-        merge: Callable[[Column], Column],
-        finish: Callable[[Column, Column], Column],
-        backwards: bool,
+        direction: Callable[[str], Column],
+        running: _Aggregate,
+        per_slice: _Aggregate,
+        combine: Callable[..., Column],
     ) -> "OrderedGroups":
-        """Add ``finish(near, far)``: ``merge`` over passed rows of this and of other slices."""
-        direction = F.desc if backwards else F.asc
-        part = [_SLICE, *self.keys]
+        """Add the ``running`` aggregate of each value over the rows passed in ``direction``.
+
+        ``per_slice`` condenses a whole slice, and ``combine`` joins the aggregate over the row's
+        own slice with that over the slices passed before it.
+        """
+        part = [*self.keys, _SLICE]
         near = Window.partitionBy(*part).orderBy(*map(direction, self.order)).rowsBetween(*_EARLIER)
+        own = {name: running(value).over(near) for name, value in values.items()}
+        if self.crowded is None:
+            added = {name: combine(own[name]) for name in values}
+            return replace(self, result=self.result.withColumns(added))
+
         far = Window.partitionBy(*self.keys).orderBy(direction(_SLICE)).rowsBetween(*_EARLIER)
         carried = {name: f"_carried_{name}" for name in values}
-
         carry = (
-            self._rows_at_cuts()
-            .groupBy(*part)
-            .agg(*(merge(value).alias(name) for name, value in values.items()))
-            .select(*part, *(merge(F.col(name)).over(far).alias(carried[name]) for name in values))
+            self.crowded.groupBy(*part)
+            .agg(*(per_slice(value).alias(carried[name]) for name, value in values.items()))
+            .withColumns({name: running(F.col(name)).over(far) for name in carried.values()})
         )
-        added = {
-            name: finish(merge(value).over(near), F.col(carried[name]))
-            for name, value in values.items()
-        }
+        added = {name: combine(own[name], F.col(carried[name])) for name in values}
         result = self.result.join(F.broadcast(carry), part, "left").withColumns(added)
         return replace(self, result=result.drop(*carried.values()))
 
 
-def _add(near: Column, far: Column) -> Column:
-    return F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0))
-
-
-def _nearest(near: Column, far: Column) -> Column:
-    return F.coalesce(near, far)["_value"]
+def _add(*totals: Column) -> Column:
+    return sum(F.coalesce(total, F.lit(0)) for total in totals)
 
 
 def with_rank(rows: DataFrame, name: str, score: Column, identity: Sequence[str]) -> DataFrame:
-    """Add 1 plus the number of rows with a lower ``score``; ``identity`` tells ties apart."""
-    everyone = OrderedGroups.of(rows.withColumn("_score", score), [], ["_score", *identity])
-    ties = replace(everyone.numbered(name), keys=("_score",), order=tuple(identity))
-    counted = ties.sum_before(_tied=F.lit(1)).rows
-    return counted.select(*rows.columns, (F.col(name) - F.col("_tied")).alias(name))
+    """Add 1 plus the number of rows with a lower ``score``; ``identity`` tells the rows apart."""
+    scored = rows.withColumn("_score", score)
+    ties = OrderedGroups.as_one(scored.groupBy("_score").count(), ["_score"])
+    counted = ties.sum_before(ahead=F.col("count")).rows
+    ranks = counted.select("_score", (F.col("ahead") + 1).alias(name))
+    return lookup_join(scored, ranks, ["_score"], spread_by=identity).drop("_score")
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -153,9 +172,10 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
     Spark's own exact median holds all of a group's distinct values in one task's memory.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    filled = rows.where(F.isnotnull(value))
+    counts = filled.groupBy(*keys, value).count()
     placed = (
-        OrderedGroups.of(counts, keys, [value])
+        OrderedGroups.of(counts, keys, [value], Crowds.among(filled, keys))
         .sum_before(below=F.col("count"))
         .sum_after(above=F.col("count"))
         .rows

@@ -94,7 +94,7 @@ def pnl_rollup(measures: DataFrame) -> DataFrame:
     """P&L per trader, with subtotals per asset class and currency; none across currencies."""
     levels = ["currency", "asset_class", "trader"]
     sums = [F.sum(name).alias(name) for name in ("total_notional", "net_pnl", "booking_count")]
-    detail = F.element_at(F.lit(levels), (len(levels) - F.grouping_id()).cast("int"))
+    detail = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in reversed(levels)))
     # Totals per symbol come first, so that the grouping sets multiply totals and not trades.
     per_symbol = (
         measures.where(present(*levels))

@@ -1,14 +1,71 @@
 """Per-key picks and joins that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key with fewer rows than this is no burden to one task, whatever its share.
+MIN_CROWD_SETTING = "spark.deskflow.skew.minRows"
+_MIN_CROWD = 20_000
+# The smallest crowd shows up this often in the probe, which sizes it to within about a tenth.
+_SIGHTINGS = 200
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
+
+@dataclass(frozen=True)
+class Crowds:
+    """The values of ``keys`` that hold more than one shuffle partition's share of the rows.
+
+    ``lanes`` gives, by hash of the value, the number of partitions that it fills. There are never
+    more crowds than partitions, which bounds all that is collected or broadcast about them.
+
+    Sizes are estimated from a sample. They only decide how rows are dealt over tasks: whoever
+    uses them processes every row, and gets the same result for any choice of crowds.
+    """
+
+    keys: Sequence[Column | str]
+    lanes: Mapping[int, int] = field(default_factory=dict)
+
+    @classmethod
+    def among(cls, rows: DataFrame, keys: Sequence[Column | str]) -> "Crowds":
+        """Probe ``rows`` now, reading only the key columns."""
+        settings = rows.sparkSession.conf
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        min_rows = int(settings.get(MIN_CROWD_SETTING, str(_MIN_CROWD)))
+        rate = min(_SIGHTINGS / min_rows, 1.0)
+        probe = rows.sample(rate, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+        sizes = probe.groupBy("key_hash").count().where(F.col("count") >= min_rows * rate)
+        largest = sizes.orderBy(F.desc("count")).take(partitions)
+        share = probe.count() / partitions if largest else 0
+        return cls(keys, {key: math.ceil(size / share) for key, size in largest if size > share})
+
+    def __bool__(self) -> bool:
+        return bool(self.lanes)
+
+    def members(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to a crowd."""
+        return self._join(rows, "semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to no crowd."""
+        return self._join(rows, "anti")
+
+    def with_lanes(self, rows: DataFrame) -> DataFrame:
+        """Add ``_lanes``: the number of partitions that the row's key needs."""
+        return self._join(rows, "left").fillna(1, subset=["_lanes"])
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        schema = pa.schema({"_key_hash": pa.int64(), "_lanes": pa.int64()})
+        table = pa.table([list(self.lanes), list(self.lanes.values())], schema=schema)
+        crowds = F.broadcast(rows.sparkSession.createDataFrame(table))
+        is_member = F.xxhash64(*self.keys) == F.col("_key_hash")
+        return rows.join(crowds, is_member, how).drop("_key_hash")
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in ``order``; null keys are one key.
 
     Spark plans this as a group limit on both sides of the shuffle, so each input partition sends
@@ -19,18 +76,6 @@ def first_per_key(
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys with more than one partition's share of rows, and how many they fill.
-
-    Fewer keys than shuffle partitions can each exceed that share, which bounds the result.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    lanes = F.ceil(share * partitions).cast("int").alias("_lanes")
-    return sizes.select("_key_hash", lanes).where(F.col("_lanes") > 1)
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -45,16 +90,15 @@ def lookup_join(
     at most one row per shuffle partition. Adaptive skew handling cannot stand in for this: it
     skips joins where one side is an aggregate on the join key, which a lookup usually is.
     """
-    crowded = F.broadcast(_crowded_keys(rows, keys))
-    lanes = F.coalesce("_lanes", F.lit(1))
-
-    def in_lane(side: DataFrame, lane: Column) -> DataFrame:
-        salted = side.withColumn("_key_hash", F.xxhash64(*keys)).join(crowded, "_key_hash", "left")
-        return salted.withColumn("_lane", lane).drop("_key_hash", "_lanes")
-
-    left = in_lane(rows, F.pmod(F.xxhash64(*spread_by), lanes).cast("int"))
-    right = in_lane(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    twins = {name: f"_lookup_{name}" for name in (*keys, "_lane")}
-    same_lane = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), same_lane, how)
-    return joined.drop("_lane", *twins.values())
+    if crowds := Crowds.among(rows, keys):
+        lanes = F.col("_lanes")
+        one_lane = F.pmod(F.xxhash64(*spread_by), lanes)
+        every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+        # Equal keys hash alike only if their types are the same.
+        lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+        rows = crowds.with_lanes(rows).withColumn("_lane", one_lane).drop("_lanes")
+        lookup = crowds.with_lanes(lookup).withColumn("_lane", every_lane).drop("_lanes")
+        keys = [*keys, "_lane"]
+    twins = {name: f"_lookup_{name}" for name in keys}
+    same_key = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
+    return rows.join(lookup.withColumnsRenamed(twins), same_key, how).drop("_lane", *twins.values())

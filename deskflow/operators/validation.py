@@ -6,12 +6,12 @@ Lines need a unique ``(source_file, line_no)``. Of several lines with one unstri
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.functions.text import digest, quoted
 from deskflow.operators import rules
 from deskflow.operators.cleaning import clean
+from deskflow.operators.repeats import mark_repeats
 from deskflow.operators.skew import first_per_key
 from deskflow.schema import LINE_KEY, TRADE_FIELDS
 
@@ -25,24 +25,9 @@ def valid_trades(lines: DataFrame) -> DataFrame:
     This takes one scan and one shuffle. Lines are judged and typed before the shuffle, so that
     it moves only the typed columns that the job goes on to use.
     """
-    judged = lines.withColumns({"_raw_id": F.struct("trade_id"), "_faulty": rules.is_faulty()})
-    firsts = first_per_key(clean(judged), ["_raw_id"], LINE_KEY)
-    return firsts.where(~F.col("_faulty")).drop("_raw_id", "_faulty")
-
-
-def mark_repeats(lines: DataFrame, **keys: Column) -> DataFrame:
-    """Add, under each name, whether an earlier line has the same value of that key.
-
-    The first line of each value is found on narrow rows and joined back by line, not by value.
-    Lines are unique, so a value shared by most of the batch skews neither step.
-    """
-    marked = lines
-    for name, key in keys.items():
-        firsts = first_per_key(lines.select(*LINE_KEY, key.alias("_key")), ["_key"], LINE_KEY)
-        firsts = firsts.select(*LINE_KEY, F.lit(False).alias(name))
-        # Most lines are firsts, so this side is never small, whatever its estimate says.
-        marked = marked.join(firsts.hint("merge"), list(LINE_KEY), "left")
-    return marked.fillna(True, subset=list(keys))
+    as_received = {"_raw_id": F.col("trade_id"), "_faulty": rules.is_faulty()}
+    firsts = first_per_key(clean(lines, **as_received), ["_raw_id"], LINE_KEY)
+    return firsts.where("NOT _faulty").drop(*as_received)
 
 
 def flag_lines(lines: DataFrame, per_file: bool = False, null_is_absent: bool = False) -> DataFrame:
@@ -56,18 +41,16 @@ def flag_lines(lines: DataFrame, per_file: bool = False, null_is_absent: bool =
     lines = lines.withColumns({field: F.lit(None).cast("string") for field in absent})
     may_be_absent = TRADE_FIELDS if null_is_absent else tuple(absent)
 
-    trade = F.struct("source_file", "trade_id") if per_file else F.col("trade_id")
-    file_and_text = [quoted(name) for name, kind in lines.dtypes if "string" in kind]
-    marked = mark_repeats(lines, _is_copy=digest(*file_and_text), _is_repeat=trade)
-    is_repeat = F.col("_is_repeat")
+    is_repeat = F.col("is_repeat")
     if "trade_id" in may_be_absent:
-        is_repeat &= F.col("trade_id").isNotNull()
-    repeats = {"exact_duplicate": F.col("_is_copy"), "duplicate_trade_id": is_repeat}
+        is_repeat &= F.isnotnull("trade_id")
+    repeats = {"exact_duplicate": F.col("is_copy"), "duplicate_trade_id": is_repeat}
 
     is_valid = F.col(ISSUES) == ""
     return (
-        marked.withColumn(ISSUES, rules.reasons({**repeats, **rules.hard_rules(may_be_absent)}))
-        .drop("_is_copy", "_is_repeat")
+        mark_repeats(lines, per_file)
+        .withColumn(ISSUES, rules.reasons(repeats | rules.hard_rules(may_be_absent)))
+        .drop("is_copy", "is_repeat")
         .withColumns({"is_valid": is_valid, "has_warning": is_valid & rules.is_doubtful()})
     )
 

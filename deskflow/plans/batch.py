@@ -4,6 +4,7 @@
 the outputs of the run before.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -14,16 +15,18 @@ from pyspark.sql import functions as F
 from deskflow.operators import validation
 from deskflow.operators.cleaning import stamp_ingest_time
 from deskflow.operators.gold import gold_datasets, gold_totals
-from deskflow.plans.config import FILE_SOURCES, GoldConfig, IngestConfig, RunConfig, SilverConfig
+from deskflow.plans.config import GoldConfig, IngestConfig, RunConfig, SilverConfig
 from deskflow.runtime import checkpointed, run_together
 from deskflow.schema import TRADE_FIELDS
 from deskflow.sinks.database import DatabaseSchema
 from deskflow.sinks.datasets import CatalogSchema, ParquetFolder, Target, Written
 from deskflow.sinks.reports import write_daily_summary, write_report
-from deskflow.sources.bronze import FileLoad, column_findings, load_files
+from deskflow.sources.bronze import FileLoad, column_findings
 from deskflow.sources.database import load_query
 from deskflow.sources.landing import is_single_file, list_files
 
+log = logging.getLogger(__name__)
+
 
 class ValidationFailed(Exception):
     """The gate stopped a run before it wrote anything; ``totals`` counts lines per reason."""
@@ -73,12 +76,10 @@ def load_source(spark: SparkSession, config: IngestConfig) -> FileLoad:
     """Read the configured source; a missing folder, or one without a matching file, is an error."""
     if config.source_type == "database":
         return load_query(spark, config.database, config.query, config.key_column)
-    file_format, usual_names = FILE_SOURCES[config.source_type]
-    pattern = config.file_pattern or usual_names
-    files = list_files(spark, config.source_path, pattern)
+    files = list_files(spark, config.source_path, config.pattern)
     if files.isEmpty():
-        raise FileNotFoundError(f"no file in {config.source_path} matches {pattern}")
-    load = load_files(files, file_format, config.sheet)
+        raise FileNotFoundError(f"no file in {config.source_path} matches {config.pattern}")
+    load = config.reader.load(files)
     if not is_single_file(spark, config.source_path):
         return load
     # A lone file has no siblings to supply a column, so what it lacks is absent and not null.
@@ -90,7 +91,7 @@ def load_source(spark: SparkSession, config: IngestConfig) -> FileLoad:
 
 def run_bronze(load: FileLoad, folder: str) -> dict[str, Written]:
     """Store the lines as received, and beside them what was loaded, set aside and out of place."""
-    return ParquetFolder(folder).write_all(
+    written = ParquetFolder(folder).write_all(
         {
             "bronze_trades": load.lines,
             "loaded_sources": load.files.where(F.isnull("problem")).drop("problem"),
@@ -98,6 +99,10 @@ def run_bronze(load: FileLoad, folder: str) -> dict[str, Written]:
             "column_findings": column_findings(load.files),
         }
     )
+    for name in ("unreadable_files", "column_findings"):
+        if written[name].row_count:
+            log.warning("%s: %d, see %s", name, written[name].row_count, written[name].location)
+    return written
 
 
 def silver_datasets(flagged: DataFrame) -> dict[str, DataFrame]:
@@ -120,7 +125,10 @@ def run_silver(lines: DataFrame, config: SilverConfig) -> SilverResult:
     if config.fail_on_validation_error and (totals := _rejection_totals(flagged)):
         raise ValidationFailed(totals)
     written = ParquetFolder(config.output_path).write_all(silver_datasets(flagged))
-    return SilverResult(written, _rejection_totals(written["rejected_trades"].rows))
+    rejections = _rejection_totals(written["rejected_trades"].rows)
+    for reason, count in rejections.items():
+        log.warning("%s: %d row(s)", reason, count)
+    return SilverResult(written, rejections)
 
 
 def _gold_target(config: GoldConfig) -> Target:

@@ -1,6 +1,35 @@
 """Ready-made questions and jobs over a folder of the stored input tables.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. One that stores
+Every query is a function that takes ``(spark, data_dir)`` and returns a DataFrame. One that stores
 anything does so in a new folder under ``spark.checkpoint.dir``. Beside most is a ``*_SQL``
 constant that states the same result plainly in DuckDB's SQL; the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The queries that ``module`` defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and function.__annotations__.get("return") is DataFrame
+    }
+
+
+def available_queries() -> dict[str, Query]:
+    """All queries of this package, by name."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        found |= queries_in(importlib.import_module(module.name))
+    return found

@@ -9,15 +9,15 @@ from deskflow.operators.measures import measure
 from deskflow.operators.validation import valid_trades
 from deskflow.plans.batch import run_silver
 from deskflow.plans.config import SilverConfig
-from deskflow.plans.layers import rebuild_catalog
+from deskflow.plans.layers import rebuild_tables
 from deskflow.queries import sql_terms as sql
-from deskflow.runtime import scratch_folder
-from deskflow.sinks.datasets import ParquetFolder
+from deskflow.runtime import scratch_folder, spread
+from deskflow.sinks.datasets import CatalogSchema, ParquetFolder
 from deskflow.sources.tables import read_bookings, read_lines
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_trades(read_lines(spark, data_dir))
+    return valid_trades(spread(read_lines(spark, data_dir), "trade_id"))
 
 
 def pnl_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +148,8 @@ SELECT *, {sql.RECONCILED} FROM (
 
 def catalog_tables_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the nine catalog tables in a new schema, then check that none is empty."""
-    schema = f"trading_{uuid.uuid4().hex}"
-    return rebuild_catalog(read_lines(spark, data_dir), schema, scratch_folder(spark, "catalog"))
+    schema = CatalogSchema(f"trading_{uuid.uuid4().hex}", scratch_folder(spark, "catalog"))
+    return rebuild_tables(read_lines(spark, data_dir), schema)
 
 
 CATALOG_TABLES_RUN_SQL = f"""

@@ -10,10 +10,14 @@ from deskflow.plans.config import SilverConfig
 from deskflow.plans.replay import replay_rejected
 from deskflow.plans.silver_store import SilverStore
 from deskflow.queries import sql_terms as sql
-from deskflow.runtime import scratch_folder
+from deskflow.runtime import scratch_folder, spread
 from deskflow.schema import DATE_FIELDS, LINE_KEY, NUMBER_FIELDS, TRADE_FIELDS
 from deskflow.sinks.datasets import ParquetFolder
-from deskflow.sources.tables import read_lines, read_table
+from deskflow.sources.tables import read_lines
+
+
+def _lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_lines(spark, data_dir), "trade_id")
 
 
 def _ungated_silver(spark: SparkSession) -> SilverConfig:
@@ -96,7 +100,7 @@ WHERE line.use_no > 1 AND origin.use_no = 1"""
 
 def clean_without_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line typed as far as it can be, so that faulty trades can be inspected."""
-    cleaned = clean(read_lines(spark, data_dir))
+    cleaned = clean(_lines_to_parse(spark, data_dir))
     return cleaned.select(
         *LINE_KEY, "trade_id", "symbol", "side", *NUMBER_FIELDS, *DATE_FIELDS, "notional"
     )
@@ -114,7 +118,7 @@ FROM parsed"""
 
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absent, blank, padded, unparseable and different values of each trade field."""
-    return line_quality.field_quality_profile(read_lines(spark, data_dir))
+    return line_quality.field_quality_profile(_lines_to_parse(spark, data_dir))
 
 
 FIELD_QUALITY_PROFILE_SQL = f"""
@@ -137,7 +141,7 @@ GROUP BY field_name"""
 
 def file_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source file's valid, rejected, warning and previously seen lines."""
-    return line_quality.file_quality_scorecard(read_lines(spark, data_dir))
+    return line_quality.file_quality_scorecard(_lines_to_parse(spark, data_dir))
 
 
 FILE_QUALITY_SCORECARD_SQL = f"""
@@ -152,7 +156,7 @@ GROUP BY source_file"""
 
 def rejected_trade_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which faulty lines were later sent again in good form, and which are still open."""
-    return line_quality.rejected_trade_follow_up(read_lines(spark, data_dir))
+    return line_quality.rejected_trade_follow_up(_lines_to_parse(spark, data_dir))
 
 
 REJECTED_TRADE_FOLLOW_UP_SQL = f"""
@@ -169,7 +173,8 @@ QUALIFY row_number() OVER (
 
 def late_reported_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid trades whose file arrived two or more weekdays after the trade."""
-    return line_quality.late_reported_trades(validation.valid_trades(read_lines(spark, data_dir)))
+    trades = validation.valid_trades(_lines_to_parse(spark, data_dir))
+    return line_quality.late_reported_trades(trades)
 
 
 LATE_REPORTED_TRADES_SQL = f"""
@@ -182,13 +187,13 @@ FROM valid WHERE weekdays_late >= 2"""
 
 def counterparty_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counterparty spelling with the most used spelling of its group."""
-    return names.counterparty_name_groups(read_table(spark, data_dir, "raw_trades"))
+    return names.counterparty_name_groups(read_lines(spark, data_dir))
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files in batches into one table, where a trade sent again replaces itself."""
     store = SilverStore(spark, scratch_folder(spark, "silver-store"))
-    batches = split_by_arrival(read_table(spark, data_dir, "raw_trades"), "source_file", count=3)
+    batches = split_by_arrival(read_lines(spark, data_dir), "source_file", count=3)
     for number, lines in enumerate(batches):
         store.load(lines, f"load-{number}")
     shown = ("symbol", "side", "status", "quantity", "price")

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,8 +17,6 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Lets adaptive execution size the partitions of cached results, and so of the files written.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a Python call site for every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -57,16 +55,6 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a deterministic ``frame`` on the executors while several actions read it."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
@@ -86,6 +74,11 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() * 2 >= cores else scan.repartition(cores, *keys)
 
 
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``frames``, with nulls in the columns that a frame lacks."""
+    return reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), frames)
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

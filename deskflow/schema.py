@@ -21,9 +21,10 @@ REQUIRED_FIELDS = tuple(field for field in TRADE_FIELDS if field not in OPTIONAL
 NUMBER_FIELDS = ("quantity", "price")
 DATE_FIELDS = ("trade_date", "settlement_date")
 
-# The sides and asset classes that the desk recognises.
+# The sides, asset classes and statuses that the desk recognises.
 SIDES = ("Buy", "Sell")
 ASSET_CLASSES = ("Equity", "FX", "Fixed Income")
+STATUSES = ("Confirmed", "Pending", "Disputed", "Cancelled")
 
 # A bronze line is named by its file and place in it; sorting on these gives *file order*.
 LINE_KEY = ("source_file", "line_no")

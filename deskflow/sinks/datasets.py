@@ -1,5 +1,6 @@
 """Places that take named datasets and replace them whole: Parquet folders and catalog tables."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from deskflow.runtime import run_together
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -20,11 +23,13 @@ class Written:
     rows: DataFrame
 
 
-def overwrite(frame: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
+def _overwrite(frame: DataFrame, location: str, save: Callable[[DataFrameWriter], None]) -> int:
     """Replace a dataset by ``save``, and count its rows in the same pass."""
     observation = Observation()
     save(frame.observe(observation, F.count("*").alias("rows")).write.mode("overwrite"))
-    return observation.get["rows"]
+    row_count = observation.get["rows"]
+    log.info("wrote %d row(s) to %s", row_count, location)
+    return row_count
 
 
 class Target(ABC):
@@ -51,21 +56,30 @@ class ParquetFolder(Target):
 
     def write(self, name: str, frame: DataFrame) -> Written:
         location = f"{self.path.rstrip('/')}/{name}"
-        row_count = overwrite(frame, lambda writer: writer.parquet(location))
+        row_count = _overwrite(frame, location, lambda writer: writer.parquet(location))
         stored = frame.sparkSession.read.schema(frame.schema).parquet(location)
         return Written(location, row_count, stored)
 
 
 @dataclass(frozen=True)
 class CatalogSchema(Target):
-    """A schema of the session's catalog. Writing a table replaces its rows and its columns."""
+    """A schema of the session's catalog. Writing a table replaces its rows and its columns.
+
+    The schema is created if need be. Its tables lie under ``location``, or else in the warehouse.
+    """
 
     name: str
+    location: str | None = None
     table_format: str = "parquet"
 
     def write(self, name: str, frame: DataFrame) -> Written:
-        table = f"{self.name}.{name}"
-        row_count = overwrite(
-            frame, lambda writer: writer.saveAsTable(table, self.table_format, overwriteSchema=True)
+        spark, table = frame.sparkSession, f"{self.name}.{name}"
+        create, options = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"overwriteSchema": True}
+        if self.location:
+            create += " LOCATION :location"
+            options["path"] = f"{self.location}/{name}"
+        spark.sql(create, {"name": self.name, "location": self.location})
+        row_count = _overwrite(
+            frame, table, lambda writer: writer.saveAsTable(table, self.table_format, **options)
         )
-        return Written(table, row_count, frame.sparkSession.table(table))
+        return Written(table, row_count, spark.table(table))

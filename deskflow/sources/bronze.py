@@ -7,15 +7,15 @@ joined to their file's header and verdict.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskflow.runtime import checkpointed, spread
+from deskflow.runtime import checkpointed, scratch_folder, spread
 from deskflow.schema import TEXT_FIELDS, TRADE_FIELDS
 from deskflow.sources.csv_files import parse_large_files, parse_segments
-from deskflow.sources.landing import read_whole
+from deskflow.sources.landing import is_archived, read_whole, restore_files
 from deskflow.sources.workbooks import parse_workbooks
 
 FILE_FORMATS = ("csv", "xlsx")
@@ -40,90 +40,114 @@ class FileLoad:
     @property
     def unreadable(self) -> DataFrame:
         """The files that gave no lines, with their problem."""
-        return self.files.where(F.isnotnull("problem")).select("source_file", "problem")
+        return unreadable_files(self.files)
 
 
-def load_files(
-    files: DataFrame,
-    file_format: str | None = None,
-    sheet: str | int = 0,
-    segment_bytes: int = 8 << 20,
-    segment_rows: int = 50_000,
-) -> FileLoad:
-    """Read ``files``, as given by ``landing``, once; by default the suffix decides the format.
+@dataclass(frozen=True)
+class FileReader:
+    """Reads the files that ``landing`` lists; by default each one's suffix decides its format.
 
-    CSV files over ``segment_bytes`` are parsed by several tasks, and sheets are passed on in
-    chunks of ``segment_rows``.
+    Of a workbook it takes the ``sheet`` with that title, or at that place in tab order. CSV files
+    over ``segment_bytes`` are parsed by several tasks, and sheets are passed on in chunks of
+    ``segment_rows``.
     """
-    if file_format not in (None, *FILE_FORMATS):
-        raise ValueError(f"unsupported file format {file_format!r}; use one of {FILE_FORMATS}")
-    by_suffix = F.when(F.col("source_file").rlike(r"(?i)\.xls[xm]\z"), "xlsx").otherwise("csv")
-    kind = F.lit(file_format) if file_format else by_suffix
-
-    parsers = {
-        "csv": parse_segments,
-        "xlsx": partial(parse_workbooks, sheet=sheet, chunk_rows=segment_rows),
-    }
-    whole, parts = _distribute(files, kind == "csv", segment_bytes)
-    for name in [file_format] if file_format else FILE_FORMATS:
-        parts.append(parsers[name](read_whole(whole.where(kind == name))))
-    return _assemble(checkpointed(reduce(DataFrame.unionByName, parts)), kind)
-
-
-def _distribute(
-    files: DataFrame, is_csv: Column, segment_bytes: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Deal the files to be read whole over tasks, and parse any others segment by segment."""
-    if "content" in files.columns:
-        return spread(files, "source_file"), []
-    is_large = is_csv & (F.col("size") > segment_bytes)
-    weight, any_large = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES), F.max(is_large)).first()
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (weight or 0) // _BYTES_PER_TASK)
-    segmented = [parse_large_files(files.where(is_large), segment_bytes, tasks)] if any_large else []
-    return files.where(~is_large).repartition(tasks, "source_file"), segmented
+
+    file_format: str | None = None
+    sheet: str | int = 0
+    segment_bytes: int = 4 << 20
+    segment_rows: int = 30_000
+
+    def __post_init__(self):
+        if self.file_format not in (None, *FILE_FORMATS):
+            raise ValueError(f"unsupported file format {self.file_format!r}; use {FILE_FORMATS}")
+
+    def inspect(self, files: DataFrame) -> DataFrame:
+        """What ``load`` would say of each file, without keeping any lines."""
+        return _file_rows(_outline(self._segments(files)))
+
+    def load(self, files: DataFrame) -> FileLoad:
+        """Read ``files`` now and only once, so that later changes to them do not reach the run."""
+        segments = checkpointed(self._segments(files))
+        outline = checkpointed(_outline(segments))
+        whole = segments.where(F.col("is_whole") & _verdict().isNull())
+        lines = _lines(whole.withColumn("records_before", F.lit(0).cast("bigint")))
+        pieces = outline.where(~F.col("is_whole") & F.isnull("problem"))
+        if not pieces.isEmpty():
+            records = segments.where("NOT is_whole").select("source_file", "segment", "records")
+            lines = lines.union(_lines(records.join(pieces, ["source_file", "segment"])))
+        return FileLoad(_file_rows(outline), lines)
+
+    def _segments(self, files: DataFrame) -> DataFrame:
+        is_workbook = F.col("source_file").rlike(r"(?i)\.xls[xm]\z")
+        by_suffix = F.when(is_workbook, "xlsx").otherwise("csv")
+        file_format = F.lit(self.file_format) if self.file_format else by_suffix
+        parts = []
+        if self.file_format != "xlsx":
+            parts += self._csv_segments(files.where(file_format == "csv"))
+        if self.file_format != "csv":
+            workbooks = files.where(file_format == "xlsx")
+            contents = _contents(workbooks, _workload(workbooks)[0])
+            parts.append(parse_workbooks(contents, self.sheet, self.segment_rows))
+        segments = reduce(DataFrame.unionByName, parts)
+        return segments.withColumns({"file_format": file_format, "header": F.get("records", 0)})
+
+    def _csv_segments(self, files: DataFrame) -> list[DataFrame]:
+        tasks, largest = _workload(files)
+        is_large = F.col("size") > self.segment_bytes
+        parts = [parse_segments(_contents(files.where(~is_large), tasks))]
+        if largest > self.segment_bytes:
+            large = files.where(is_large)
+            if is_archived(large):
+                # Only a real file can be read in ranges by several tasks.
+                large = restore_files(large, scratch_folder(files.sparkSession, "large-files"))
+            parts.append(parse_large_files(large, self.segment_bytes, tasks))
+        return parts
+
+
+def _workload(files: DataFrame) -> tuple[int, int]:
+    """The number of tasks that ``files`` call for, and the size of the largest."""
+    weight, largest = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES), F.max("size")).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return max(cores, (weight or 0) // _BYTES_PER_TASK), largest or 0
+
+
+def _contents(files: DataFrame, tasks: int) -> DataFrame:
+    """Listed files are dealt over ``tasks`` before they are opened; an archive is read in place."""
+    if is_archived(files):
+        return read_whole(spread(files, "source_file"))
+    return read_whole(files.repartition(tasks, "source_file"))
 
 
 def _verdict() -> Column:
-    """The first thing wrong with a file, given the ``header``, ``widest`` record and ``problem``."""
+    """The first thing wrong with a file, given its ``problem``, ``header`` and ``widest`` line."""
     malformed = F.when(F.isnull("header"), "no_header").when(
         F.col("widest") > F.size("header"), "long_line"
     )
     return F.coalesce("problem", malformed)
 
 
-def _assemble(segments: DataFrame, kind: Column) -> FileLoad:
-    segments = segments.withColumn("header", F.get("records", 0))
+def _outline(segments: DataFrame) -> DataFrame:
+    """Per segment, without its records: its place in its file, and what holds for the file."""
     in_order = Window.partitionBy("source_file").orderBy("segment")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    count = F.size("records")
-    outline = checkpointed(
-        segments.select(
-            "source_file",
-            "segment",
-            "is_whole",
+    return (
+        segments.withColumn("count", F.size("records"))
+        .select(
+            *("source_file", "file_format", "segment", "is_whole"),
             (F.row_number().over(in_order) == 1).alias("is_first"),
-            (F.sum(count).over(in_order) - count).alias("records_before"),
-            (F.sum(count).over(whole_file) - 1).alias("line_count"),
+            (F.sum("count").over(in_order) - F.col("count")).alias("records_before"),
+            (F.sum("count").over(whole_file) - 1).alias("line_count"),
             F.first("header", ignorenulls=True).over(whole_file).alias("header"),
             F.max("widest").over(whole_file).alias("widest"),
             F.min("problem").over(whole_file).alias("problem"),
-        ).withColumn("problem", _verdict())
+        )
+        .withColumn("problem", _verdict())
     )
 
-    is_readable = F.isnull("problem")
-    readable = segments.where(F.col("is_whole") & _verdict().isNull())
-    lines = _lines(readable.withColumn("records_before", F.lit(0).cast("bigint")))
-    pieces = outline.where(~F.col("is_whole") & is_readable)
-    if not pieces.isEmpty():
-        records = segments.where("NOT is_whole").select("source_file", "segment", "records")
-        lines = lines.union(_lines(records.join(pieces, ["source_file", "segment"])))
-    files = outline.where("is_first").select(
-        "source_file",
-        kind.alias("file_format"),
-        "problem",
-        *(F.when(is_readable, F.col(name)).alias(name) for name in ("header", "line_count")),
-    )
-    return FileLoad(files, lines)
+
+def _file_rows(outline: DataFrame) -> DataFrame:
+    facts = (F.when(F.isnull("problem"), F.col(name)).alias(name) for name in ("header", "line_count"))
+    return outline.where("is_first").select("source_file", "file_format", "problem", *facts)
 
 
 def _lines(segments: DataFrame) -> DataFrame:
@@ -132,30 +156,36 @@ def _lines(segments: DataFrame) -> DataFrame:
     def place(name: Column) -> Column:
         return F.array_position("header", name).cast("int") - 1
 
-    def field(index: Column) -> Column:
-        return F.when(index >= 0, F.coalesce(F.get("fields", index), F.lit("")))
+    def field(index: str) -> str:
+        return f"if({index} < 0, NULL, coalesce(get(fields, {index}), ''))"
 
-    extra_names = F.array_except("header", F.lit(list(TEXT_FIELDS)))
-    extra_values = F.transform("extra_places", field)
+    known = F.lit(list(TEXT_FIELDS))
+    extra_names = F.array_except("header", known)
+    extra_values = f"transform(extra_places, place -> {field('place')})"
     return (
         segments.withColumns(
             {
-                "places": F.transform(F.lit(list(TEXT_FIELDS)), place),
+                "places": F.transform(known, place),
                 "extra_names": extra_names,
                 "extra_places": F.transform(extra_names, place),
             }
         )
         .select("*", F.posexplode("records").alias("index", "fields"))
-        .select(
+        .selectExpr(
             "source_file",
-            (F.col("records_before") + F.col("index")).alias("line_no"),
-            *(field(F.col("places")[index]).alias(name) for index, name in enumerate(TEXT_FIELDS)),
-            F.map_from_arrays("extra_names", extra_values).alias("extra_columns"),
+            "records_before + index AS line_no",
+            *(f"{field(f'places[{index}]')} AS {name}" for index, name in enumerate(TEXT_FIELDS)),
+            f"map_from_arrays(extra_names, {extra_values}) AS extra_columns",
         )
         .where(F.col("line_no") > 0)
     )
 
 
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """Of inspected or loaded files, those with a ``problem``."""
+    return files.where(F.isnotnull("problem")).select("source_file", "problem")
+
+
 def column_findings(files: DataFrame, expected: Sequence[str] = TRADE_FIELDS) -> DataFrame:
     """Per ``header``, the expected columns that are ``missing`` and the others that are ``extra``.
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from deskflow.filesystem import locate, open_store
 from deskflow.functions.paths import matches_glob, resolve_path
+from deskflow.runtime import checkpointed
 
 # A shell pattern for file names, or several of which any may fit. Case matters.
 Pattern = str | Sequence[str]
@@ -66,12 +67,37 @@ def archived_files(
     archive: DataFrame, pattern: Pattern = "*", known_as: str | None = None
 ) -> DataFrame:
     """Like ``list_files``, for a table of ``file_name``, ``modified_at`` and ``content``."""
-    files = archive.withColumns(
-        {"content": F.col("content").cast("binary"), "size": F.octet_length("content")}
-    )
+    size = F.octet_length("content").cast("bigint")
+    files = archive.withColumns({"content": F.col("content").cast("binary"), "size": size})
     return _select(files, pattern, known_as)
 
 
+def is_archived(files: DataFrame) -> bool:
+    """Whether the files carry their content, and not a place to read it from."""
+    return "content" in files.columns
+
+
+def restore_files(archived: DataFrame, folder: str) -> DataFrame:
+    """Write archived files into the new ``folder`` now, and return them as listed files."""
+    store, location = locate(archived.sparkSession, folder)
+    open_store(store).create_dir(location)
+    # A slash in an archived name must not lead out of the folder.
+    name = F.replace("file_name", F.lit("/"), F.lit("%2F"))
+    placed = archived.withColumns(
+        {"store": F.lit(store), "location": F.concat(F.lit(f"{location}/"), name)}
+    )
+    return checkpointed(placed.mapInArrow(_store, placed.drop("content").schema))
+
+
+def _store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        system = open_store(batch["store"][0].as_py())
+        for location, content in zip(batch["location"], batch["content"]):
+            with system.open_output_stream(location.as_py(), compression=None) as file:
+                file.write(content.as_buffer())
+        yield batch.drop_columns(["content"])
+
+
 def _next_line_start(file: pa.NativeFile, offset: int) -> int:
     """The first offset from ``offset`` on at which a line starts or the file ends."""
     position = offset - 1
@@ -112,4 +138,4 @@ def read_ranges(ranges: DataFrame) -> DataFrame:
 def read_whole(files: DataFrame) -> DataFrame:
     """Add each file's whole ``content``, unless it came from an archive and already has it."""
     ranges = files.withColumns({"start": F.lit(0).cast("bigint"), "end": F.col("size")})
-    return ranges if "content" in files.columns else read_ranges(ranges)
+    return ranges if is_archived(files) else read_ranges(ranges)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deskflow import schema
-from deskflow.runtime import spread
 
 SCHEMAS = {
     "raw_trades": schema.RAW_TRADES,
@@ -28,8 +27,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived trade lines, in enough partitions to parse them on every core."""
-    return spread(read_table(spark, data_dir, "raw_trades"), *schema.LINE_KEY)
+    """The lines of the archived trade files, as received."""
+    return read_table(spark, data_dir, "raw_trades")
 
 
 def read_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

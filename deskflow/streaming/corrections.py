@@ -60,15 +60,14 @@ def quick_corrections(
     corrections: DataFrame,
     folder: str,
     within_seconds: int = SECONDS_PER_HOUR,
-    slots: int = 1,
+    slot_seconds: int = 8 * SECONDS_PER_HOUR,
 ) -> StreamJob:
     """Append each correction made within ``within_seconds`` of its booking being keyed in.
 
     The join key holds a time slot beside the booking id, which spreads the changes of a much
     corrected booking over many state partitions. A booking waits in every slot that its period
-    overlaps: ``slots`` plus one. More slots spread a burst more thinly, for more state.
+    overlaps, so shorter slots spread a burst more thinly, for more state.
     """
-    slot_seconds = max(within_seconds // slots, 1)
     keyed_in = F.unix_seconds("booked_at")
     open_slots = F.sequence(
         F.floor(keyed_in / slot_seconds), F.floor((keyed_in + within_seconds) / slot_seconds)

@@ -4,8 +4,8 @@ A job keeps its checkpoint and its table in one folder. Building it again on tha
 where it stopped.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,21 +27,25 @@ _BATCH = "_batch_id"
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start, and the way to ``read`` the table that it keeps."""
+    """A stream that is ready to start, and the way to ``read`` the table that it keeps.
+
+    ``defaults`` are Spark settings for this stream alone; any that the session has set win.
+    """
 
     spark: SparkSession
     folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    defaults: Mapping[str, str] = field(default_factory=STATE_DEFAULTS.copy)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, or by default work off what has arrived and stop."""
         conf = self.spark.conf
-        unset = [name for name in STATE_DEFAULTS if conf.get(name, None) is None]
+        unset = [name for name in self.defaults if conf.get(name, None) is None]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # The query takes its own copy of the settings as it starts.
         for name in unset:
-            conf.set(name, STATE_DEFAULTS[name])
+            conf.set(name, self.defaults[name])
         try:
             return self.writer.trigger(**trigger).start(
                 checkpointLocation=f"{self.folder}/checkpoint"
