@@ -39,6 +39,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full name of ``path``: a plain absolute path if it is local, else a URL."""
+    system, target = _hadoop(spark, path)
+    return system.makeQualified(target).toString().removeprefix("file:")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[str, str]:
     """Resolve ``path`` as Spark would, into a *store* for ``open_store`` and a location in it."""
     system, target = _hadoop(spark, path)

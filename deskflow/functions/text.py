@@ -4,8 +4,8 @@ Spark's own ``trim`` and casts are close to these rules but not equal: ``trim``
 no-break spaces, and a cast takes ``5d``, ``nan`` or ``2026-03`` for a value. No text makes any
 of these expressions fail, with or without ANSI mode.
 
-They run on every field of every line. Trimming a set of characters is the costly step, so each
-first tries the text as it is. They are composed as SQL, which reaches the JVM in one call.
+They run on every field of every line, so each first tries the text as it is, and strips and
+examines only the unusual ones. They are composed as SQL, which reaches the JVM in one call.
 """
 
 from pyspark.sql import Column
@@ -36,18 +36,26 @@ def _trimmed(text: str) -> str:
     return f"btrim({text}, '{WHITE_SPACE}')"
 
 
+def _once_stripped(text: str, result: str) -> str:
+    """``result``, in which ``bare`` stands for the stripped text.
+
+    The lambda also keeps the operator out of whole-stage code generation. Fused into one method,
+    the rules of a line exceed the size that the JVM will compile, and would run interpreted.
+    """
+    return f"transform(array({_trimmed(text)}), bare -> {result})[0]"
+
+
 def _starts_with_visible_ascii(text: str) -> str:
     return f"({text} >= '!' AND {text} < '~')"
 
 
 def _number(text: str) -> str:
-    trimmed = _trimmed(text)
-    value = f"try_cast({trimmed} AS DOUBLE)"
-    return f"""CASE
-        WHEN {text} RLIKE r'{_SHORT_DECIMAL}' THEN try_cast({text} AS DOUBLE)
-        WHEN {trimmed} RLIKE r'{_DECIMAL}' AND abs({value}) < double('inf')
-            OR {trimmed} RLIKE r'{_INFINITY}' THEN {value}
+    unusual = f"""CASE
+        WHEN bare RLIKE r'{_DECIMAL}' AND abs(try_cast(bare AS DOUBLE)) < double('inf')
+            OR bare RLIKE r'{_INFINITY}' THEN try_cast(bare AS DOUBLE)
     END"""
+    is_usual = f"{text} RLIKE r'{_SHORT_DECIMAL}'"
+    return f"if({is_usual}, try_cast({text} AS DOUBLE), {_once_stripped(text, unusual)})"
 
 
 def strip(column: str) -> Column:
@@ -72,31 +80,29 @@ def to_number(column: str) -> Column:
 def to_whole(column: str) -> Column:
     """The number in the text as a bigint if it has no fraction and fits, else null."""
     number = _number(quoted(column))
-    digits = f"try_cast({_trimmed(quoted(column))} AS DECIMAL(38, 18))"
+    digits = "try_cast(bare AS DECIMAL(38, 18))"
+    is_whole = f"{digits} % 1 = 0 AND {digits} > {_SMALLEST_BIGINT}"
+    from_digits = f"if({is_whole}, try_cast({digits} AS BIGINT), NULL)"
     return F.expr(f"""CASE
         WHEN NOT (rint({number}) - {number} <=> 0) THEN NULL
         WHEN abs({number}) < {_EXACT_IN_DOUBLE} THEN try_cast({number} AS BIGINT)
-        WHEN {digits} % 1 = 0 AND {digits} > {_SMALLEST_BIGINT} THEN try_cast({digits} AS BIGINT)
+        ELSE {_once_stripped(quoted(column), from_digits)}
     END""")
 
 
 def to_date(column: str) -> Column:
     """The real day that the text spells as year-month-day, optionally at midnight, else null."""
-    text = quoted(column)
-    return F.expr(f"""CASE
-        WHEN {text} RLIKE r'{_DATE}' THEN try_cast({text} AS DATE)
-        WHEN {_trimmed(text)} RLIKE r'{_DATE}' THEN try_cast({_trimmed(text)} AS DATE)
-    END""")
 
+    def day(text: str, otherwise: str) -> str:
+        return f"if({text} RLIKE r'{_DATE}', try_cast({text} AS DATE), {otherwise})"
 
-def title_case(text: Column) -> Column:
-    """Capitalise each run of cased letters.
+    return F.expr(day(quoted(column), _once_stripped(quoted(column), day("bare", "NULL"))))
 
-    ``initcap`` starts words only after spaces, so every other character is set between spaces
-    for the moment. A lambda over the runs would take the projection out of code generation.
-    """
-    spaced = F.regexp_replace(text, f"([^{_CASED}])", " $1 ")
-    return F.regexp_replace(F.initcap(spaced), "(?s) (.) ", "$1")
+
+def title_case(text: Column) -> Column:
+    """Capitalise each run of cased letters; ``initcap`` alone starts words only after spaces."""
+    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]++|[^{_CASED}]++"), 0)
+    return F.array_join(F.transform(runs, F.initcap), "")
 
 
 def holds(condition: Column) -> Column:

@@ -4,11 +4,13 @@ The feed is delivered at least once and out of order. A booking's versions are i
 then its corrections by ``changed_at`` and ``correction_id``; when they arrived does not matter.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.operators.ordering import OrderedGroups
-from deskflow.operators.skew import first_per_key
+from deskflow.operators.skew import Crowds, first_per_key
 from deskflow.schema import TRADE_FIELDS
 
 # Both are null for an original, and nulls sort first.
@@ -58,16 +60,51 @@ def corrected_book(bookings: DataFrame, corrections: DataFrame) -> DataFrame:
     return live_trades(original_versions(untouched).unionByName(latest))
 
 
+def book_as_of(bookings: DataFrame, corrections: DataFrame, instant: datetime) -> DataFrame:
+    """The book as it stood at ``instant``: each booking in the version that was valid then."""
+    not_yet_keyed = bookings.where(F.col("booked_at") > instant).select("booking_id")
+    made = corrections.where(F.col("changed_at") <= instant)
+    book = corrected_book(bookings.where(F.col("booked_at") <= instant), made)
+    return book.join(not_yet_keyed, "booking_id", "anti")
+
+
+def _lives(bookings: DataFrame, corrections: DataFrame, *columns: str) -> OrderedGroups:
+    """Each booking's distinct versions, in order."""
+    kept = ["booking_id", *VERSION_ORDER, *columns]
+    changes = corrected_versions(corrections).select(*kept).distinct()
+    versions = original_versions(bookings).select(*kept).union(changes)
+    # A booking has one original, so only its corrections can make it a crowd.
+    crowds = Crowds.among(corrections, ["booking_id"])
+    return OrderedGroups.of(versions, ["booking_id"], VERSION_ORDER, crowds)
+
+
+def amended_fields(bookings: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per trade field, the corrections that changed it and the bookings that they belong to.
+
+    A correction is compared with the latest earlier version that was not a cancellation.
+    """
+    terms = F.when(~F.col("is_cancelled"), F.struct(*TRADE_FIELDS))
+    compared = _lives(bookings, corrections, "is_cancelled", *TRADE_FIELDS).last_before(old=terms)
+    changed = (F.when(~F.col(name).eqNullSafe(F.col("old")[name]), name) for name in TRADE_FIELDS)
+    return (
+        compared.rows.where(F.isnotnull("old") & ~F.col("is_cancelled"))
+        .select("booking_id", F.explode(F.array_compact(F.array(*changed))).alias("field_name"))
+        .groupBy("field_name")
+        .agg(
+            F.count("*").alias("change_count"),
+            F.count_distinct("booking_id").alias("booking_count"),
+        )
+    )
+
+
 def version_history(bookings: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every version of every booking, numbered, with the period in which it was valid.
 
     A correction dated before its booking was keyed in takes effect when it was.
     """
-    kept = ["booking_id", *VERSION_ORDER, "booked_at", "is_cancelled", "quantity", "price", "status"]
-    changes = corrected_versions(corrections).select(*kept).distinct()
-    versions = original_versions(bookings).select(*kept).union(changes)
+    shown = ("is_cancelled", "quantity", "price", "status")
     placed = (
-        OrderedGroups.of(versions, ["booking_id"], VERSION_ORDER)
+        _lives(bookings, corrections, "booked_at", *shown)
         .numbered("version_no")
         .last_before(keyed_in=F.col("booked_at"))
         .first_after(next_change=F.col("changed_at"))
@@ -80,8 +117,5 @@ def version_history(bookings: DataFrame, corrections: DataFrame) -> DataFrame:
         "correction_id",
         "valid_from",
         valid_to.alias("valid_to"),
-        "is_cancelled",
-        "quantity",
-        "price",
-        "status",
+        *shown,
     )

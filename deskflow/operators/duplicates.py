@@ -1,4 +1,4 @@
-"""Trades that were sent or keyed more than once."""
+"""Trades and files that were sent or keyed more than once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,9 @@ from deskflow.functions.text import holds
 from deskflow.functions.trades import present
 from deskflow.operators.ordering import OrderedGroups
 from deskflow.operators.repeats import mark_repeats
-from deskflow.schema import LINE_KEY, TRADE_FIELDS
+from deskflow.operators.skew import lookup_join
+from deskflow.runtime import checkpointed
+from deskflow.schema import LINE_KEY, TEXT_FIELDS, TRADE_FIELDS
 
 # Two bookings that agree on all of these describe the same deal.
 ECONOMIC_TERMS = (
@@ -37,6 +39,32 @@ def duplicate_trade_ids(lines: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The files that repeat, line for line, a file that arrived before them.
+
+    A file's fingerprint folds the SHA-256 of each numbered line together by exclusive or, so it
+    is built by partial aggregation and no file's lines ever have to meet.
+    """
+    digest = F.sha2(F.to_json(F.struct("line_no", *TEXT_FIELDS)), 256)
+    words = (F.conv(F.substring("digest", start, 15), 16, 10) for start in range(1, 61, 15))
+    files = checkpointed(
+        lines.withColumn("digest", digest)
+        .groupBy("source_file")
+        .agg(
+            F.array(*(F.bit_xor(word.cast("bigint")) for word in words)).alias("fingerprint"),
+            F.count("*").alias("line_count"),
+            F.min("received_at").alias("received_at"),
+        )
+    )
+    earliest = F.min_by("source_file", F.struct("received_at", "source_file"))
+    originals = files.groupBy("fingerprint").agg(earliest.alias("original_file"))
+    return (
+        lookup_join(files, originals, ["fingerprint"], spread_by=["source_file"])
+        .where(F.col("source_file") != F.col("original_file"))
+        .select("source_file", "original_file", "line_count")
+    )
+
+
 def suspected_double_bookings(bookings: DataFrame, within_seconds: int = 600) -> DataFrame:
     """Bookings keyed shortly after a twin with the same economic terms, whatever their ids.
 

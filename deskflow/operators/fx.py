@@ -1,4 +1,4 @@
-"""USD rates implied by the firm's own FX trades, and P&L converted at them.
+"""USD rates implied by the firm's own FX trades, P&L converted at them, and cash per currency.
 
 An FX symbol is a base then a quote currency; quantity is in base units, notional in quote units.
 """
@@ -8,13 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.functions.trades import has_volume, is_usable, notional, total
+from deskflow.functions.trades import has_volume, is_usable, notional, signed, total
 from deskflow.operators.levels import carry_forward
-from deskflow.operators.measures import measure, net_bought, roll_up
+from deskflow.operators.measures import measure, money, net_bought, roll_up
 from deskflow.operators.skew import first_per_key, lookup_join
 from deskflow.runtime import checkpointed
 
 USD = "USD"
+_CURRENCY_PAIR = r"^([A-Z]{3})(?!\1)[A-Z]{3}\z"
 
 
 def _daily_amounts(bookings: DataFrame) -> DataFrame:
@@ -71,9 +72,38 @@ def usd_pnl_by_trader(bookings: DataFrame) -> DataFrame:
     )
 
 
+def currency_exposure(bookings: DataFrame) -> DataFrame:
+    """The cash that the firm takes in and pays out per currency; cancelled trades move none.
+
+    Every trade moves its notional in its own currency. An FX trade has a second leg, which cash
+    P&L leaves out: its quantity of the base currency, the other way.
+    """
+    is_exchange = (F.col("asset_class") == "FX") & F.col("symbol").rlike(_CURRENCY_PAIR)
+    base = F.when(is_exchange, F.substring("symbol", 1, 3))
+    legs = (
+        bookings.where(is_usable("currency") & ~F.col("status").eqNullSafe("Cancelled"))
+        .withColumns({"cash": -signed(notional()), "base": base, "units": signed(F.col("quantity"))})
+        .selectExpr(
+            "stack(2, currency, cast(cash AS DECIMAL(38, 6)), base, cast(units AS DECIMAL(38, 6)))"
+            " AS (currency, amount)"
+        )
+    )
+    amount = F.col("amount")
+    return (
+        legs.where(F.isnotnull("currency"))
+        .groupBy("currency")
+        .agg(
+            money("received", total(F.when(amount > 0, amount))),
+            money("paid", total(F.when(amount < 0, -amount))),
+            money("net_amount", F.sum(amount)),
+            F.count("*").alias("leg_count"),
+        )
+    )
+
+
 def _daily_links(bookings: DataFrame) -> DataFrame:
     """Units of ``via_currency`` per unit of ``currency``, both ways, for each pair and day."""
-    pairs = _daily_amounts(bookings).where(F.col("symbol").rlike(r"^([A-Z]{3})(?!\1)[A-Z]{3}\z"))
+    pairs = _daily_amounts(bookings).where(F.col("symbol").rlike(_CURRENCY_PAIR))
     legs = pairs.selectExpr(
         "trade_date",
         """stack(2,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deskflow.functions.text import strip
 from deskflow.operators.components import connected_components
+from deskflow.operators.measures import money, roll_up
 from deskflow.operators.skew import lookup_join
 from deskflow.runtime import checkpointed
 
@@ -52,3 +53,17 @@ def counterparty_name_groups(lines: DataFrame) -> DataFrame:
         most_used.alias("group_name"), F.count("*").alias("group_size")
     )
     return lookup_join(members, groups, ["component"], spread_by=["counterparty"]).drop("component")
+
+
+def counterparty_turnover(measures: DataFrame, groups: DataFrame) -> DataFrame:
+    """Notional per counterparty and currency, with the spellings in ``groups`` taken as one."""
+    per_spelling = roll_up(measures, ["counterparty", "currency"])
+    return (
+        per_spelling.join(groups, "counterparty")
+        .groupBy("group_name", "currency")
+        .agg(
+            F.count("*").alias("spelling_count"),
+            money("total_notional", F.sum("total_notional")),
+            F.sum("trade_count").alias("trade_count"),
+        )
+    )

@@ -6,6 +6,7 @@ asset class and per day it is Buy minus Sell, the sum of each trade's ``gross_pn
 Where a function takes ``by``, it gives a separate result for each value of those columns.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -56,8 +57,10 @@ def pnl_summary(measures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def top_pnl_symbols(measures: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` instruments with the largest net P&L in either direction, numbered from 1."""
+    # Infinite prices on both sides leave a P&L that is not a number; it ranks as infinite.
+    size = F.nanvl(F.abs("net_pnl"), F.lit(math.inf))
     entries = pnl_by_symbol(measures).select(
-        (-F.abs("net_pnl")).alias("smallness"), *INSTRUMENT, "net_pnl", "trade_count"
+        (-size).alias("smallness"), *INSTRUMENT, "net_pnl", "trade_count"
     )
     top = entries.orderBy("smallness", *INSTRUMENT).limit(count)
     return (

@@ -1,4 +1,4 @@
-"""Positions per trader and firm-wide, now and over time, from the output of ``measures.measure``."""
+"""Positions per trader and firm-wide, now and over time, from the rows of ``measures.measure``."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -11,6 +11,7 @@ from deskflow.functions.trades import present, signed
 from deskflow.operators.levels import carry_forward, running_levels
 from deskflow.operators.measures import average_prices, net_position, roll_up
 from deskflow.operators.ordering import with_rank
+from deskflow.operators.skew import lookup_join
 from deskflow.schema import INSTRUMENT
 
 TRADER_POSITION_KEY = (*INSTRUMENT, "trader")
@@ -59,7 +60,7 @@ def position_snapshot(
         return positions.withColumn("as_of_date", F.lit(as_of_date))
     latest = measures.groupBy(*by).agg(F.max("trade_date").alias("as_of_date"))
     if by:
-        return positions.join(latest, list(by))
+        return lookup_join(positions, latest, by, spread_by=INSTRUMENT)
     return positions.withColumn("as_of_date", latest.scalar())
 
 

@@ -82,6 +82,17 @@ def reason_counts(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def warning_summary(flagged: DataFrame) -> DataFrame:
+    """Per soft rule, the valid lines that break it and the number of files they came in."""
+    broken = (F.when(condition, tag) for tag, condition in rules.soft_rules().items())
+    return (
+        flagged.where("has_warning")
+        .select("source_file", F.explode(F.array_compact(F.array(*broken))).alias("reason"))
+        .groupBy("reason")
+        .agg(F.count("*").alias("line_count"), F.count_distinct("source_file").alias("file_count"))
+    )
+
+
 def validation_summary(judged: DataFrame) -> DataFrame:
     """The reason counts of a batch, numbered in the order that the report prints them."""
     one_per_rule = F.collect_list(F.struct("message", "reason", "line_count"))

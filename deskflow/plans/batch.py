@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from deskflow.operators import validation
 from deskflow.operators.cleaning import stamp_ingest_time
 from deskflow.operators.gold import gold_datasets, gold_totals
+from deskflow.operators.headers import column_findings
 from deskflow.plans.config import GoldConfig, IngestConfig, RunConfig, SilverConfig
 from deskflow.runtime import checkpointed, run_together
 from deskflow.schema import TRADE_FIELDS
 from deskflow.sinks.database import DatabaseSchema
 from deskflow.sinks.datasets import CatalogSchema, ParquetFolder, Target, Written
 from deskflow.sinks.reports import write_daily_summary, write_report
-from deskflow.sources.bronze import FileLoad, column_findings
+from deskflow.sources.bronze import FileLoad
 from deskflow.sources.database import load_query
 from deskflow.sources.landing import is_single_file, list_files
 

@@ -1,16 +1,21 @@
 """Applying the correction feed to the stored book, its positions and its daily P&L."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskflow.operators.batches import split_by_arrival
-from deskflow.operators.corrections import version_history
+from deskflow.operators.corrections import amended_fields, book_as_of, version_history
 from deskflow.plans.restatement import DailyPnl
 from deskflow.plans.trade_book import PositionLedger, TradeBook
 from deskflow.queries import sql_terms as sql
 from deskflow.runtime import scratch_folder
+from deskflow.schema import TRADE_FIELDS
 from deskflow.sinks.datasets import ParquetFolder
 from deskflow.sources.tables import read_bookings, read_corrections
 
+YEAR_END = datetime(2026, 1, 1, tzinfo=timezone.utc)
+
 
 def apply_trade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bookings, merge the new, amended and cancelled trades in, and read the book."""
@@ -44,6 +49,43 @@ FROM versions
 WINDOW life AS (PARTITION BY booking_id ORDER BY changed_at NULLS FIRST, correction_id)"""
 
 
+def year_end_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book as it stood at the end of 2025, without anything keyed in or changed since."""
+    return book_as_of(read_bookings(spark, data_dir), read_corrections(spark, data_dir), YEAR_END)
+
+
+_VERSIONS_SQL = f"""
+    SELECT booking_id, {sql.FIELDS}, NULL AS correction_id, NULL AS changed_at FROM booked_trades
+    UNION
+    SELECT booking_id, {sql.FIELDS}, correction_id, changed_at
+    FROM trade_corrections WHERE change_kind <> 'cancel'"""
+
+YEAR_END_BOOK_SQL = f"""
+SELECT v.* EXCLUDE changed_at
+FROM ({_VERSIONS_SQL}) v JOIN ({TRADE_VERSION_HISTORY_SQL}) h
+    ON v.booking_id = h.booking_id AND v.correction_id IS NOT DISTINCT FROM h.correction_id
+WHERE valid_from <= '{YEAR_END}' AND coalesce(valid_to > '{YEAR_END}', true)"""
+
+
+def amended_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each trade field is changed by a correction, which shows where keying fails."""
+    return amended_fields(read_bookings(spark, data_dir), read_corrections(spark, data_dir))
+
+
+AMENDED_FIELD_COUNTS_SQL = f"""
+WITH cells AS (
+    SELECT booking_id, changed_at, correction_id, unnest({list(TRADE_FIELDS)}) AS field_name,
+        unnest([{", ".join(f"{name}::VARCHAR" for name in TRADE_FIELDS)}]) AS cell
+    FROM ({_VERSIONS_SQL})),
+changes AS (
+    SELECT * FROM cells
+    WINDOW life AS (
+        PARTITION BY booking_id, field_name ORDER BY changed_at NULLS FIRST, correction_id)
+    QUALIFY row_number() OVER life > 1 AND cell IS DISTINCT FROM lag(cell) OVER life)
+SELECT field_name, count(*) AS change_count, count(DISTINCT booking_id) AS booking_count
+FROM changes GROUP BY field_name"""
+
+
 def incremental_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the net positions, then keep them current through batches of corrections."""
     folder = scratch_folder(spark, "book")

@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskflow.operators import gold, pnl, positions, reconciliation
+from deskflow.operators import gold, names, pnl, positions, reconciliation
 from deskflow.operators.measures import measure
 from deskflow.operators.validation import valid_trades
 from deskflow.plans.batch import run_silver
@@ -114,6 +114,12 @@ SELECT {sql.INSTRUMENT}, net_position, as_of_date,
 FROM ({POSITION_SNAPSHOT_SQL})"""
 
 
+def counterparty_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notional traded with each counterparty per currency, however its name was spelt."""
+    groups = names.counterparty_name_groups(read_lines(spark, data_dir))
+    return names.counterparty_turnover(measure(_trades(spark, data_dir)), groups)
+
+
 def gold_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many valid trades each gold dataset counts, and how many it silently leaves out."""
     totals = gold.gold_totals(_trades(spark, data_dir))

@@ -11,7 +11,7 @@ from deskflow.plans.replay import replay_rejected
 from deskflow.plans.silver_store import SilverStore
 from deskflow.queries import sql_terms as sql
 from deskflow.runtime import scratch_folder, spread
-from deskflow.schema import DATE_FIELDS, LINE_KEY, NUMBER_FIELDS, TRADE_FIELDS
+from deskflow.schema import ASSET_CLASSES, DATE_FIELDS, LINE_KEY, NUMBER_FIELDS, TRADE_FIELDS
 from deskflow.sinks.datasets import ParquetFolder
 from deskflow.sources.tables import read_lines
 
@@ -82,6 +82,38 @@ counts AS (
 SELECT *, row_number() OVER (ORDER BY message)::INTEGER AS position FROM counts"""
 
 
+def warning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid lines per soft issue, which the warnings dataset itself does not name."""
+    return validation.warning_summary(validation.flag_lines(read_lines(spark, data_dir)))
+
+
+WARNING_SUMMARY_SQL = f"""
+WITH {sql.VALIDATED}
+SELECT reason, count(*) AS line_count, count(DISTINCT source_file) AS file_count FROM (
+    SELECT source_file, unnest([
+        if({sql.blank("broker")}, 'missing_broker', NULL),
+        if({sql.blank("settlement_date")}, 'missing_settlement_date', NULL),
+        if({sql.strip("asset_class")} IN {ASSET_CLASSES}, NULL, 'unknown_asset_class')]) AS reason
+    FROM judged WHERE is_valid)
+WHERE reason IS NOT NULL GROUP BY reason"""
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that came a second time under another name, each with its original."""
+    return duplicates.resent_files(_lines_to_parse(spark, data_dir))
+
+
+RESENT_FILES_SQL = f"""
+SELECT source_file,
+    first(source_file) OVER (PARTITION BY content ORDER BY arrival, source_file) AS original_file,
+    len(content) AS line_count
+FROM (
+    SELECT source_file, min(received_at) AS arrival,
+        list([line_no::VARCHAR, {sql.FIELDS}, notes] ORDER BY line_no) AS content
+    FROM raw_trades GROUP BY source_file)
+QUALIFY source_file <> original_file"""
+
+
 def duplicate_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeat of a trade id with its first line, as a plain copy or a conflicting version."""
     return duplicates.duplicate_trade_ids(read_lines(spark, data_dir))

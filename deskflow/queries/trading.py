@@ -127,6 +127,26 @@ def usd_rates_via_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.usd_rates_via_crosses(read_bookings(spark, data_dir))
 
 
+def currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cash taken in and paid out per currency, with both legs of every FX trade."""
+    return fx.currency_exposure(read_bookings(spark, data_dir))
+
+
+CURRENCY_EXPOSURE_SQL = f"""
+WITH used AS (
+    SELECT * FROM booked_trades
+    WHERE {sql.usable("currency")} AND status IS DISTINCT FROM 'Cancelled'),
+legs AS (
+    SELECT currency, -{sql.SIGN} * {sql.NOTIONAL} AS amount FROM used
+    UNION ALL
+    SELECT symbol[:3], {sql.SIGN} * quantity FROM used
+    WHERE asset_class = 'FX' AND symbol SIMILAR TO '[A-Z]{{6}}' AND symbol[:3] <> symbol[4:])
+SELECT currency, sum(greatest(amount, 0))::DOUBLE AS received,
+    sum(greatest(-amount, 0))::DOUBLE AS paid, sum(amount)::DOUBLE AS net_amount,
+    count(*) AS leg_count
+FROM legs GROUP BY currency"""
+
+
 def daily_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's firm-wide position, rolled forward day by day."""
     return positions.daily_position_history(_measures(spark, data_dir))

@@ -5,7 +5,6 @@ become lines where they were parsed, without a shuffle; only the segments of lar
 joined to their file's header and verdict.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.runtime import checkpointed, scratch_folder, spread
-from deskflow.schema import TEXT_FIELDS, TRADE_FIELDS
+from deskflow.schema import TEXT_FIELDS
 from deskflow.sources.csv_files import parse_large_files, parse_segments
 from deskflow.sources.landing import is_archived, read_whole, restore_files
 from deskflow.sources.workbooks import parse_workbooks
@@ -184,16 +183,3 @@ def _lines(segments: DataFrame) -> DataFrame:
 def unreadable_files(files: DataFrame) -> DataFrame:
     """Of inspected or loaded files, those with a ``problem``."""
     return files.where(F.isnotnull("problem")).select("source_file", "problem")
-
-
-def column_findings(files: DataFrame, expected: Sequence[str] = TRADE_FIELDS) -> DataFrame:
-    """Per ``header``, the expected columns that are ``missing`` and the others that are ``extra``.
-
-    Names that start with an underscore are internal and never extra.
-    """
-    known = F.lit(list(expected))
-    extra = F.filter(F.array_except("header", known), lambda name: ~name.startswith("_"))
-    kinds = F.create_map(F.lit("missing"), F.array_except(known, "header"), F.lit("extra"), extra)
-    return files.select("source_file", F.explode(kinds).alias("kind", "names")).select(
-        "source_file", F.explode("names").alias("column_name"), "kind"
-    )
