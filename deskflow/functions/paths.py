@@ -27,7 +27,8 @@ def resolve_path(path: Column | str) -> Column:
             .otherwise(F.array_append(parents, part))
         )
 
-    parts = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), descend)
+    below_root = F.split(F.substr(path, F.length(root) + 1), "/")
+    parts = F.aggregate(below_root, F.array().cast("array<string>"), descend)
     return F.concat(root, F.array_join(parts, "/"))
 
 

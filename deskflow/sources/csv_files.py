@@ -26,6 +26,7 @@ _NEXT_RECORD = rf"\G(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)({_RECORD})(?:\r?\n|\z)"
 _NEXT_FIELD = rf"\G((?:{_QUOTED})?+[^,]*+),"
 _ALL_QUOTES_CLOSED = rf'\A(?:[^"]++|{_PLAIN_QUOTE}|{_QUOTED})*+\z'
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_FILE = ("source_file", "store", "location", "size")
 
 
 def _text() -> Column:
@@ -79,7 +80,8 @@ def _record_boundaries(blocks: DataFrame) -> DataFrame:
     as_if_inside = F.concat(F.lit('"'), "text")
     first_record = F.regexp_substr(as_if_inside, F.lit(rf"\A{_RECORD}\r?\n"))
     summaries = blocks.withColumn("text", _text()).select(
-        *("source_file", "store", "location", "size", "start"),
+        *_FILE,
+        "start",
         (~F.col("text").rlike(_ALL_QUOTES_CLOSED)).cast("int").alias("from_outside"),
         (~as_if_inside.rlike(_ALL_QUOTES_CLOSED)).cast("int").alias("from_inside"),
         (F.col("start") + F.octet_length(first_record) - 1).alias("resumes_at"),
@@ -100,7 +102,8 @@ def _record_boundaries(blocks: DataFrame) -> DataFrame:
         .where(F.isnotnull("cut"))
         .withColumn("end", F.coalesce(F.lead("cut").over(in_order), "size"))
         .withColumn("start", F.col("cut"))
-        .select("source_file", "store", "location", "size", "start", "end", problem.alias("problem"))
+        .where(F.col("start") < F.col("end"))
+        .select(*_FILE, "start", "end", problem.alias("problem"))
     )
 
 
