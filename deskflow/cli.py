@@ -6,6 +6,7 @@ import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskflow.filesystem import absolute
 from deskflow.operators.run_history import went_wrong
@@ -43,9 +44,11 @@ def _run(spark: SparkSession, config: RunConfig, args: argparse.Namespace) -> bo
 
 
 def _tables(spark: SparkSession, config: RunConfig, args: argparse.Namespace) -> bool:
-    """Rebuild the nine catalog tables from the source, and check that none is empty."""
+    """Rebuild the nine catalog tables, check them, and show the largest P&L and positions."""
     lines = batch.load_source(spark, config.ingest).lines
     _show(rebuild_tables(lines, CatalogSchema(args.schema, args.location, args.format)), args)
+    for name, figure in (("pnl_by_symbol", "net_pnl"), ("position_snapshot", "net_position")):
+        _show(spark.table(f"{args.schema}.gold_{name}").orderBy(F.abs(figure).desc()), args)
     return True
 
 
@@ -82,7 +85,7 @@ def _watch(spark: SparkSession, config: RunConfig, args: argparse.Namespace) ->
     folder = f"{operations.output_path}/stream"
     source = config.ingest
     job = file_ingest(spark, source.source_path, folder, operations.file_pattern, source.reader)
-    job.start(args.every).awaitTermination()
+    job.run(args.every)
     _show(job.read(), args)
     return True
 
@@ -143,7 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     add("import-history", _import_history).add_argument("path", help="a JSON file or folder")
 
     query = add("query", _query)
-    query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="%(choices)s")
+    names = sorted(available_queries())
+    query.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     query.add_argument("data_dir", help="the folder that holds the input tables")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser

@@ -1,6 +1,11 @@
 """The few file operations that Spark's readers and writers do not offer. None deletes anything."""
 
-from pyarrow import fs
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 # Hadoop's names for file systems that Arrow knows by another.
@@ -58,3 +63,12 @@ def locate(spark: SparkSession, path: str) -> tuple[str, str]:
 def open_store(store: str) -> fs.FileSystem:
     """The file system of a store, also inside a task, where there is no session."""
     return fs.FileSystem.from_uri(store)[0]
+
+
+@contextmanager
+def whole_file(system: fs.FileSystem, location: str) -> Iterator[NativeFile]:
+    """Write a file that appears only once it is complete, so that a lost task leaves no half."""
+    draft = posixpath.join(posixpath.dirname(location), f".{uuid.uuid4().hex}")
+    with system.open_output_stream(draft) as file:
+        yield file
+    system.move(draft, location)

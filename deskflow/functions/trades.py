@@ -45,6 +45,11 @@ def is_usable(*needed: str) -> Column:
     return F.col("side").isin(*SIDES) & (F.col("quantity") > 0) & present("price", *needed)
 
 
+def is_cancelled() -> Column:
+    """Whether a trade's status says that it will not settle; a null status does not."""
+    return F.col("status").eqNullSafe("Cancelled")
+
+
 def has_volume(*needed: str) -> Column:
     """Whether a trade tells of the market: positive quantity and price, whatever its side."""
     return (F.col("quantity") > 0) & (F.col("price") > 0) & present(*needed)

@@ -35,6 +35,20 @@ def trader_features(bookings: DataFrame) -> DataFrame:
     )
 
 
+def _seed_points(traders: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A bounded number of distinct feature vectors, weighted to stand for all traders.
+
+    This is priority sampling (Duffield, Lund and Thorup, JACM 2007), which never misses a vector
+    that many traders share.
+    """
+    draw = (F.pmod(F.xxhash64(*FEATURES), 2**53) + 1) / 2**53
+    profiles = traders.groupBy(*FEATURES).count().withColumn("priority", F.col("count") / draw)
+    sample = np.array(profiles.orderBy(F.desc("priority")).take(_SEED_POINTS))
+    points, counts, priorities = np.hsplit(sample.reshape(-1, len(profiles.columns)), [-2, -1])
+    floor = priorities.min() if len(sample) == _SEED_POINTS else 0
+    return points, np.maximum(counts, floor).ravel()
+
+
 def _starting_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
     """The best of many k-means++ runs over a few distinct, weighted points.
 
@@ -79,11 +93,10 @@ def trader_segments(bookings: DataFrame, count: int = 4) -> DataFrame:
     one aggregation per step, until they stand still.
     """
     traders = checkpointed(trader_features(bookings))
-    profiles = traders.groupBy(*FEATURES).count()
-    sample = np.array(profiles.orderBy(F.xxhash64(*FEATURES)).limit(_SEED_POINTS).collect())
-    if not len(sample):
+    points, weights = _seed_points(traders)
+    if not len(points):
         return traders.withColumn("segment", F.lit(0))
-    centres = _starting_centres(sample[:, :-1], sample[:, -1], min(count, len(sample)))
+    centres = _starting_centres(points, weights, min(count, len(points)))
     for _ in range(_MAX_STEPS):
         moved = centres.copy()
         for segment, *mean in traders.groupBy(_nearest(centres)).avg(*FEATURES).collect():

@@ -42,16 +42,15 @@ def duplicate_trade_ids(lines: DataFrame) -> DataFrame:
 def resent_files(lines: DataFrame) -> DataFrame:
     """The files that repeat, line for line, a file that arrived before them.
 
-    A file's fingerprint folds the SHA-256 of each numbered line together by exclusive or, so it
-    is built by partial aggregation and no file's lines ever have to meet.
+    A file's fingerprint is three 64-bit hashes of each numbered line, folded together by exclusive
+    or. So it is built by partial aggregation, and no file's lines ever have to meet.
     """
-    digest = F.sha2(F.to_json(F.struct("line_no", *TEXT_FIELDS)), 256)
-    words = (F.conv(F.substring("digest", start, 15), 16, 10) for start in range(1, 61, 15))
+    # The hash skips nulls, so it is told where they are.
+    line = ["line_no", *TEXT_FIELDS, *map(F.isnull, TEXT_FIELDS)]
+    words = (F.bit_xor(F.xxhash64(F.lit(seed), *line)) for seed in range(3))
     files = checkpointed(
-        lines.withColumn("digest", digest)
-        .groupBy("source_file")
-        .agg(
-            F.array(*(F.bit_xor(word.cast("bigint")) for word in words)).alias("fingerprint"),
+        lines.groupBy("source_file").agg(
+            F.array(*words).alias("fingerprint"),
             F.count("*").alias("line_count"),
             F.min("received_at").alias("received_at"),
         )

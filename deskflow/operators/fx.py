@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.functions.trades import has_volume, is_usable, notional, signed, total
+from deskflow.functions.trades import has_volume, is_cancelled, is_usable, notional, signed, total
 from deskflow.operators.levels import carry_forward
 from deskflow.operators.measures import measure, money, net_bought, roll_up
 from deskflow.operators.skew import first_per_key, lookup_join
@@ -80,17 +80,13 @@ def currency_exposure(bookings: DataFrame) -> DataFrame:
     """
     is_exchange = (F.col("asset_class") == "FX") & F.col("symbol").rlike(_CURRENCY_PAIR)
     base = F.when(is_exchange, F.substring("symbol", 1, 3))
-    legs = (
-        bookings.where(is_usable("currency") & ~F.col("status").eqNullSafe("Cancelled"))
-        .withColumns({"cash": -signed(notional()), "base": base, "units": signed(F.col("quantity"))})
-        .selectExpr(
-            "stack(2, currency, cast(cash AS DECIMAL(38, 6)), base, cast(units AS DECIMAL(38, 6)))"
-            " AS (currency, amount)"
-        )
-    )
+    cash, units = (leg.cast("decimal(38,6)") for leg in (notional(), F.col("quantity")))
+    legs = F.stack(F.lit(2), "currency", -signed(cash), base, signed(units))
     amount = F.col("amount")
     return (
-        legs.where(F.isnotnull("currency"))
+        bookings.where(is_usable("currency") & ~is_cancelled())
+        .select(legs.alias("currency", "amount"))
+        .where(F.isnotnull("currency"))
         .groupBy("currency")
         .agg(
             money("received", total(F.when(amount > 0, amount))),

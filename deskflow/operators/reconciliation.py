@@ -1,6 +1,6 @@
 """Controls that tie one table to another: row counts between layers, and trades between systems."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
 
@@ -28,13 +28,15 @@ def summarise_tables(tables: Mapping[str, DataFrame], label: str, *figures: Colu
     return reduce(DataFrame.union, rows)
 
 
-def table_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count each table; ``passed``, alike in all rows, says that none is empty."""
+def table_checks(tables: Mapping[str, DataFrame], allow_empty: Sequence[str] = ()) -> DataFrame:
+    """Count each table; ``passed``, alike in all rows, says that only allowed ones are empty."""
     counts = summarise_tables(tables, "table_name", F.count("*").alias("row_count"))
-    check = F.struct("table_name", "row_count", (F.col("row_count") == 0).alias("is_empty"))
-    return counts.agg(
-        F.collect_list(check).alias("checks"), F.bool_and(F.col("row_count") > 0).alias("passed")
-    ).select(F.inline("checks"), "passed")
+    checks = counts.withColumn("is_empty", F.col("row_count") == 0)
+    is_fine = ~F.col("is_empty") | F.col("table_name").isin(list(allow_empty))
+    return checks.agg(
+        F.collect_list(F.struct(*checks.columns)).alias("one_per_table"),
+        F.bool_and(is_fine).alias("passed"),
+    ).select(F.inline("one_per_table"), "passed")
 
 
 def empty_tables(table_counts: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.functions.calendar import add_weekdays, weekdays_between
-from deskflow.functions.trades import is_usable, notional, present
+from deskflow.functions.trades import is_cancelled, is_usable, notional, present
 from deskflow.operators.levels import carry_forward, running_levels
 from deskflow.operators.measures import measure, money, net_sold, roll_up
 from deskflow.operators.skew import first_per_key, lookup_join
@@ -14,8 +14,7 @@ MARKET = ("asset_class", "currency")
 
 
 def _settling(bookings: DataFrame) -> DataFrame:
-    is_cancelled = F.col("status").eqNullSafe("Cancelled")
-    return bookings.where(is_usable(*ACCOUNT, "settlement_date") & ~is_cancelled)
+    return bookings.where(is_usable(*ACCOUNT, "settlement_date") & ~is_cancelled())
 
 
 def settlement_netting(bookings: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # A key with fewer rows than this is no burden to one task, whatever its share.
 MIN_CROWD_SETTING = "spark.deskflow.skew.minRows"
-_MIN_CROWD = 20_000
+_MIN_CROWD = 10_000
 # The smallest crowd shows up this often in the probe, which sizes it to within about a tenth.
 _SIGHTINGS = 200
 
@@ -33,7 +33,8 @@ class Crowds:
     def among(cls, rows: DataFrame, keys: Sequence[Column | str]) -> "Crowds":
         """Probe ``rows`` now, reading only the key columns."""
         settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        partitions = int(adaptive or settings.get("spark.sql.shuffle.partitions"))
         min_rows = int(settings.get(MIN_CROWD_SETTING, str(_MIN_CROWD)))
         rate = min(_SIGHTINGS / min_rows, 1.0)
         probe = rows.sample(rate, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
@@ -95,9 +96,10 @@ def lookup_join(
         one_lane = F.pmod(F.xxhash64(*spread_by), lanes)
         every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
         # Equal keys hash alike only if their types are the same.
-        lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+        retyped = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
         rows = crowds.with_lanes(rows).withColumn("_lane", one_lane).drop("_lanes")
-        lookup = crowds.with_lanes(lookup).withColumn("_lane", every_lane).drop("_lanes")
+        lookup = crowds.with_lanes(lookup.withColumns(retyped))
+        lookup = lookup.withColumn("_lane", every_lane).drop("_lanes")
         keys = [*keys, "_lane"]
     twins = {name: f"_lookup_{name}" for name in keys}
     same_key = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]

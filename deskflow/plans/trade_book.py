@@ -11,7 +11,7 @@ from deskflow.operators.corrections import (
     original_versions,
 )
 from deskflow.operators.measures import measure, net_position
-from deskflow.runtime import empty_frame
+from deskflow.runtime import checkpointed, empty_frame
 from deskflow.schema import BOOKED_TRADES, INSTRUMENT
 from deskflow.sinks.batch_tables import BatchTable, KeyedTable
 
@@ -50,7 +50,8 @@ class TradeBook:
         if label == OPENING:
             return changes.limit(0), changes
         labels = self.table.labels()
-        earlier = self.table.versions(changes.select("booking_id"), labels[labels.index(label) - 1])
+        previous = labels[labels.index(label) - 1]
+        earlier = checkpointed(self.table.versions(changes.select("booking_id"), as_of=previous))
         return self.table.latest(earlier), self.table.latest(earlier.unionByName(changes))
 
 

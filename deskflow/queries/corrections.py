@@ -89,7 +89,8 @@ FROM changes GROUP BY field_name"""
 def incremental_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the net positions, then keep them current through batches of corrections."""
     folder = scratch_folder(spark, "book")
-    book, ledger = TradeBook(spark, f"{folder}/trades"), PositionLedger(spark, f"{folder}/positions")
+    book = TradeBook(spark, f"{folder}/trades")
+    ledger = PositionLedger(spark, f"{folder}/positions")
     book.open(read_bookings(spark, data_dir))
     ledger.catch_up(book)
     batches = split_by_arrival(read_corrections(spark, data_dir), "received_at", count=3)

@@ -11,13 +11,13 @@ from deskflow.plans.batch import run_silver
 from deskflow.plans.config import SilverConfig
 from deskflow.plans.layers import rebuild_tables
 from deskflow.queries import sql_terms as sql
-from deskflow.runtime import scratch_folder, spread
+from deskflow.runtime import scratch_folder
 from deskflow.sinks.datasets import CatalogSchema, ParquetFolder
-from deskflow.sources.tables import read_bookings, read_lines
+from deskflow.sources.tables import read_bookings, read_lines, read_lines_to_parse
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_trades(spread(read_lines(spark, data_dir), "trade_id"))
+    return valid_trades(read_lines_to_parse(spark, data_dir))
 
 
 def pnl_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,10 @@ from deskflow.plans.config import SilverConfig
 from deskflow.plans.replay import replay_rejected
 from deskflow.plans.silver_store import SilverStore
 from deskflow.queries import sql_terms as sql
-from deskflow.runtime import scratch_folder, spread
+from deskflow.runtime import scratch_folder
 from deskflow.schema import ASSET_CLASSES, DATE_FIELDS, LINE_KEY, NUMBER_FIELDS, TRADE_FIELDS
 from deskflow.sinks.datasets import ParquetFolder
-from deskflow.sources.tables import read_lines
-
-
-def _lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_lines(spark, data_dir), "trade_id")
+from deskflow.sources.tables import read_lines, read_lines_to_parse
 
 
 def _ungated_silver(spark: SparkSession) -> SilverConfig:
@@ -54,7 +50,8 @@ def silver_rejected_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SILVER_REJECTED_TRADES_SQL = f"""
 WITH {sql.VALIDATED}
-SELECT source_file, line_no, {sql.FIELDS}, notes, validation_issues FROM judged WHERE NOT is_valid"""
+SELECT source_file, line_no, {sql.FIELDS}, notes, validation_issues
+FROM judged WHERE NOT is_valid"""
 
 
 def silver_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +97,7 @@ WHERE reason IS NOT NULL GROUP BY reason"""
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that came a second time under another name, each with its original."""
-    return duplicates.resent_files(_lines_to_parse(spark, data_dir))
+    return duplicates.resent_files(read_lines(spark, data_dir))
 
 
 RESENT_FILES_SQL = f"""
@@ -132,7 +129,7 @@ WHERE line.use_no > 1 AND origin.use_no = 1"""
 
 def clean_without_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line typed as far as it can be, so that faulty trades can be inspected."""
-    cleaned = clean(_lines_to_parse(spark, data_dir))
+    cleaned = clean(read_lines_to_parse(spark, data_dir))
     return cleaned.select(
         *LINE_KEY, "trade_id", "symbol", "side", *NUMBER_FIELDS, *DATE_FIELDS, "notional"
     )
@@ -150,7 +147,7 @@ FROM parsed"""
 
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absent, blank, padded, unparseable and different values of each trade field."""
-    return line_quality.field_quality_profile(_lines_to_parse(spark, data_dir))
+    return line_quality.field_quality_profile(read_lines_to_parse(spark, data_dir))
 
 
 FIELD_QUALITY_PROFILE_SQL = f"""
@@ -173,7 +170,7 @@ GROUP BY field_name"""
 
 def file_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source file's valid, rejected, warning and previously seen lines."""
-    return line_quality.file_quality_scorecard(_lines_to_parse(spark, data_dir))
+    return line_quality.file_quality_scorecard(read_lines_to_parse(spark, data_dir))
 
 
 FILE_QUALITY_SCORECARD_SQL = f"""
@@ -188,7 +185,7 @@ GROUP BY source_file"""
 
 def rejected_trade_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which faulty lines were later sent again in good form, and which are still open."""
-    return line_quality.rejected_trade_follow_up(_lines_to_parse(spark, data_dir))
+    return line_quality.rejected_trade_follow_up(read_lines_to_parse(spark, data_dir))
 
 
 REJECTED_TRADE_FOLLOW_UP_SQL = f"""
@@ -205,7 +202,7 @@ QUALIFY row_number() OVER (
 
 def late_reported_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid trades whose file arrived two or more weekdays after the trade."""
-    trades = validation.valid_trades(_lines_to_parse(spark, data_dir))
+    trades = validation.valid_trades(read_lines_to_parse(spark, data_dir))
     return line_quality.late_reported_trades(trades)
 
 
@@ -254,4 +251,5 @@ SELECT source_file, line_no, {sql.stripped(["trade_id", "symbol"])},
     if(side ILIKE '%buy%', 'Buy', 'Sell') AS side, {sql.whole("units")} AS quantity,
     unit_price AS price, units * unit_price AS notional
 FROM judged
-WHERE validation_issues = '|REJECT:invalid_side' AND lower({sql.strip("side")}) IN ('buy', 'sell')"""
+WHERE validation_issues = '|REJECT:invalid_side'
+    AND lower({sql.strip("side")}) IN ('buy', 'sell')"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskflow.models import anomalies, correction_risk, segments
 from deskflow.operators import activity, duplicates, prices
 from deskflow.queries import sql_terms as sql
-from deskflow.sources.tables import read_bookings, read_corrections, read_table
+from deskflow.sources.tables import read_bookings, read_corrections, read_lines
 
 RISK_TRAINING_CUTOFF = datetime(2026, 2, 1, tzinfo=timezone.utc)
 
@@ -42,7 +42,7 @@ def approx_notional_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols on at least one in a hundred raw lines."""
-    return activity.heavy_hitter_symbols(read_table(spark, data_dir, "raw_trades"))
+    return activity.heavy_hitter_symbols(read_lines(spark, data_dir))
 
 
 HEAVY_HITTER_SYMBOLS_SQL = f"""

@@ -85,7 +85,8 @@ WITH lots AS (
 matches AS (
     SELECT if(b.turn > s.turn, b.booking_id, s.booking_id) AS closer,
         s.price::DECIMAL(38, 6) - b.price AS gain,
-        (least(b.upto, s.upto) - greatest(b.upto - b.quantity, s.upto - s.quantity))::BIGINT AS units
+        (least(b.upto, s.upto) - greatest(b.upto - b.quantity, s.upto - s.quantity))::BIGINT
+            AS units
     FROM lots b JOIN lots s USING (trader, symbol, currency)
     WHERE b.side = 'Buy' AND s.side = 'Sell')
 SELECT closer AS booking_id, sum(units)::BIGINT AS closed_qty, count(*) AS lot_count,

@@ -19,6 +19,7 @@ from deskflow.sources.workbooks import parse_workbooks
 
 FILE_FORMATS = ("csv", "xlsx")
 _BYTES_PER_TASK = 128 << 20
+_BROADCAST_BYTES = 32 << 20
 # Opening a file takes about as long as reading this much of it.
 _OPEN_COST_BYTES = 128 << 10
 
@@ -71,7 +72,9 @@ class FileReader:
         whole = segments.where(F.col("is_whole") & _verdict().isNull())
         lines = _lines(whole.withColumn("records_before", F.lit(0).cast("bigint")))
         pieces = outline.where(~F.col("is_whole") & F.isnull("problem"))
-        if not pieces.isEmpty():
+        if size := pieces.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]:
+            # While the outline is small, broadcasting it spares the records a shuffle.
+            pieces = F.broadcast(pieces) if size <= _BROADCAST_BYTES else pieces
             records = segments.where("NOT is_whole").select("source_file", "segment", "records")
             lines = lines.union(_lines(records.join(pieces, ["source_file", "segment"])))
         return FileLoad(_file_rows(outline), lines)
@@ -132,7 +135,10 @@ def _outline(segments: DataFrame) -> DataFrame:
     return (
         segments.withColumn("count", F.size("records"))
         .select(
-            *("source_file", "file_format", "segment", "is_whole"),
+            "source_file",
+            "file_format",
+            "segment",
+            "is_whole",
             (F.row_number().over(in_order) == 1).alias("is_first"),
             (F.sum("count").over(in_order) - F.col("count")).alias("records_before"),
             (F.sum("count").over(whole_file) - 1).alias("line_count"),
@@ -145,7 +151,8 @@ def _outline(segments: DataFrame) -> DataFrame:
 
 
 def _file_rows(outline: DataFrame) -> DataFrame:
-    facts = (F.when(F.isnull("problem"), F.col(name)).alias(name) for name in ("header", "line_count"))
+    is_readable = F.isnull("problem")
+    facts = (F.when(is_readable, F.col(name)).alias(name) for name in ("header", "line_count"))
     return outline.where("is_first").select("source_file", "file_format", "problem", *facts)
 
 

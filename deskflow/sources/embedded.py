@@ -24,6 +24,8 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
     if configured:
         yield Database(configured)
         return
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {DATABASE_URL_SETTING} to a database that executors can reach")
     java = spark._jvm.java
     # Derby would otherwise leave a log file in the working folder.
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from deskflow.filesystem import locate, open_store
+from deskflow.filesystem import locate, open_store, whole_file
 from deskflow.functions.paths import matches_glob, resolve_path
 from deskflow.runtime import checkpointed
 
@@ -93,7 +93,7 @@ def _store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         system = open_store(batch["store"][0].as_py())
         for location, content in zip(batch["location"], batch["content"]):
-            with system.open_output_stream(location.as_py(), compression=None) as file:
+            with whole_file(system, location.as_py()) as file:
                 file.write(content.as_buffer())
         yield batch.drop_columns(["content"])
 

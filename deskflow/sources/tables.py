@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deskflow import schema
+from deskflow.runtime import spread
 
 SCHEMAS = {
     "raw_trades": schema.RAW_TRADES,
@@ -31,6 +32,11 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_trades")
 
 
+def read_lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lines for a job that parses them before any shuffle, so on every core."""
+    return spread(read_lines(spark, data_dir), *schema.LINE_KEY)
+
+
 def read_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed trades of the booking database, before corrections."""
     return read_table(spark, data_dir, "booked_trades")

@@ -9,9 +9,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
+from deskflow.runtime import default_settings
 from deskflow.sinks.batch_tables import KeyedTable
 
 # No row is ever too late here, so state is never dropped and has to be able to outgrow the heap.
@@ -29,7 +30,7 @@ _BATCH = "_batch_id"
 class StreamJob:
     """A stream that is ready to start, and the way to ``read`` the table that it keeps.
 
-    ``defaults`` are Spark settings for this stream alone; any that the session has set win.
+    ``defaults`` are Spark settings that hold while it runs, unless the session has its own.
     """
 
     spark: SparkSession
@@ -38,25 +39,20 @@ class StreamJob:
     read: Callable[[], DataFrame]
     defaults: Mapping[str, str] = field(default_factory=STATE_DEFAULTS.copy)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval, or by default work off what has arrived and stop."""
-        conf = self.spark.conf
-        unset = [name for name in self.defaults if conf.get(name, None) is None]
+    def run(self, every: str | None = None) -> None:
+        """Run a batch ``every`` interval until stopped, or by default work off what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # The query takes its own copy of the settings as it starts.
-        for name in unset:
-            conf.set(name, self.defaults[name])
-        try:
-            return self.writer.trigger(**trigger).start(
-                checkpointLocation=f"{self.folder}/checkpoint"
-            )
-        finally:
-            for name in unset:
-                conf.unset(name)
+        with default_settings(self.spark, self.defaults):
+            writer = self.writer.trigger(**trigger)
+            query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, and return the table."""
-        self.start().awaitTermination()
+        self.run()
         return self.read()
 
 

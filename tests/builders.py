@@ -8,7 +8,10 @@ from decimal import Decimal
 from pathlib import Path
 from xml.sax.saxutils import escape
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from deskflow import schema
 
@@ -45,11 +48,20 @@ def trades(*changes: Mapping) -> list[dict]:
     return [TRADE | {"trade_id": f"T{n}"} | change for n, change in enumerate(changes, 1)]
 
 
+def arrow_table(rows: Sequence[Mapping], columns: str) -> pa.Table:
+    """The rows in the columns of a Spark schema; what a row lacks is null."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(columns)))
+
+
+def _frame(spark: SparkSession, rows: Sequence[Mapping], columns: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, columns))
+
+
 def lines(spark: SparkSession, *changes: Mapping) -> DataFrame:
     """Raw lines, by default of one file."""
     origin = {"source_file": "a.csv", "received_at": at(), "notes": None}
     rows = [origin | {"line_no": n} | trade for n, trade in enumerate(trades(*changes), 1)]
-    return spark.createDataFrame(rows, schema.RAW_TRADES)
+    return _frame(spark, rows, schema.RAW_TRADES)
 
 
 def _typed(row: dict) -> dict:
@@ -62,7 +74,7 @@ def bookings(spark: SparkSession, *changes: Mapping) -> DataFrame:
         _typed(TYPED_TRADE | {"booking_id": n, "booked_at": at(n), "trade_id": f"T{n}"} | change)
         for n, change in enumerate(changes, 1)
     ]
-    return spark.createDataFrame(rows, schema.BOOKED_TRADES)
+    return _frame(spark, rows, schema.BOOKED_TRADES)
 
 
 def corrections(spark: SparkSession, *changes: Mapping) -> DataFrame:
@@ -75,7 +87,7 @@ def corrections(spark: SparkSession, *changes: Mapping) -> DataFrame:
         return _typed(fields | usual | {"received_at": moment} | change)
 
     rows = [correction({"correction_id": n} | change) for n, change in enumerate(changes, 1)]
-    return spark.createDataFrame(rows, schema.TRADE_CORRECTIONS)
+    return _frame(spark, rows, schema.TRADE_CORRECTIONS)
 
 
 def history(spark: SparkSession, *changes: Mapping) -> DataFrame:
@@ -85,7 +97,7 @@ def history(spark: SparkSession, *changes: Mapping) -> DataFrame:
         usual | {"entry_id": n, "triggered_at": at(60 * n), "completed_at": at(60 * n + 5)} | change
         for n, change in enumerate(changes, 1)
     ]
-    return spark.createDataFrame(rows, schema.RUN_HISTORY)
+    return _frame(spark, rows, schema.RUN_HISTORY)
 
 
 def grid(*changes: Mapping, header: Sequence[str] = schema.TRADE_FIELDS) -> list[list]:

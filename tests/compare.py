@@ -23,7 +23,7 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples; timestamps are aware, whatever the session's time zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     utc = pa.timestamp("us", "UTC")
-    columns = [part.cast(utc) if pa.types.is_timestamp(part.type) else part for part in table.columns]
+    columns = [c.cast(utc) if pa.types.is_timestamp(c.type) else c for c in table.columns]
     return list(zip(*(column.to_pylist() for column in columns)))
 
 

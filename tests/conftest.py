@@ -11,12 +11,11 @@ from deskflow.operators.skew import MIN_CROWD_SETTING
 from deskflow.runtime import build_session
 from tests.odd_tables import odd_tables, write_tables
 
-pytest.register_assert_rewrite("tests.compare")
-
 # Every key that repeats may count as a crowd, no join is broadcast unasked, and the clock is far
 # from UTC. No result may depend on any of this.
 AWKWARD_SETTINGS = {
     MIN_CROWD_SETTING: "2",
+    "spark.sql.shuffle.partitions": "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -30,11 +29,11 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # Tiny inputs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
         }
     )

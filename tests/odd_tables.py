@@ -9,14 +9,11 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from deskflow.schema import RUN_TABLES, TEXT_FIELDS, TRADE_FIELDS
 from deskflow.sources.tables import SCHEMAS
-from tests.builders import TRADE, TYPED_TRADE, at, workbook
+from tests.builders import TRADE, TYPED_TRADE, arrow_table, at, workbook
 
 WIDE_SPACE, ZERO_WIDTH = "\N{IDEOGRAPHIC SPACE}", "\N{ZERO WIDTH SPACE}"
 # These two sort one way by code point and the other way in UTF-16.
@@ -224,7 +221,5 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     """Write a data folder; the tables that are not given are empty."""
     for name, columns in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(columns))
-        table = pa.Table.from_pylist(tables.get(name, []), schema)
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(arrow_table(tables.get(name, []), columns), folder / f"{name}.parquet")
     return str(folder)

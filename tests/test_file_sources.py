@@ -89,7 +89,9 @@ def test_any_text_parses_as_a_plain_walk_does_wherever_it_is_cut(load, segment_b
     assert_parsed_plainly(load(contents, segment_bytes=segment_bytes), contents)
 
 
-def test_a_large_archived_file_is_parsed_by_several_tasks(awkward):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_large_archived_file_is_parsed_by_several_tasks(awkward, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("deskflow.sources.bronze._BROADCAST_BYTES", broadcast_bytes)
     contents = {"large.csv": csv_text(*[{}] * 400), "small.csv": csv_text({})}
     archive = awkward.createDataFrame([(n, at(), text) for n, text in contents.items()], CSV_FILES)
     loaded = FileReader(segment_bytes=1_000).load(archived_files(archive))
@@ -147,7 +149,8 @@ def test_a_long_sheet_keeps_its_line_numbers_across_chunks(load):
 
 def test_header_findings_name_what_is_missing_extra_and_probably_misspelt(load):
     kept = [name for name in TRADE_FIELDS if name not in ("trade_id", "quantity", "broker")]
-    files = load({"a.csv": csv_text({}, header=[*kept, "Trade ID", "quantiy", "_seq", "desk"])}).files
+    header = [*kept, "Trade ID", "quantiy", "_seq", "desk"]
+    files = load({"a.csv": csv_text({}, header=header)}).files
     findings = {name: kind for _, name, kind in tuples(column_findings(files))}
     assert findings == {
         **dict.fromkeys(["trade_id", "quantity", "broker"], "missing"),

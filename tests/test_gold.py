@@ -2,8 +2,6 @@
 
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from deskflow.operators import cost_basis, pnl, positions, reconciliation, run_history
 from deskflow.operators.gold import gold_datasets, gold_totals
 from deskflow.operators.measures import measure
@@ -24,7 +22,8 @@ def test_gross_pnl_is_signed_by_an_exact_side(spark):
 
 def test_net_pnl_is_sell_minus_buy_per_instrument_and_the_opposite_elsewhere(spark):
     measures = measure(bookings(spark, deal("Buy", 10, 10), deal("Sell", 10, 15)))
-    assert_rows(pnl.pnl_by_symbol(measures), [("QRX", "Equity", "USD", 100.0, 150.0, 250.0, 50.0, 2)])
+    per_instrument = ("QRX", "Equity", "USD", 100.0, 150.0, 250.0, 50.0, 2)
+    assert_rows(pnl.pnl_by_symbol(measures), [per_instrument])
     assert_rows(pnl.pnl_by_trader(measures), [("Ines Valk", 250.0, -50.0, 2)])
     assert_rows(pnl.pnl_summary(measures), [("Equity", "USD", 250.0, -50.0, 2)])
 
@@ -53,8 +52,9 @@ def test_the_gold_datasets_each_leave_out_only_their_own_null_keys(spark):
 
 
 def test_a_given_snapshot_date_labels_and_does_not_filter(spark):
-    snapshot = positions.position_snapshot(measure(bookings(spark, {})), as_of_date=date(2020, 1, 1))
-    assert_rows(snapshot.select("net_position", "as_of_date"), [(100, date(2020, 1, 1))])
+    long_ago = date(2020, 1, 1)
+    snapshot = positions.position_snapshot(measure(bookings(spark, {})), as_of_date=long_ago)
+    assert_rows(snapshot.select("net_position", "as_of_date"), [(100, long_ago)])
 
 
 def test_a_position_too_large_to_hold_is_null_and_stops_nothing(spark):
@@ -78,9 +78,11 @@ def test_both_cost_methods_follow_a_position_through_zero(either):
     assert_rows(cost_basis.average_cost_pnl(book).drop(*cost_basis.BOOK), [(-3, 4.0, 46.0)])
 
 
-def test_one_empty_table_fails_the_check(spark):
-    checks = reconciliation.table_checks({"full": spark.range(3), "bare": spark.range(0)})
+def test_an_empty_table_fails_the_check_unless_that_is_allowed(spark):
+    tables = {"full": spark.range(3), "bare": spark.range(0)}
+    checks = reconciliation.table_checks(tables)
     assert_rows(checks, [("full", 3, False, False), ("bare", 0, True, False)])
+    assert reconciliation.table_checks(tables, allow_empty=["bare"]).first().passed
 
 
 def counted(bronze, valid, rejected, **others):
@@ -91,26 +93,28 @@ def counted(bronze, valid, rejected, **others):
 def test_reconciliation_says_what_is_unaccounted(spark):
     runs = history(spark, counted(2_000, 1_500, 500), counted(5, 1_205, None), counted(0, 0, 0))
     assert [row.message for row in run_history.history_reconciliation(runs).collect()] == [
-        "PASS — all 2,000 bronze rows accounted for (1,500 valid / 500 rejected, 75.0% valid rate).",
+        "PASS — all 2,000 bronze rows accounted for "
+        "(1,500 valid / 500 rejected, 75.0% valid rate).",
         "FAIL — 5 bronze rows but only 1,205 silver rows (-1,200 unaccounted).",
         "PASS — all 0 bronze rows accounted for (0 valid / 0 rejected, 0.0% valid rate).",
     ]
 
 
 def test_a_summary_names_the_follow_up_that_each_finished_run_needs(spark):
+    without_summary = counted(9, 9, 0, gold_pnl_summary=0)
     cases = [
         (counted(10, 10, 0), False, "none"),
         (counted(10, 9, 1), False, "review the 1 rejected line(s)"),
         (counted(10, 5, 5), True, "raise the 50.0% reject rate with the sender; review the 5"),
         (counted(10, 7, 0), True, "trace the 3 unaccounted row(s)"),
-        (counted(9, 9, 0, gold_pnl_summary=0), True, "find out why nothing reached gold_pnl_summary"),
-        ({"status": "failed", "error_text": "disk\n full"}, True, "fix the cause"),
+        (without_summary, True, "find out why nothing reached gold_pnl_summary"),
+        ({"status": "failed", "error_text": "lost\n again\n again\n"}, True, "fix the cause"),
     ]
     runs = history(spark, *(record for record, _, _ in cases), {"status": "pending"})
-    summaries = eod_summaries(runs).orderBy(F.col("entry_id")).collect()
+    summaries = eod_summaries(runs).orderBy("entry_id").collect()
     for row, (_, needs_attention, follow_up) in zip(summaries, cases, strict=True):
         assert row.needs_attention == needs_attention
         assert f"- **Follow-up:** {follow_up}" in row.summary
         assert "- **File:** /landing/trades_a.csv" in row.summary
     assert "10 bronze, 9 valid, 1 rejected" in summaries[1].summary
-    assert "- **Error:** disk full\n" in summaries[-1].summary
+    assert "- **Error:** lost / again\n" in summaries[-1].summary

@@ -9,7 +9,7 @@ from itertools import combinations
 from operator import itemgetter
 
 from deskflow.queries import files, gold, history, silver, surveillance, trading
-from deskflow.schema import SIDES, TRADE_FIELDS
+from deskflow.schema import LINE_KEY, SIDES, TRADE_FIELDS
 from tests import plain
 from tests.compare import assert_rows, tuples
 
@@ -122,7 +122,7 @@ def test_counterparty_name_groups(on_all_tables):
 def test_counterparty_turnover(on_all_tables):
     def brute_force(data_dir):
         group_of = {name: group for name, _, group, _ in name_groups(data_dir)}
-        lines = sorted(plain.table(data_dir, "raw_trades"), key=itemgetter("source_file", "line_no"))
+        lines = sorted(plain.table(data_dir, "raw_trades"), key=itemgetter(*LINE_KEY))
         trades = plain.valid([{name: line[name] for name in TRADE_FIELDS} for line in lines])
         named = (trade | {"group": group_of.get(trade["counterparty"])} for trade in trades)
         for key, own in plain.grouped(named, ["group", "currency"]).items():

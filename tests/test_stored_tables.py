@@ -53,7 +53,8 @@ def test_a_batch_counts_once_it_is_committed_and_only_once(spark, tmp_path):
 def test_a_keyed_table_keeps_the_greatest_version_through_compaction(spark, tmp_path):
     schema = "key string, version int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["version"], compact_after=2)
-    for label, rows in enumerate([[("a", 2), ("b", 1)], [("a", 1), ("c", 1)], [("b", 3), ("a", 0)]]):
+    batches = [[("a", 2), ("b", 1)], [("a", 1), ("c", 1)], [("b", 3), ("a", 0)]]
+    for label, rows in enumerate(batches):
         table.merge(spark.createDataFrame(rows, schema), str(label))
     assert table.labels() == ["0", "1", "1-compacted", "2"]
     assert_rows(table.read(), [("a", 2), ("b", 3), ("c", 1)])

@@ -46,7 +46,8 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, tmp_path, job, inputs
             shuffled = Random(1).sample(range(table.num_rows), table.num_rows)
             (arrivals / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
             pq.write_table(table.take(shuffled[half::2]), arrivals / f"{name}.parquet" / str(half))
-        return job(*(stream_table(spark, str(arrivals), name) for name in inputs), folder).catch_up()
+        sources = (stream_table(spark, str(arrivals), name) for name in inputs)
+        return job(*sources, folder).catch_up()
 
     deliver(0)
     forget_last_commit(folder)

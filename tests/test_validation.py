@@ -44,7 +44,8 @@ def test_each_hard_rule_gives_its_own_tag(spark):
 def test_a_line_carries_all_its_reasons_in_rule_order(spark):
     faulty = {"trade_id": "T", "quantity": "0.5", "side": "B", "trader": "", "currency": ""}
     own = ["missing_trader", "missing_currency", "invalid_side", "non_integral_quantity"]
-    assert tags(lines(spark, faulty, faulty)) == [own, ["exact_duplicate", "duplicate_trade_id", *own]]
+    copied = ["exact_duplicate", "duplicate_trade_id", *own]
+    assert tags(lines(spark, faulty, faulty)) == [own, copied]
 
 
 def test_only_the_first_line_of_an_id_can_be_valid(either):
@@ -88,7 +89,8 @@ def test_an_extra_column_tells_lines_apart(spark):
 
 
 def test_warnings_are_valid_lines_as_received(spark):
-    warning = [{"broker": " "}, {"settlement_date": ""}, {"asset_class": "fx"}, {"asset_class": None}]
+    unknown = [{"asset_class": "fx"}, {"asset_class": None}]
+    warning = [{"broker": " "}, {"settlement_date": ""}, *unknown]
     quiet = [{"broker": None}, {"settlement_date": "tbc"}, {"broker": "", "side": "B"}]
     flagged = validation.flag_lines(lines(spark, *warning, *quiet))
     warnings = validation.warning_lines(flagged).orderBy("line_no").collect()
@@ -108,9 +110,10 @@ def test_the_summary_counts_lines_per_reason_in_message_order(spark):
 
 
 def test_cleaning_strips_and_types_and_leaves_null_what_does_not_parse(spark):
-    padded = {"trader": "\xa0Ines Valk ", "side": "SELL", "quantity": "1e2 ", "trade_date": "2026-1-5"}
+    padded = {"trader": "\xa0Ines Valk ", "quantity": "1e2 "}
+    uneven = padded | {"side": "SELL", "trade_date": "2026-1-5"}
     broken = {"trader": None, "side": " ", "quantity": "2.5", "trade_date": "2026-02-30"}
-    cleaned = stamp_ingest_time(clean(lines(spark, padded, broken)), at())
+    cleaned = stamp_ingest_time(clean(lines(spark, uneven, broken)), at())
     stamp = "2026-01-05T09:00:00.000000+00:00"
     assert_rows(
         cleaned.select("trader", "side", "quantity", "trade_date", "notional", "ingested_at"),
