@@ -80,11 +80,13 @@ def average_cost_pnl(bookings: DataFrame) -> DataFrame:
             add=opened / F.greatest(held, F.lit(1)) * F.col("price"),
             net_position=change,
             paid=signed(notional()),
+            closed=F.col("quantity") - opened,
         )
     )
+    realised = F.col("net_position") * F.col("cost") - F.col("paid")
     return books.select(
         *BOOK,
         "net_position",
         F.when(F.col("net_position") != 0, F.col("cost")).alias("average_cost"),
-        money("realised_pnl", F.col("net_position") * F.col("cost") - F.col("paid")),
+        money("realised_pnl", F.when(F.col("closed") > 0, realised).otherwise(0)),
     )

@@ -24,7 +24,7 @@ def mark_repeats(lines: DataFrame, per_file: bool = False, recall: Sequence[str]
     its file. A copy has the whole text of an earlier line of its file. Nulls equal each other.
     For each column in ``recall``, ``first_<column>`` is its value on the first line with the id.
     """
-    trade = ["source_file", "trade_id"] if per_file else ["trade_id"]
+    trade = ["trade_id", "source_file"] if per_file else ["trade_id"]
     text = _text_columns(lines)
     ids = Crowds.among(lines, trade)
     # Copies share their file and id, which are much cheaper to probe than the whole text.

@@ -22,7 +22,9 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = f'"{_INSIDE_QUOTES}"'
 _PLAIN_QUOTE = r'(?<=[^,\n])"'
 _RECORD = rf'(?:[^"\r\n]++|\r(?!\n)|{_PLAIN_QUOTE}|{_QUOTED})++'
-_NEXT_RECORD = rf"\G(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)({_RECORD})(?:\r?\n|\z)"
+_EMPTY_LINES = r"(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)"
+# Where a quote never closes, the rest of the text is taken up and gives an empty record.
+_NEXT_RECORD = rf"\G{_EMPTY_LINES}(?:({_RECORD})(?:\r?\n|\z)|(?s:.++))"
 _NEXT_FIELD = rf"\G((?:{_QUOTED})?+[^,]*+),"
 _ALL_QUOTES_CLOSED = rf'\A(?:[^"]++|{_PLAIN_QUOTE}|{_QUOTED})*+\z'
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -54,17 +56,18 @@ def parse_segments(contents: DataFrame) -> DataFrame:
     problem = (
         F.when(text.isNull(), "inaccessible")
         .when(~F.is_valid_utf8(text), "not_utf8")
-        .when(~text.rlike(_ALL_QUOTES_CLOSED), "open_quote")
+        .when(F.array_contains("record_texts", ""), "open_quote")
     )
     records = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_NEXT_RECORD), 1)
     return (
         contents.withColumn("text", _text())
+        .withColumn("record_texts", records)
         .select(
             "source_file",
             F.col("start").alias("segment"),
             ((F.col("start") == 0) & (F.col("end") == F.col("size"))).alias("is_whole"),
             problem.alias("problem"),
-            F.transform(records, _fields).alias("records"),
+            F.transform("record_texts", _fields).alias("records"),
         )
         .withColumn("widest", F.array_max(F.transform("records", F.size)))
     )

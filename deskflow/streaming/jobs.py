@@ -22,6 +22,8 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join then keeps one store per partition, and not four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _BATCH = "_batch_id"
 

@@ -147,6 +147,7 @@ def _csv_files(random: Random) -> list[dict]:
 
     contents = {f"trades_{number}.csv": content() for number in range(20)} | {
         f"trades_100% [a+b] {HIGH}.csv": content(),
+        "trades_09:30 {x}#?*\\.csv": content(),
         "trades_empty.csv": "",
         "trades_header.csv": ",".join(TRADE_FIELDS),
         "trades_open.csv": content() + '\n"never closed',
