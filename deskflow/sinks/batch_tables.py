@@ -33,10 +33,12 @@ class _Batch(NamedTuple):
 
 
 class BatchTable:
-    """A table that batches add to or replace."""
+    """A table that batches add to or replace; a column that a batch lacks is null."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark, self.path, self.schema = spark, path, schema
+        self.spark, self.path = spark, path
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = declared.toNullable()
 
     def labels(self) -> list[str]:
         """The labels of all committed batches, oldest first."""
@@ -89,7 +91,7 @@ class BatchTable:
         if label in labels:
             return
         batch = _Batch(f"{len(labels):012d}", kind, label, uuid.uuid4().hex[:12])
-        rows.write.parquet(f"{self.path}/batches/{batch.name}")
+        rows.to(self.schema).write.parquet(f"{self.path}/batches/{batch.name}")
         filesystem.create_marker(self.spark, f"{self.path}/commits/{batch.name}")
 
 

@@ -90,6 +90,7 @@ def _record_boundaries(blocks: DataFrame) -> DataFrame:
         (F.col("start") + F.octet_length(first_record) - 1).alias("resumes_at"),
     )
     in_order = Window.partitionBy("source_file").orderBy("start")
+    # A block ends in the last forced state, flipped once for every flipping block since.
     flips = F.count_if(F.col("from_outside") > F.col("from_inside")).over(in_order)
     forced = F.when(F.col("from_outside") == F.col("from_inside"), F.col("from_inside") - flips)
     ends_inside = (F.coalesce(F.last("forced", True).over(in_order), F.lit(0)) + flips) % 2 == 1

@@ -10,6 +10,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timedelta
 from itertools import count, islice
 from xml.etree import ElementTree
@@ -95,11 +96,12 @@ class _Workbook:
         return {str(index) for index, style in formats if is_date.get(style.get("numFmtId"))}
 
     def _number_text(self, number: float, style: str) -> str:
-        if style in self.date_styles and 0 <= number < 2_957_000:
+        if style in self.date_styles:
             # Day numbers from 1900 count a 29 February that the year did not have.
             epoch = datetime(1904, 1, 1) if self.from_1904 else datetime(1899, 12, 30)
             days = number + (number < 60 and not self.from_1904)
-            return str(epoch + timedelta(seconds=round(days * 86_400)))
+            with suppress(OverflowError):
+                return str(epoch + timedelta(seconds=round(days * 86_400)))
         return np.format_float_positional(number + 0.0, trim="-")
 
     def _cell_text(self, cell: Element) -> str:

@@ -116,6 +116,8 @@ def test_cells_become_text_however_they_are_stored(load, inline):
         (1e-7, "0.0000001"),
         (1e21, "1000000000000000000000"),
         (date(2026, 1, 31), "2026-01-31 00:00:00"),
+        (date(9999, 12, 31), "9999-12-31 00:00:00"),
+        (b'<c s="1"><v>5e9</v></c>', "5000000000"),
         (None, ""),
         (rich, "rich"),
         (b'<c t="b"><v>1</v></c>', "True"),
