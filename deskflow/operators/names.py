@@ -9,7 +9,7 @@ from deskflow.functions.text import strip
 from deskflow.operators.components import connected_components
 from deskflow.operators.measures import money, roll_up
 from deskflow.operators.skew import lookup_join
-from deskflow.runtime import checkpointed
+from deskflow.runtime import checkpointed, shuffle_partitions
 
 
 def one_edit_links(names: DataFrame) -> DataFrame:
@@ -20,7 +20,10 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     a pattern are linked to its smallest, which connects them without listing every pair, and a
     pattern has at most one text per character that can fill the gap.
     """
-    gaps = names.selectExpr("node", "explode(sequence(0, 2 * length(node))) AS gap")
+    # Adaptive execution would size the tasks for the texts, not for the many patterns of each.
+    tasks = shuffle_partitions(names.sparkSession)
+    texts = names.select("node").distinct().repartition(tasks, "node")
+    gaps = texts.selectExpr("node", "explode(sequence(0, 2 * length(node))) AS gap")
     patterns = gaps.selectExpr(
         "node",
         "gap div 2 AS kept_before",
@@ -42,7 +45,7 @@ def counterparty_name_groups(lines: DataFrame) -> DataFrame:
         .where(F.col("counterparty") != "")
         .withColumn("node", folded)
     )
-    components = connected_components(one_edit_links(spellings.select("node").distinct()))
+    components = connected_components(one_edit_links(spellings))
     members = checkpointed(
         spellings.join(components, "node", "left").select(
             "counterparty", "line_count", F.coalesce("component", "node").alias("component")

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskflow.runtime import shuffle_partitions
+
 # A key with fewer rows than this is no burden to one task, whatever its share.
 MIN_CROWD_SETTING = "spark.deskflow.skew.minRows"
 _MIN_CROWD = 10_000
@@ -32,10 +34,8 @@ class Crowds:
     @classmethod
     def among(cls, rows: DataFrame, keys: Sequence[Column | str]) -> "Crowds":
         """Probe ``rows`` now, reading only the key columns."""
-        settings = rows.sparkSession.conf
-        adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        partitions = int(adaptive or settings.get("spark.sql.shuffle.partitions"))
-        min_rows = int(settings.get(MIN_CROWD_SETTING, str(_MIN_CROWD)))
+        partitions = shuffle_partitions(rows.sparkSession)
+        min_rows = int(rows.sparkSession.conf.get(MIN_CROWD_SETTING, str(_MIN_CROWD)))
         rate = min(_SIGHTINGS / min_rows, 1.0)
         probe = rows.sample(rate, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
         sizes = probe.groupBy("key_hash").count().where(F.col("count") >= min_rows * rate)

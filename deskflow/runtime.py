@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
@@ -27,8 +27,8 @@ SESSION_DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the library's defaults, overridden by ``settings``."""
-    merged = {**SESSION_DEFAULTS, **(settings or {})}
+    """Start or join a session with ``SESSION_SETTINGS``, which only ``settings`` override."""
+    merged = {**SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("deskflow").config(map=merged).getOrCreate()
 
 
@@ -82,6 +82,12 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
         return {name: future.result() for name, future in futures.items()}
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan of very few splits over all cores, ahead of work that is heavy on the CPU.
 
