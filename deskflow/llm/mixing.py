@@ -111,5 +111,6 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
     key = F.struct("doc_id", "source").alias("key")
     copies = plan.where("copies > 0").groupBy(key).agg(F.max("copies").alias("copies"))
-    rows = docs.select(key, F.struct("*").alias("row")).join(copies, "key")
+    # A hash join spares the texts a sort.
+    rows = docs.select(key, F.struct("*").alias("row")).join(copies.hint("shuffle_hash"), "key")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

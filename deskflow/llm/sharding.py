@@ -175,4 +175,5 @@ def shard_documents(docs: DataFrame, links: DataFrame, shards: int) -> DataFrame
     rows = docs.drop("shard", "slot")
     rows = rows.select(node, F.xxhash64("text").alias("draw"), F.struct("*").alias("row"))
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("node").orderBy("draw")) - 1
-    return rows.join(places, "node").select("row.*", "shard", slot.alias("slot"))
+    # A hash join spares the texts one of two sorts.
+    return rows.join(places.hint("shuffle_hash"), "node").select("row.*", "shard", slot.alias("slot"))
