@@ -145,7 +145,9 @@ class ChosenPaths:
         expected = SKETCH_SIZE * 0.75 * (1 - self.threshold)
         allowed = expected + 4 * math.sqrt(expected * (1 - expected / SKETCH_SIZE))
         for batch in whole_runs(batches, "node"):
-            nodes, ids, sizes, *bits = (column.to_numpy() for column in batch.columns)
+            nodes, ids, sizes = (batch[name].to_numpy() for name in ("node", "doc_id", "n_shingles"))
+            # NumPy would count the bits of a signed number's absolute value.
+            bits = [batch[name].to_numpy().view(np.uint64) for name in _BITS]
             bounds = run_bounds(nodes)
             roots = left = np.arange(len(ids))
             followers = np.repeat(bounds[1:], np.diff(bounds)) - left - 1
