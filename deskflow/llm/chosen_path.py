@@ -145,7 +145,7 @@ class ChosenPaths:
         expected = SKETCH_SIZE * 0.75 * (1 - self.threshold)
         allowed = expected + 4 * math.sqrt(expected * (1 - expected / SKETCH_SIZE))
         for batch in whole_runs(batches, "node"):
-            nodes, ids, sizes = (batch[name].to_numpy() for name in ("node", "doc_id", "n_shingles"))
+            nodes, ids, sizes = (batch[n].to_numpy() for n in ("node", "doc_id", "n_shingles"))
             # NumPy would count the bits of a signed number's absolute value.
             bits = [batch[name].to_numpy().view(np.uint64) for name in _BITS]
             bounds = run_bounds(nodes)
@@ -156,7 +156,7 @@ class ChosenPaths:
                 a = left[roots[left] != roots[left + gap]]
                 b = a + gap
                 first_0, first_1, second_0, second_1 = (word[a] ^ word[b] for word in bits)
-                unequal = np.bitwise_count(first_0 | second_0) + np.bitwise_count(first_1 | second_1)
+                unequal = sum(map(np.bitwise_count, (first_0 | second_0, first_1 | second_1)))
                 a, b = a[unequal <= allowed], b[unequal <= allowed]
                 ratio = np.minimum(sizes[a], sizes[b]) / np.maximum(sizes[a], sizes[b])
                 roots = merge_roots(roots, a[ratio >= self.threshold], b[ratio >= self.threshold])

@@ -58,8 +58,9 @@ def search_benchmark(
         matches = store(index.search(windows, store, slop))
         item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
         items = matches.join(windows, "phrase").groupBy(*_DOCUMENT).agg(item_ids)
+        hits = _passages(matches).join(items, _DOCUMENT)
         return stored(
-            index.documents.join(_passages(matches).join(items, _DOCUMENT), _DOCUMENT, "left").select(
+            index.documents.join(hits, _DOCUMENT, "left").select(
                 "doc_id",
                 F.col("words").alias("n_words"),
                 F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -70,7 +71,9 @@ def search_benchmark(
         )
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 0) -> DataFrame:
+def contamination(
+    docs: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 0
+) -> DataFrame:
     """Index the ``(doc_id, text)`` rows for one ``search_benchmark``, and return its report."""
     with workspace(docs.sparkSession, "index") as store:
         return search_benchmark(PositionalIndex(store(index_rows(docs))), benchmark, width, slop)

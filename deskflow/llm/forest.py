@@ -51,7 +51,9 @@ def _uniform(*sources: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*sources), 11) / 2.0**53
 
 
-def _best_splits(reached: DataFrame, features: Sequence[str], min_leaf: int, seed: int) -> list[Row]:
+def _best_splits(
+    reached: DataFrame, features: Sequence[str], min_leaf: int, seed: int
+) -> list[Row]:
     """For each node, the cut with the least Gini impurity among a random share of the features."""
     histograms = (
         reached.unpivot(["tree", "node", "times", "hits"], list(features), "feature", "bound")

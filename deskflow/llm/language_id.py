@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from deskflow.llm.arrays import run_bounds, text_portions
 from deskflow.llm.words import utf8
+from deskflow.llm.workspace import stored
 
 UNDETERMINED = "und"
 # No UTF-8 text holds this byte, so a run of it is the context in which every text begins.
@@ -134,20 +135,23 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
-    """Each language's first distinct texts in hash order, whatever the order of the rows."""
-    rows = labelled.where(F.isnotnull("lang") & (F.col("text") != ""))
-    rows = rows.select("lang", "text", F.xxhash64("text").alias("draw"))
-    in_order = Window.partitionBy("lang").orderBy("draw")
-    chosen = (
-        rows.select("lang", "draw", F.octet_length("text").alias("bytes"))
+    """Each language's first distinct texts in hash order, whatever the order of the rows.
+
+    Only a few times as many as are wanted pass the scan, however many the language has.
+    """
+    counts = stored(labelled.groupBy("lang").count())
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
+    in_order, size = Window.partitionBy("lang").orderBy(draw), F.octet_length("text")
+    return (
+        labelled.select("lang", "text")
+        .join(counts, "lang")
+        .where((size > 0) & (draw * F.col("count") < 4 * max_texts))
         .distinct()
         .withColumn("place", F.row_number().over(in_order))
-        .where(F.col("place") <= max_texts)
-        .withColumn("bytes_before", F.sum("bytes").over(in_order) - F.col("bytes"))
-        .where(F.col("bytes_before") < max_bytes)
+        .withColumn("bytes_before", F.sum(size).over(in_order) - size)
+        .where((F.col("place") <= max_texts) & (F.col("bytes_before") < max_bytes))
+        .select("lang", "text")
     )
-    sampled = rows.join(F.broadcast(chosen), ["lang", "draw"], "semi")
-    return sampled.select("lang", "text").distinct()
 
 
 def train_language_model(
@@ -167,20 +171,25 @@ def train_language_model(
             for lang in rows["lang"].unique():
                 grams, _ = _grams(rows["text"].filter(pc.equal(rows["lang"], lang)), order)
                 seen, times = np.unique(grams[grams & 0xFF != _START], return_counts=True)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "gram": seen, "n": times})
+                langs = pa.repeat(lang, len(seen))
+                yield pa.record_batch({"lang": langs, "gram": seen, "n": times})
 
     counts = _sample(labelled, max_texts, max_bytes)
     counts = counts.mapInArrow(count, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(counts["lang"].unique().to_pylist())
     tables = (counts.filter(pc.field("lang") == lang) for lang in languages)
-    trees = [ContextTree.from_counts(t["gram"].to_numpy(), t["n"].to_numpy(), order) for t in tables]
+    trees = [
+        ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy(), order)
+        for own in tables
+    ]
     return LanguageModel(languages, trees, order)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id``, null or repeated as it may be, with the fields of its verdict."""
-    return docs.select("doc_id", model.verdict("text").alias("verdict")).select("doc_id", "verdict.*")
+    judged = docs.select("doc_id", model.verdict("text").alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.9) -> DataFrame:

@@ -29,7 +29,9 @@ class ChatTemplate:
     def render(self, turns: Column) -> Column:
         """The text of an array of turns."""
         opener, closer, newline = map(F.lit, (self.opener, self.closer, "\n"))
-        texts = F.transform(turns, lambda t: F.concat(opener, t.role, newline, t.text, closer, newline))
+        texts = F.transform(
+            turns, lambda turn: F.concat(opener, turn.role, newline, turn.text, closer, newline)
+        )
         return F.array_join(texts, "")
 
     def encode(self, turns: list[dict], tokenizer: Tokenizer, opener: int) -> tuple[list, list]:
@@ -120,11 +122,12 @@ def format_preferences(
         for columns in batches:
             for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
                 parts = (column.slice(start, _ROWS_AT_ONCE).to_pylist() for column in columns)
-                encoded = ([template.encode(own, tokenizer, opener) for own in part] for part in parts)
-                rows = [(prompt[0], *chosen, *rejected) for prompt, chosen, rejected in zip(*encoded)]
+                coded = ([template.encode(t, tokenizer, opener) for t in part] for part in parts)
+                rows = [(prompt[0], *chosen, *rejected) for prompt, chosen, rejected in zip(*coded)]
                 yield pa.array(rows, pa.struct(fields))
 
-    chosen, rejected = (F.array_contains(F.col(side)["role"], template.trained_role) for side in SIDES)
+    roles = (F.col(side)["role"] for side in SIDES)
+    chosen, rejected = (F.array_contains(own, template.trained_role) for own in roles)
     status = F.when(chosen & rejected, "ok").when(F.col("chosen") == F.col("rejected"), "identical")
     tokens = encode("prompt", *SIDES)
     return _split_at_fork(turns).select(

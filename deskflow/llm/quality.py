@@ -99,7 +99,9 @@ def train_quality_classifier(
     return QualityClassifier(np.array(weights), float(prior + shift - centre @ weights), prior)
 
 
-def _fit_logistic(rows: np.ndarray, labels: np.ndarray, offset: float, penalty: float) -> np.ndarray:
+def _fit_logistic(
+    rows: np.ndarray, labels: np.ndarray, offset: float, penalty: float
+) -> np.ndarray:
     """Newton's method on the penalised log-likelihood, halving a step until it helps."""
 
     def loss(weights: np.ndarray) -> float:
@@ -146,9 +148,10 @@ def prior_strength(groups: DataFrame, parent: list[str]) -> float:
 
 def _with_site_priors(scored: DataFrame, fallback: float, store: Store) -> DataFrame:
     """Add the posterior means of each row's host and path, leaving its own ``text_score`` out."""
-    moments = {"n": "count(text_score)", "total": "sum(text_score)", "squares": "sum(pow(text_score, 2))"}
+    score = F.col("text_score")
+    moments = {"n": F.count(score), "total": F.sum(score), "squares": F.sum(score * score)}
     cells = scored.where("text_score IS NOT NULL").groupBy("host", "path")
-    cells = store(cells.agg(*(F.expr(moment).alias(name) for name, moment in moments.items())))
+    cells = store(cells.agg(*(moment.alias(name) for name, moment in moments.items())))
     hosts = store(cells.groupBy("host").agg(*(F.sum(name).alias(name) for name in moments)))
     total, n = hosts.selectExpr("sum(total)", "sum(n)").first()
     prior = F.lit(((total or 0) + fallback) / ((n or 0) + 1))
@@ -167,7 +170,11 @@ def _logistic(log_odds: Column) -> Column:
 
 
 def score_quality(
-    docs: DataFrame, classifier: QualityClassifier, host: Column, path: Column, threshold: float = 0.5
+    docs: DataFrame,
+    classifier: QualityClassifier,
+    host: Column,
+    path: Column,
+    threshold: float = 0.5,
 ) -> DataFrame:
     """The chance that each ``(doc_id, text)`` row is good, given its text and its site.
 

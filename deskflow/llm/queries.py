@@ -15,6 +15,7 @@ from deskflow.runtime import spread
 SHARDS = 40
 # Dealt round the sources in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+_MARKUP = r"(?is)(?:<(head|nav|script|style)\b.*?</\1>|<[^<>]*+>)++"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,7 +46,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents")
     digests = {"size": sharding.record_size("text"), "text_crc32": F.crc32("text")}
-    placed = sharding.shard_documents(docs.withColumns(digests), sharding.equal_text_links(docs), SHARDS)
+    links = sharding.equal_text_links(docs)
+    placed = sharding.shard_documents(docs.withColumns(digests), links, SHARDS)
     return placed.selectExpr(
         "doc_id", *digests, "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
     )
@@ -110,8 +112,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
 
 
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every web page's text with the same classifier, by the host and path of its URL."""
+    labels = read_table(spark, data_dir, "labels")
+    classifier = quality.train_quality_classifier(read_texts(spark, data_dir), labels)
+    pages = read_table(spark, data_dir, "pages").withColumns(
+        {"doc_id": F.col("page_id"), "text": F.regexp_replace("html", _MARKUP, "\n")}
+    )
+    scores = quality.score_quality(pages, classifier, *quality.site_of("url"))
+    return scores.withColumnRenamed("doc_id", "page_id")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redraw all words of the corpus by ``SOURCE_WEIGHTS``, with at most three epochs of a source."""
+    """Redraw all words of the corpus by ``SOURCE_WEIGHTS``, in at most three epochs."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.plan_mix(docs, SOURCE_WEIGHTS, mixing.prose_share("text"), max_epochs=3)
 

@@ -54,7 +54,8 @@ def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
 
     places = F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda place: place % 2 == 1)
     document = ["doc_id", "path", "text_hash"]
-    end = F.sum(F.col("gap") + F.length("candidate")).over(Window.partitionBy(document).orderBy("place"))
+    so_far = Window.partitionBy(document).orderBy("place")
+    end = F.sum(F.col("gap") + F.length("candidate")).over(so_far)
     return (
         docs.select(
             "doc_id",
@@ -142,13 +143,17 @@ def train_secret_model(
         context = F.lower(F.concat_ws(" ", "before", "after"))
         word = F.explode(F.regexp_extract_all(context, F.lit("[a-z]{3,}"), 0)).alias("word")
         words = sample.select(word).groupBy("word").count().orderBy(F.desc("count"), "word")
-        dictionary = sorted({*_CODE_WORDS.split(), *(row.word for row in words.take(dictionary_size))})
+        common = (row.word for row in words.take(dictionary_size))
+        dictionary = sorted({*_CODE_WORDS.split(), *common})
         features = _features(dictionary)
-        examples = sample.withColumns(features).selectExpr("example_id", "is_secret AS label", *features)
+        examples = sample.withColumns(features)
+        examples = examples.selectExpr("example_id", "is_secret AS label", *features)
         return SecretModel(train_forest(store(examples), list(features), seed=seed), dictionary)
 
 
-def scan_secrets(docs: DataFrame, model: SecretModel, path: Column, threshold: float = 0.5) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: SecretModel, path: Column, threshold: float = 0.5
+) -> DataFrame:
     """Judge every candidate in the whole texts of the ``(doc_id, text)`` rows.
 
     Returns one row per candidate: ``doc_id``, ``path``, ``start`` and ``length`` in code points,

@@ -68,7 +68,8 @@ def _grants(requests: DataFrame, capacity: float) -> DataFrame:
     """
     weight = F.sum("weight")
     rooms = requests.groupBy(F.col("shard").alias("target")).agg((capacity - weight).alias("room"))
-    flows = requests.where("gain > 0").groupBy("shard", "target", "gain").agg(weight.alias("weight"))
+    flows = requests.where("gain > 0").groupBy("shard", "target", "gain")
+    flows = flows.agg(weight.alias("weight"))
     one_way = Window.partitionBy("shard", "target")
     both_ways = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
     demand = weight.over(one_way)
@@ -95,7 +96,8 @@ def _propagate(placed: DataFrame, edges: DataFrame, capacity: float, store: Stor
             return best
         draw = F.shiftrightunsigned(F.xxhash64("node", F.lit(step)), 11) / 2.0**53
         shard = F.when(draw < F.col("share"), F.col("target")).otherwise(F.col("shard"))
-        granted = requests.join(store(_grants(requests, capacity)), ["shard", "target", "gain"], "left")
+        grants = store(_grants(requests, capacity))
+        granted = requests.join(grants, ["shard", "target", "gain"], "left")
         placed = granted.withColumn("shard", shard).select(*placed.columns)
 
 
@@ -136,7 +138,8 @@ def partition_graph(nodes: DataFrame, links: DataFrame, shards: int, store: Stor
     """
     total = nodes.selectExpr("sum(weight)").first()[0] or 0
     capacities = [(total + shard) // shards for shard in range(shards)]
-    edges = links.where("node <> peer").selectExpr("stack(2, node, peer, peer, node) AS (node, peer)")
+    both_ways = "stack(2, node, peer, peer, node) AS (node, peer)"
+    edges = links.where("node <> peer").selectExpr(both_ways)
     start = nodes.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
     placed = _propagate(start, store(edges.distinct()), total / shards, store)
     loads = _loads(placed, shards)
@@ -176,4 +179,5 @@ def shard_documents(docs: DataFrame, links: DataFrame, shards: int) -> DataFrame
     rows = rows.select(node, F.xxhash64("text").alias("draw"), F.struct("*").alias("row"))
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("node").orderBy("draw")) - 1
     # A hash join spares the texts one of two sorts.
-    return rows.join(places.hint("shuffle_hash"), "node").select("row.*", "shard", slot.alias("slot"))
+    placed_rows = rows.join(places.hint("shuffle_hash"), "node")
+    return placed_rows.select("row.*", "shard", slot.alias("slot"))

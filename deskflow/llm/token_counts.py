@@ -51,7 +51,7 @@ class TokenTree:
         return node, begins
 
     def replace(self, first: int, last: int, leaves: list[tuple[int, int]]) -> None:
-        """Put ``leaves`` in place of those from ``first`` to ``last``, and update the sums above."""
+        """Put ``leaves`` in place of those from ``first`` to ``last``, and update the sums."""
         spare = last + 1 - first - len(leaves)
         if spare < 0:
             nodes = list(zip(self.chars, self.tokens))
@@ -59,7 +59,8 @@ class TokenTree:
             grown = self.over([leaf for leaf in leaves if leaf[0]])
             self.chars, self.tokens = grown.chars, grown.tokens
             return
-        self.chars[first : last + 1], self.tokens[first : last + 1] = zip(*leaves, *[(0, 0)] * spare)
+        span = slice(first, last + 1)
+        self.chars[span], self.tokens[span] = zip(*leaves, *[(0, 0)] * spare)
         while first > 1:
             first, last = first // 2, last // 2
             for node in range(first, last + 1):
@@ -78,7 +79,9 @@ class TokenCounter:
         """Encode a whole text."""
         return TokenTree.over(self._leaves(text))
 
-    def edit(self, text: str, tree: TokenTree, start: int, end: int, inserted: str) -> tuple[str, int]:
+    def edit(
+        self, text: str, tree: TokenTree, start: int, end: int, inserted: str
+    ) -> tuple[str, int]:
         """Replace ``text[start:end]`` and update ``tree``; give the text and how much was encoded.
 
         One character on either side counts as touched, because it decides whether a cut holds.
@@ -89,7 +92,9 @@ class TokenCounter:
         tree.replace(first, last, self._leaves(region))
         return text[:start] + inserted + text[end:], len(region)
 
-    def count(self, docs: DataFrame, edits: str | None = None, tree: str | None = None) -> DataFrame:
+    def count(
+        self, docs: DataFrame, edits: str | None = None, tree: str | None = None
+    ) -> DataFrame:
         """Apply each row's edits to its ``text``, and count its tokens before and after.
 
         ``edits`` names a column of type ``EDITS``. They apply in order, each to the text that the
@@ -103,7 +108,8 @@ class TokenCounter:
         row stands alone, so ids and repeats do not matter.
         """
         sums = pa.struct({"chars": pa.list_(pa.int64()), "tokens": pa.list_(pa.int64())})
-        result = pa.struct({"text": pa.string(), "token_tree": sums} | dict.fromkeys(_COUNTS, pa.int64()))
+        counts = dict.fromkeys(_COUNTS, pa.int64())
+        result = pa.struct({"text": pa.string(), "token_tree": sums, **counts})
 
         @F.arrow_udf(f"text string, token_tree {TOKEN_TREE}, {' long, '.join(_COUNTS)} long")
         def recount(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:

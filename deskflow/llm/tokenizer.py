@@ -9,13 +9,14 @@ from pathlib import Path
 
 import tiktoken
 
-# The usual rule by which byte-level BPE cuts a text into pre-tokens, and Unicode's white space.
+from deskflow.functions.text import WHITE_SPACE
+
+# The usual rule by which byte-level BPE cuts a text into pre-tokens.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPACE = "\t-\r \x85\xa0  -     　"
 
 # A pre-token of white space can be so long that matching the rule overflows the encoder's stack.
 _LONG = 10_000
-_LONG_SPACE = re.compile(f"(?<![{_SPACE}])([{_SPACE}]{{{_LONG},}})(?![^{_SPACE}])")
+_LONG_SPACE = re.compile(f"(?<![{WHITE_SPACE}])([{WHITE_SPACE}]{{{_LONG},}})(?![^{WHITE_SPACE}])")
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,8 @@ class Tokenizer:
     @classmethod
     def load(cls, path: str | None = None) -> "Tokenizer":
         """Read a ``.tiktoken`` file; by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``."""
-        return cls(Path(path or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken").read_bytes())
+        path = path or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+        return cls(Path(path).read_bytes())
 
     @property
     def first_free_id(self) -> int:

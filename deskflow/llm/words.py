@@ -23,7 +23,7 @@ def utf8(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> tuple[np.n
 
 @dataclass(frozen=True)
 class Words:
-    """Words as spans of ``data``. Text ``i`` holds those from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Words as spans of ``data``; text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
 
     data: bytes
     starts: np.ndarray
