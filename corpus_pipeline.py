@@ -12,7 +12,7 @@ from deskflow.llm.workspace import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is in no language that ``lang`` teaches, such as null, empty or letterless texts."""
+    """Drop what is in no language that ``lang`` teaches, such as texts without a letter."""
     return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
 
