@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from deskflow.functions.calendar import epoch_hour, utc_day
 from deskflow.functions.trades import present
 from deskflow.operators.skew import lookup_join
+from deskflow.runtime import checkpointed
 
 ASPECTS = ("size", "price", "counterparty", "time_of_day")
 
@@ -33,7 +34,7 @@ def _observation(test: str, peers: list[str], value: Column) -> Column:
 
 def _observe(bookings: DataFrame, *observations: Column) -> DataFrame:
     rows = bookings.select("booking_id", F.inline(F.array(*observations)))
-    return rows.where(present("peers", "value"))
+    return checkpointed(rows.where(present("peers", "value")))
 
 
 def _damped(score: Column) -> Column:

@@ -1,4 +1,10 @@
-"""Segments of traders who trade alike, by k-means."""
+"""Segments of traders who trade alike, by k-means over all traders.
+
+One start often ends in a poor local optimum, so many are tried. They share their passes over the
+data: each pass serves all starts at once, and only their centres leave the cluster.
+"""
+
+import json
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,11 +16,8 @@ from deskflow.schema import SIDES
 
 FEATURES = ("log_count", "fx_share", "fixed_income_share", "buy_share")
 
-_SEED_POINTS = 2_000
-_SEED_TRIALS = 100
-_MAX_STEPS = 100
-# Refinement stops once no centre moves further than this in any feature.
-_SETTLED = 1e-5
+# A centre that moves less than this in every feature has only been summed in another order.
+_SETTLED = 1e-9
 
 
 def trader_features(bookings: DataFrame) -> DataFrame:
@@ -35,73 +38,70 @@ def trader_features(bookings: DataFrame) -> DataFrame:
     )
 
 
-def _seed_points(traders: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded number of distinct feature vectors, weighted to stand for all traders.
-
-    This is priority sampling (Duffield, Lund and Thorup, JACM 2007), which never misses a vector
-    that many traders share.
-    """
-    draw = (F.pmod(F.xxhash64(*FEATURES), 2**53) + 1) / 2**53
-    profiles = traders.groupBy(*FEATURES).count().withColumn("priority", F.col("count") / draw)
-    sample = np.array(profiles.orderBy(F.desc("priority")).take(_SEED_POINTS))
-    points, counts, priorities = np.hsplit(sample.reshape(-1, len(profiles.columns)), [-2, -1])
-    floor = priorities.min() if len(sample) == _SEED_POINTS else 0
-    return points, np.maximum(counts, floor).ravel()
-
-
-def _starting_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best of many k-means++ runs over a few distinct, weighted points.
-
-    One start often ends in a poor local optimum, and a start on the cluster costs many jobs.
-    """
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(points[:, None] - centres).sum(axis=2)
-
-    def trial() -> np.ndarray:
-        centres, odds = points[:0], weights
-        for _ in range(count):
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_STEPS):
-            members = np.eye(count)[distances(centres).argmin(axis=1)].T * weights
-            if not members.any(axis=1).all():
-                break
-            centres, before = members @ points / members.sum(axis=1, keepdims=True), centres
-            if np.array_equal(centres, before):
-                break
-        return centres
-
-    trials = (trial() for _ in range(_SEED_TRIALS))
-    best = min(trials, key=lambda centres: weights @ distances(centres).min(axis=1))
-    return best[np.lexsort(best.T[::-1])]
+def _assigned(points: DataFrame, starts: np.ndarray) -> DataFrame:
+    """Each point once per ``start``, with its nearest ``segment`` and the squared ``distance``."""
+    centres = F.from_json(F.lit(json.dumps(starts.tolist())), "array<array<array<double>>>")
+    gaps = " + ".join(f"pow({name} - centre[{place}], 2)" for place, name in enumerate(FEATURES))
+    return (
+        points.select("*", F.posexplode(centres).alias("start", "centres"))
+        .withColumn("distances", F.expr(f"transform(centres, centre -> {gaps})"))
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("segment", F.expr("int(array_position(distances, distance)) - 1"))
+    )
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    def distance(centre: list[float]) -> str:
-        return " + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(FEATURES, centre))
+def _seeded(profiles: DataFrame, count: int, trials: int) -> np.ndarray:
+    """Draw ``count`` centres for each trial by k-means++: the winner of an exponential race."""
+    starts = np.empty((trials, 0, len(FEATURES)))
+    for step in range(count):
+        uniform = (F.pmod(F.xxhash64(*FEATURES, "start", F.lit(step)), 2**53) + 1) / 2**53
+        odds = F.col("count") * F.coalesce("distance", F.lit(1.0))
+        drawn = F.min_by(F.array(*FEATURES), F.try_divide(-F.ln(uniform), odds))
+        winners = sorted(_assigned(profiles, starts).groupBy("start").agg(drawn).collect())
+        starts = np.hstack([starts, [[centre] for _, centre in winners]])
+    return starts
 
-    distances = F.array(*(F.expr(distance(centre)) for centre in centres.tolist()))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
+def _stepped(profiles: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every start's centres moved to their members' mean, and its spread before the move.
 
-def trader_segments(bookings: DataFrame, count: int = 4) -> DataFrame:
+    A centre without members moves to the point that is furthest from its own centre.
+    """
+    weight = F.col("count")
+    segments = _assigned(profiles, starts).groupBy("start", "segment")
+    segments = segments.agg(
+        F.array(*(F.sum(weight * F.col(name)) / F.sum(weight) for name in FEATURES)).alias("mean"),
+        F.sum(weight * F.col("distance")).alias("spread"),
+        F.max(F.array("distance", *FEATURES)).alias("furthest"),
+    ).collect()
+    moved, spreads = np.empty_like(starts), np.zeros(len(starts))
+    for row in sorted(segments, key=lambda row: row.furthest):
+        moved[row.start] = row.furthest[1:]
+    for row in segments:
+        moved[row.start, row.segment] = row.mean
+        spreads[row.start] += row.spread
+    return moved, spreads
+
+
+def settled_centres(profiles: DataFrame, starts: np.ndarray) -> np.ndarray:
+    """Step until no centre moves; the worst quarter of the starts drops out after each step."""
+    while True:
+        moved, spreads = _stepped(profiles, starts)
+        best = np.argsort(spreads, kind="stable")[: max(3 * len(starts) // 4, 1)]
+        if np.abs(moved - starts)[best].max() < _SETTLED:
+            return starts[best[0]]
+        starts = moved[best]
+
+
+def trader_segments(bookings: DataFrame, count: int = 4, trials: int = 64) -> DataFrame:
     """Each trader's features and ``segment``, numbered from the least to the most active.
 
-    A bounded sample only picks the starting centres. They are then refined over all traders,
-    one aggregation per step, until they stand still.
+    No segment is empty, so there are fewer than ``count`` only if fewer traders differ.
     """
     traders = checkpointed(trader_features(bookings))
-    points, weights = _seed_points(traders)
-    if not len(points):
+    profiles = checkpointed(traders.groupBy(*FEATURES).count())
+    if not (kinds := profiles.count()):
         return traders.withColumn("segment", F.lit(0))
-    centres = _starting_centres(points, weights, min(count, len(points)))
-    for _ in range(_MAX_STEPS):
-        moved = centres.copy()
-        for segment, *mean in traders.groupBy(_nearest(centres)).avg(*FEATURES).collect():
-            moved[segment] = mean
-        if np.abs(moved - centres).max() < _SETTLED:
-            break
-        centres = moved
-    return traders.withColumn("segment", _nearest(centres))
+    centres = settled_centres(profiles, _seeded(profiles, min(count, kinds), trials))
+    in_order = centres[np.lexsort(centres.T[::-1])]
+    return _assigned(traders, in_order[None]).select(*traders.columns, "segment")
