@@ -20,11 +20,10 @@ WHITE_SPACE = (
 
 _DECIMAL = r"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _SHORT_DECIMAL = r"^[0-9]{1,18}+\.?+[0-9]{0,18}+\z"
+_SHORT_WHOLE = r"^[0-9]{1,18}+\z"
 _INFINITY = r"^[+-]?(?i:inf|infinity)\z"
 _DATE = r"^(?!0000)[0-9]{4}-[0-9]{1,2}+-[0-9]{1,2}+(?: 00:00:00)?+\z"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
-_EXACT_IN_DOUBLE = 2**53
-_SMALLEST_BIGINT = -(2**63)
 
 
 def quoted(column: str) -> str:
@@ -66,6 +65,11 @@ def strip(column: str) -> Column:
     return F.expr(f"if({is_bare}, {text}, {_trimmed(text)})")
 
 
+def strip_values(column: str) -> Column:
+    """A map of texts with every value stripped."""
+    return F.expr(f"transform_values({quoted(column)}, (name, text) -> {_trimmed('text')})")
+
+
 def is_blank(column: str) -> Column:
     """Whether the text is empty once stripped. Null is absent, not blank."""
     text = quoted(column)
@@ -78,16 +82,23 @@ def to_number(column: str) -> Column:
 
 
 def to_whole(column: str) -> Column:
-    """The number in the text as a bigint if it has no fraction and fits, else null."""
-    number = _number(quoted(column))
-    digits = "try_cast(bare AS DECIMAL(38, 18))"
-    is_whole = f"{digits} % 1 = 0 AND {digits} > {_SMALLEST_BIGINT}"
-    from_digits = f"if({is_whole}, try_cast({digits} AS BIGINT), NULL)"
-    return F.expr(f"""CASE
-        WHEN NOT (rint({number}) - {number} <=> 0) THEN NULL
-        WHEN abs({number}) < {_EXACT_IN_DOUBLE} THEN try_cast({number} AS BIGINT)
-        ELSE {_once_stripped(quoted(column), from_digits)}
-    END""")
+    """The number in the text as a bigint if it has no fraction and fits, else null.
+
+    That is decided from the digits, since a double would round a long fraction away.
+    """
+    text = quoted(column)
+    digits = "replace(regexp_extract(bare, r'^[+-]?[0.]*([0-9.]*)'), '.')"
+    exponent = "coalesce(regexp_substr(bare, r'(?<=[eE]).+'), '0')"
+    decimals = "length(regexp_extract(bare, r'[.]([0-9]*)'))"
+    width = f"try_cast({exponent} AS DOUBLE) + length({digits}) - {decimals}"
+    unusual = f"""CASE
+        WHEN NOT bare RLIKE r'{_DECIMAL}' THEN NULL
+        WHEN {digits} = '' THEN 0
+        WHEN {width} >= length(trim(TRAILING '0' FROM {digits})) AND {width} <= 19
+            THEN try_cast(rpad({digits}, int({width}), '0') AS BIGINT) * if(bare LIKE '-%', -1, 1)
+    END"""
+    is_usual = f"{text} RLIKE r'{_SHORT_WHOLE}'"
+    return F.expr(f"if({is_usual}, try_cast({text} AS BIGINT), {_once_stripped(text, unusual)})")
 
 
 def to_date(column: str) -> Column:

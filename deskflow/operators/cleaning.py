@@ -5,27 +5,44 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.functions.text import strip, title_case, to_date, to_number, to_whole
+from deskflow.functions.text import strip, strip_values, title_case, to_date, to_number, to_whole
 from deskflow.functions.trades import notional
 from deskflow.schema import LINE_KEY, SIDES
 
+_TYPED_FIELDS = ("trade_date", "settlement_date", "quantity", "price")
+PARSED = (*(f"_{field}" for field in _TYPED_FIELDS), "_side", "_units")
 
-def clean(lines: DataFrame, **as_received: Column) -> DataFrame:
-    """Strip all text, type the numbers and dates, and add ``notional``.
 
-    A value that does not parse becomes null; no line is dropped and none fails the job.
-    The columns ``as_received`` are added too, computed from the text before it is cleaned.
+def parse(lines: DataFrame) -> DataFrame:
+    """Add the ``PARSED`` columns, so that rules and cleaning share one reading of each field.
+
+    ``_quantity`` is null unless it is whole, and ``_units`` is the quantity as any number.
     """
-    text = [name for name, kind in lines.dtypes if kind == "string" and name not in LINE_KEY]
-    side = strip("side")
-    typed = {name: strip(name) for name in text} | {
-        "trade_date": to_date("trade_date"),
-        "settlement_date": to_date("settlement_date"),
-        "side": F.when(side.isin(*SIDES), side).otherwise(title_case(side)),
-        "quantity": to_whole("quantity"),
-        "price": to_number("price"),
+    parsed = {
+        "_trade_date": to_date("trade_date"),
+        "_settlement_date": to_date("settlement_date"),
+        "_quantity": to_whole("quantity"),
+        "_price": to_number("price"),
+        "_side": strip("side"),
     }
-    return lines.withColumns(typed | as_received).withColumn("notional", notional())
+    units = F.coalesce(F.col("_quantity").cast("double"), to_number("quantity"))
+    return lines.withColumns(parsed).withColumn("_units", units)
+
+
+def clean(lines: DataFrame, **as_received: Column) -> DataFrame:
+    """Strip all text, extra columns included, type the numbers and dates, and add ``notional``.
+
+    A value that does not parse becomes null; no line is dropped and none fails the job. The
+    columns ``as_received`` are added too, computed from the parsed lines before they are cleaned.
+    """
+    strippers = {"string": strip, "map<string,string>": strip_values}
+    text = [(name, kind) for name, kind in lines.dtypes if kind in strippers]
+    side = F.col("_side")
+    cleaned = {name: strippers[kind](name) for name, kind in text if name not in LINE_KEY}
+    cleaned |= {field: F.col(f"_{field}") for field in _TYPED_FIELDS}
+    cleaned["side"] = F.when(side.isin(*SIDES), side).otherwise(title_case(side))
+    typed = parse(lines).withColumns(cleaned | as_received).drop(*PARSED)
+    return typed.withColumn("notional", notional())
 
 
 def stamp_ingest_time(trades: DataFrame, now: datetime | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from deskflow.functions.calendar import utc_day, weekdays_between
 from deskflow.functions.text import holds, strip, to_date, to_number
 from deskflow.functions.trades import total
 from deskflow.operators import rules
+from deskflow.operators.cleaning import parse
 from deskflow.operators.ordering import OrderedGroups
 from deskflow.operators.skew import first_per_key
 from deskflow.schema import DATE_FIELDS, LINE_KEY, NUMBER_FIELDS, REQUIRED_FIELDS, TRADE_FIELDS
@@ -66,7 +67,8 @@ def file_quality_scorecard(lines: DataFrame) -> DataFrame:
     """
     is_sound = ~F.col("faulty")
     per_id = (
-        lines.withColumn("faulty", rules.is_faulty())
+        parse(lines)
+        .withColumn("faulty", rules.is_faulty())
         .groupBy("trade_id", "source_file")
         .agg(
             F.count("*").alias("lines"),
@@ -104,7 +106,7 @@ def file_quality_scorecard(lines: DataFrame) -> DataFrame:
 def daily_rule_counts(lines: DataFrame) -> DataFrame:
     """Per UTC day of arrival, the lines and those that break each kind of field rule."""
     broken = rules.hard_rules()
-    kinds = lines.select(
+    kinds = parse(lines).select(
         utc_day("received_at").alias("received_date"),
         *(
             rules.any_of(broken[tag] for tag in tags).alias(name)
@@ -120,7 +122,7 @@ def daily_rule_counts(lines: DataFrame) -> DataFrame:
 
 def rejected_trade_follow_up(lines: DataFrame) -> DataFrame:
     """For each faulty line with an id, the first later sound line with that id, if any."""
-    identified = lines.select(
+    identified = parse(lines).select(
         *LINE_KEY, strip("trade_id").alias("trade_id"), rules.is_faulty().alias("faulty")
     ).where(F.col("trade_id") != "")
     return (

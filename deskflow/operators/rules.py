@@ -1,6 +1,7 @@
-"""The rules that one line can break on its own, as named conditions over its text.
+"""The rules that one line can break on its own, as named conditions over its columns.
 
-Every condition is true or false, never null. A new rule is one more entry here.
+Hard rules also use the columns that ``cleaning.parse`` adds. Every condition is true or false,
+never null. A new rule is one more entry here.
 """
 
 from collections.abc import Collection, Iterable, Mapping
@@ -10,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deskflow.functions.text import holds, is_blank, strip, to_date, to_number, to_whole
+from deskflow.functions.text import holds, is_blank, strip
 from deskflow.schema import ASSET_CLASSES, REQUIRED_FIELDS, SIDES
 
 REASON_PREFIX = "REJECT:"
@@ -34,14 +35,14 @@ def hard_rules(may_be_absent: Collection[str] = ()) -> dict[str, Column]:
         filled = ~is_blank(field)
         return filled & F.isnotnull(field) if field in may_be_absent else filled
 
-    quantity = to_number("quantity")
+    units = F.col("_units")
     return rules | {
-        "invalid_side": is_filled("side") & ~holds(strip("side").isin(*SIDES)),
-        "non_numeric_quantity": quantity.isNull() & is_filled("quantity"),
-        "non_numeric_price": to_number("price").isNull() & is_filled("price"),
-        "non_positive_quantity": holds(quantity <= 0),
-        "settlement_before_trade_date": holds(to_date("settlement_date") < to_date("trade_date")),
-        "non_integral_quantity": holds(quantity > 0) & to_whole("quantity").isNull(),
+        "invalid_side": ~holds(F.col("_side").isin(*SIDES)) & is_filled("side"),
+        "non_numeric_quantity": units.isNull() & is_filled("quantity"),
+        "non_numeric_price": F.isnull("_price") & is_filled("price"),
+        "non_positive_quantity": holds(units <= 0),
+        "settlement_before_trade_date": holds(F.col("_settlement_date") < F.col("_trade_date")),
+        "non_integral_quantity": holds(units > 0) & F.isnull("_quantity"),
     }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.operators import rules
-from deskflow.operators.cleaning import clean
+from deskflow.operators.cleaning import PARSED, clean, parse
 from deskflow.operators.repeats import mark_repeats
 from deskflow.operators.skew import first_per_key
 from deskflow.schema import LINE_KEY, TRADE_FIELDS
@@ -48,9 +48,9 @@ def flag_lines(lines: DataFrame, per_file: bool = False, null_is_absent: bool =
 
     is_valid = F.col(ISSUES) == ""
     return (
-        mark_repeats(lines, per_file)
+        parse(mark_repeats(lines, per_file))
         .withColumn(ISSUES, rules.reasons(repeats | rules.hard_rules(may_be_absent)))
-        .drop("is_copy", "is_repeat")
+        .drop("is_copy", "is_repeat", *PARSED)
         .withColumns({"is_valid": is_valid, "has_warning": is_valid & rules.is_doubtful()})
     )
 

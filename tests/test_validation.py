@@ -32,6 +32,7 @@ def test_each_hard_rule_gives_its_own_tag(spark):
         ({"quantity": "0"}, ["non_positive_quantity"]),
         ({"quantity": "-2.5"}, ["non_positive_quantity"]),
         ({"quantity": "2.5"}, ["non_integral_quantity"]),
+        ({"quantity": "0.99999999999999999"}, ["non_integral_quantity"]),
         ({"quantity": "inf"}, ["non_integral_quantity"]),
         ({"settlement_date": "2026-1-4"}, ["settlement_before_trade_date"]),
         ({"settlement_date": "2026-01-05"}, []),
@@ -122,3 +123,10 @@ def test_cleaning_strips_and_types_and_leaves_null_what_does_not_parse(spark):
             (None, "", None, None, None, stamp),
         ],
     )
+
+
+def test_extra_columns_are_stripped_in_valid_trades_and_as_received_elsewhere(spark):
+    extra = F.create_map(F.lit(" desk"), F.lit("\xa0Rates "))
+    flagged = validation.flag_lines(lines(spark, {"broker": ""}).withColumn("extra_columns", extra))
+    assert validation.accepted_lines(flagged).first().extra_columns == {" desk": "Rates"}
+    assert validation.warning_lines(flagged).first().extra_columns == {" desk": "\xa0Rates "}
