@@ -3,7 +3,7 @@
 A copy shares the id of its original, so one shuffle by trade id answers both questions.
 
 A placeholder id, or one line copied over and over, would flood a single task. The first line of
-such a crowd is found by partial aggregation and broadcast instead. The lines of a crowded id
+such a crowd is found by partial aggregation and looked up instead. The lines of a crowded id
 then only have to meet by text, and those of a crowded text not at all.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from deskflow.functions.text import quoted
 from deskflow.operators.skew import Crowds
+from deskflow.runtime import broadcast_if_small, checkpointed
 from deskflow.schema import LINE_KEY
 
 
@@ -26,9 +27,8 @@ def mark_repeats(lines: DataFrame, per_file: bool = False, recall: Sequence[str]
     """
     trade = ["trade_id", "source_file"] if per_file else ["trade_id"]
     text = _text_columns(lines)
-    ids = Crowds.among(lines, trade)
     # Copies share their file and id, which are much cheaper to probe than the whole text.
-    may_have_copies = ids and (per_file or Crowds.among(lines, ["source_file", "trade_id"]))
+    ids, may_have_copies = Crowds.among_each(lines, [trade, ["source_file", "trade_id"]])
     copies = Crowds.among(lines, text) if may_have_copies else Crowds(text)
 
     line = F.struct(*LINE_KEY)
@@ -66,4 +66,5 @@ def _with_least(
         return marked.withColumn(name, F.when(F.lit(False), value))
     key = F.struct(*crowds.keys)
     least = crowds.members(lines).groupBy(key.alias("_key")).agg(F.min(value).alias(name))
-    return marked.join(F.broadcast(least), key == F.col("_key"), "left").drop("_key")
+    least = broadcast_if_small(checkpointed(least))
+    return marked.join(least, key == F.col("_key"), "left").drop("_key")

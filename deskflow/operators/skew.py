@@ -15,6 +15,17 @@ MIN_CROWD_SETTING = "spark.deskflow.skew.minRows"
 _MIN_CROWD = 10_000
 # The smallest crowd shows up this often in the probe, which sizes it to within about a tenth.
 _SIGHTINGS = 200
+# Few stored rows are longer, so the bytes of a table give a low guess of its rows.
+_LONG_ROW_BYTES = 1_000
+
+
+def _guess_rows(rows: DataFrame) -> int:
+    """From the largest stored table that ``rows`` are read from; 0 if there is none."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(place) for place in range(leaves.size()))
+    stored = (table for table in tables if table.nodeName() == "LogicalRelation")
+    sizes = [table.relation().sizeInBytes() for table in stored]
+    return max((size for size in sizes if size < 2**62), default=0) // _LONG_ROW_BYTES
 
 
 @dataclass(frozen=True)
@@ -34,14 +45,38 @@ class Crowds:
     @classmethod
     def among(cls, rows: DataFrame, keys: Sequence[Column | str]) -> "Crowds":
         """Probe ``rows`` now, reading only the key columns."""
+        return cls.among_each(rows, [keys])[0]
+
+    @classmethod
+    def among_each(
+        cls, rows: DataFrame, key_sets: Sequence[Sequence[Column | str]], guess: int | None = None
+    ) -> list["Crowds"]:
+        """Probe ``rows`` for several sets of keys in one pass, which also counts them.
+
+        The sample is only as large as it takes to see one partition's share, so its rate falls as
+        the input grows. If the rows prove far fewer than the ``guess``, it is drawn again.
+        """
         partitions = shuffle_partitions(rows.sparkSession)
         min_rows = int(rows.sparkSession.conf.get(MIN_CROWD_SETTING, str(_MIN_CROWD)))
-        rate = min(_SIGHTINGS / min_rows, 1.0)
-        probe = rows.sample(rate, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
-        sizes = probe.groupBy("key_hash").count().where(F.col("count") >= min_rows * rate)
-        largest = sizes.orderBy(F.desc("count")).take(partitions)
-        share = probe.count() / partitions if largest else 0
-        return cls(keys, {key: math.ceil(size / share) for key, size in largest if size > share})
+
+        def rate_for(row_count: float) -> float:
+            return min(_SIGHTINGS / max(min_rows, row_count / partitions), 1.0)
+
+        rate = rate_for(_guess_rows(rows) if guess is None else guess)
+        # The last key is the same for all rows, so it heads the sizes with their total.
+        hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets), F.lit(0).cast("bigint"))
+        probe = rows.sample(rate, seed=0).select(F.posexplode(hashes).alias("key_set", "key_hash"))
+        is_large = (F.col("count") >= min_rows * rate) | (F.col("key_set") == len(key_sets))
+        sizes = probe.groupBy("key_set", "key_hash").count().where(is_large)
+        largest = sizes.orderBy(F.desc("count")).take(partitions * len(key_sets) + 1)
+        sampled = largest[0]["count"] if largest else 0
+        if rate_for(sampled / rate) > 4 * rate:
+            return cls.among_each(rows, key_sets, guess=round(sampled / rate))
+        lanes = [{} for _ in range(len(key_sets) + 1)]
+        for key_set, key_hash, size in largest:
+            if size * partitions > sampled:
+                lanes[key_set][key_hash] = math.ceil(size * partitions / sampled)
+        return [cls(keys, own) for keys, own in zip(key_sets, lanes)]
 
     def __bool__(self) -> bool:
         return bool(self.lanes)

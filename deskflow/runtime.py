@@ -1,6 +1,6 @@
 """Sessions, shared scratch space and the ways a job reuses an intermediate result."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,10 +10,15 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# Whoever starts a run on one machine may name its scratch folder in this environment variable.
+LOCAL_SCRATCH_VARIABLE = "DESKFLOW_LOCAL_SCRATCH"
+BROADCAST_BYTES = 32 << 20
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -48,14 +53,16 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting unset; it gets a temporary folder.
+    Only a single-machine session may leave the setting unset. It then uses the folder that
+    ``LOCAL_SCRATCH_VARIABLE`` names, or else one in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-        folder = tempfile.mkdtemp(prefix="deskflow-")
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/deskflow-scratch"
+        folder = os.environ.get(LOCAL_SCRATCH_VARIABLE, in_warehouse)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -72,6 +79,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Measure a materialised table now, and mark it for broadcast if its bytes allow that."""
+    size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(frame) if (size or 0) <= BROADCAST_BYTES else frame
+
+
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
