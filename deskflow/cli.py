@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from deskflow.filesystem import absolute
 from deskflow.operators.run_history import went_wrong
-from deskflow.operators.run_summaries import eod_summaries
 from deskflow.plans import batch
 from deskflow.plans.config import RunConfig
 from deskflow.plans.file_runs import FileRuns, run_report
-from deskflow.plans.layers import rebuild_tables
+from deskflow.plans.layers import check_tables, rebuild_tables
 from deskflow.plans.replay import replay_rejected
+from deskflow.plans.withdrawal import withdraw_files
 from deskflow.queries import available_queries
 from deskflow.runtime import build_session, union_by_name
 from deskflow.sinks.datasets import CatalogSchema
@@ -52,6 +52,18 @@ def _tables(spark: SparkSession, config: RunConfig, args: argparse.Namespace) ->
     return True
 
 
+def _check(spark: SparkSession, config: RunConfig, args: argparse.Namespace) -> bool:
+    """Count and reconcile the configured catalog tables, without changing any."""
+    _show(check_tables(spark, config.check), args)
+    return True
+
+
+def _withdraw(spark: SparkSession, config: RunConfig, args: argparse.Namespace) -> bool:
+    """Back files out of stored bronze, silver and gold, and show the lines that changed."""
+    _show(withdraw_files(spark, config, args.file), args)
+    return True
+
+
 def _files(spark: SparkSession, config: RunConfig, args: argparse.Namespace) -> bool:
     """Run each new landing file on its own, and add its record to the audit trail."""
     runs = FileRuns(spark, config.operations.output_path, config.ingest.reader)
@@ -61,8 +73,8 @@ def _files(spark: SparkSession, config: RunConfig, args: argparse.Namespace) ->
         return True
     choose = runs.process_changed if args.changed else runs.process_new
     records = (runs.process if args.file else choose)(files, gate=args.gate)
-    eod_summaries(records).write.parquet(f"{runs.folder}/summaries", mode="append")
-    _show(run_report(records).drop("table_counts").orderBy("status", "source_file"), args)
+    report = run_report(records).drop("table_counts", "file_version", "reconciliation", "summary")
+    _show(report.orderBy("status", "source_file"), args)
     return records.where(went_wrong()).isEmpty()
 
 
@@ -84,7 +96,8 @@ def _watch(spark: SparkSession, config: RunConfig, args: argparse.Namespace) ->
     operations = config.operations
     folder = f"{operations.output_path}/stream"
     source = config.ingest
-    job = file_ingest(spark, source.source_path, folder, operations.file_pattern, source.reader)
+    chosen = operations.file_pattern, source.reader, operations.known_as
+    job = file_ingest(spark, source.source_path, folder, *chosen)
     job.run(args.every)
     _show(job.read(), args)
     return True
@@ -104,6 +117,14 @@ def _import_history(spark: SparkSession, config: RunConfig, args: argparse.Names
     return True
 
 
+def _compact(spark: SparkSession, config: RunConfig, args: argparse.Namespace) -> bool:
+    """Merge the audit trail's appends now, and archive the records that a success has settled."""
+    trail = FileRuns(spark, config.operations.output_path).audit
+    trail.compact()
+    _show(trail.live.read().groupBy("status").count(), args)
+    return True
+
+
 def _query(spark: SparkSession, config: RunConfig, args: argparse.Namespace) -> bool:
     """Run a ready-made query over a folder of stored tables."""
     result = available_queries()[args.name](spark, args.data_dir)
@@ -142,7 +163,10 @@ def _parser() -> argparse.ArgumentParser:
     watch = add("watch", _watch)
     watch.add_argument("--every", help="an interval such as '1 minute'; else catch up and stop")
 
+    add("check", _check)
     add("replay", _replay)
+    add("withdraw", _withdraw).add_argument("file", nargs="+", help="names as bronze has them")
+    add("compact-history", _compact)
     add("import-history", _import_history).add_argument("path", help="a JSON file or folder")
 
     query = add("query", _query)

@@ -24,9 +24,11 @@ OUTPUT_GROUPS = {
 GOLD_DATASETS = tuple(name for group in OUTPUT_GROUPS.values() for name in group)
 
 
-def gold_totals(trades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Scan typed trades once, into the small table that every gold dataset is rolled up from."""
-    return checkpointed(condense(measure(trades), by))
+def gold_totals(
+    trades: DataFrame, by: Sequence[str] = (), outputs: Collection[str] = tuple(OUTPUT_GROUPS)
+) -> DataFrame:
+    """Scan typed trades once, into the small table that the ``outputs`` are rolled up from."""
+    return checkpointed(condense(measure(trades), by, per_trader="pnl" in outputs))
 
 
 def gold_datasets(

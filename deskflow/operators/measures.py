@@ -33,26 +33,35 @@ def measure(trades: DataFrame) -> DataFrame:
     )
 
 
-def _totals() -> list[Column]:
-    """A quantity too large for a bigint is null, so one absurd line cannot stop a whole batch."""
-    quantities = [F.try_sum(name).alias(name) for name in _QUANTITIES]
-    return quantities + [total(name).alias(name) for name in (*_AMOUNTS, *_COUNTS)]
+def _totals(keys: Sequence[str]) -> list[Column]:
+    """Quantities are summed exactly; one too large for a bigint is an error that names its key."""
+
+    def quantity(name: str) -> Column:
+        exact = f"sum(CAST({name} AS DECIMAL(38, 0)))"
+        key = f"to_json(struct({', '.join(keys)}))"
+        complaint = f"concat('{name} of ', {key}, ' is too large: ', {exact})"
+        return F.expr(f"coalesce(try_cast({exact} AS BIGINT), raise_error({complaint})) AS {name}")
+
+    return [*map(quantity, _QUANTITIES), *(total(name).alias(name) for name in _AMOUNTS + _COUNTS)]
 
 
 def roll_up(measures: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
     """Total the measures, and any ``others``, per key. Rows with a null key are left out."""
-    return measures.where(present(*keys)).groupBy(*keys).agg(*_totals(), *others)
+    return measures.where(present(*keys)).groupBy(*keys).agg(*_totals(keys), *others)
 
 
-def condense(measures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def condense(measures: DataFrame, by: Sequence[str] = (), per_trader: bool = True) -> DataFrame:
     """Totals per instrument and per trader from one pass; enough for all five gold datasets.
 
-    Each kind of total has nulls for the other's keys, so a roll-up picks its own kind.
+    Each kind of total has nulls for the other's keys, so a roll-up picks its own kind. Only the
+    P&L per trader needs the second kind.
     """
-    by_instrument = [*by, *INSTRUMENT, "has_trader"]
-    return measures.groupingSets([by_instrument, [*by, "trader"]], *by_instrument, "trader").agg(
-        *_totals(), F.max("trade_date").alias("trade_date")
-    )
+    keys = [*by, *INSTRUMENT, "has_trader"]
+    grouped = measures.groupBy(*keys)
+    if per_trader:
+        grouped = measures.groupingSets([keys, [*by, "trader"]], *keys, "trader")
+    named = [*by, *INSTRUMENT, *["trader"] * per_trader]
+    return grouped.agg(*_totals(named), F.max("trade_date").alias("trade_date"))
 
 
 def money(name: str, amount: Column | None = None) -> Column:

@@ -74,13 +74,19 @@ class RunResult:
 
 
 def load_source(spark: SparkSession, config: IngestConfig) -> FileLoad:
-    """Read the configured source; a missing folder, or one without a matching file, is an error."""
+    """Read the configured source.
+
+    A missing folder, one without a matching file, and a fault of the storage are errors.
+    """
     if config.source_type == "database":
-        return load_query(spark, config.database, config.query, config.key_column)
+        query = config.query, config.key_column, config.source_name
+        return load_query(spark, config.database, *query)
     files = list_files(spark, config.source_path, config.pattern)
     if files.isEmpty():
         raise FileNotFoundError(f"no file in {config.source_path} matches {config.pattern}")
     load = config.reader.load(files)
+    if load.read_error:
+        raise OSError(load.read_error)
     if not is_single_file(spark, config.source_path):
         return load
     # A lone file has no siblings to supply a column, so what it lacks is absent and not null.
@@ -142,7 +148,7 @@ def _gold_target(config: GoldConfig) -> Target:
 
 def run_gold(trades: DataFrame, config: GoldConfig) -> GoldResult:
     """Aggregate typed trades into the configured datasets, and write those and their reports."""
-    datasets = gold_datasets(gold_totals(trades), config.outputs)
+    datasets = gold_datasets(gold_totals(trades, outputs=config.outputs), config.outputs)
     written = _gold_target(config).write_all(datasets)
     if not (datasets and config.report_format):
         return GoldResult(written, {})

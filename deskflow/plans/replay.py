@@ -1,17 +1,15 @@
 """Moving rejected lines whose only fault is the case of their side back into the valid trades."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow import filesystem
 from deskflow.functions.text import holds, strip
 from deskflow.operators import rules
 from deskflow.operators.cleaning import clean, stamp_ingest_time
 from deskflow.operators.validation import ISSUES
 from deskflow.runtime import checkpointed, run_together
 from deskflow.schema import LINE_KEY
+from deskflow.sinks.datasets import ParquetFolder
 
 
 def is_recoverable() -> Column:
@@ -33,29 +31,21 @@ def replay_rejected(spark: SparkSession, silver_folder: str) -> DataFrame:
     """Recover the lines of a written silver stage, and return them as typed trades.
 
     Lines are added to the valid trades before they leave the rejected, and never twice, so a
-    replay that was stopped loses nothing and is finished by the next one. The former quarantine
-    stays beside the new one, under a name that Spark's readers skip.
+    replay that was stopped loses nothing and is finished by the next one.
     """
-    quarantine = f"{silver_folder}/rejected_trades"
-    successor = f"{silver_folder}/_rejected_trades_next"
-    if not filesystem.exists(spark, quarantine):
-        # An earlier replay was stopped between its two renames.
-        filesystem.rename(spark, successor, quarantine)
-    rejected = spark.read.parquet(quarantine)
+    folder = ParquetFolder(silver_folder)
+    rejected = folder.read(spark, "rejected_trades")
     recovered = checkpointed(rejected.where(is_recoverable()))
     trades = stamp_ingest_time(clean(recovered.drop(ISSUES)))
     if recovered.isEmpty():
         return trades
     doubtful = recovered.where(rules.is_doubtful()).withColumn(ISSUES, F.lit(""))
-    remaining = rejected.where(~is_recoverable())
     run_together(
         spark,
         {
             "valid": lambda: _add_missing(trades, f"{silver_folder}/valid_trades"),
             "warnings": lambda: _add_missing(doubtful, f"{silver_folder}/warnings"),
-            "rejected": lambda: remaining.write.parquet(successor, mode="overwrite"),
         },
     )
-    filesystem.rename(spark, quarantine, f"{silver_folder}/_rejected_trades_{uuid.uuid4().hex}")
-    filesystem.rename(spark, successor, quarantine)
+    folder.swap_in("rejected_trades", rejected.where(~is_recoverable()))
     return trades

@@ -7,7 +7,7 @@ from deskflow.operators import validation
 from deskflow.operators.cleaning import clean
 from deskflow.runtime import checkpointed, empty_frame, run_together
 from deskflow.schema import LINE_KEY, RAW_TRADES
-from deskflow.sinks.batch_tables import BatchTable, KeyedTable
+from deskflow.sinks.batch_tables import BatchTable, KeyedTable, within_range_of
 
 
 class SilverStore:
@@ -37,11 +37,18 @@ class SilverStore:
         flagged = checkpointed(validation.flag_lines(lines, per_file=True))
         valid = validation.accepted_lines(flagged).where(F.isnotnull("trade_id"))
         rejected = validation.rejected_lines(flagged)
-        new_rejects = rejected.join(self.quarantine.read(), list(LINE_KEY), "anti")
         run_together(
             self.spark,
             {
                 "trades": lambda: self.trades.merge(valid, label),
-                "quarantine": lambda: self.quarantine.append(new_rejects, label),
+                "quarantine": lambda: self._set_aside(rejected, label),
             },
         )
+
+    def _set_aside(self, rejected: DataFrame, label: str) -> None:
+        """Add the new lines. The quarantine is kept in file order, so few of its files are read."""
+        known = within_range_of(self.quarantine.read(), rejected, "source_file")
+        new = rejected.join(known, list(LINE_KEY), "anti")
+        self.quarantine.append(new.sortWithinPartitions(*LINE_KEY), label)
+        if self.quarantine.change_count() >= self.trades.compact_after:
+            self.quarantine.replace(self.quarantine.read().orderBy(*LINE_KEY), f"{label}-compacted")

@@ -1,5 +1,7 @@
 """The stored book of trades and the net positions on it, kept current as corrections arrive."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +38,9 @@ class TradeBook:
 
     def apply(self, corrections: DataFrame, label: str) -> None:
         """Merge one batch of corrections. Repeated and outdated ones change nothing."""
-        if OPENING not in self.table.labels():
+        if not self.table.holds(OPENING):
             raise RuntimeError("open the book before applying corrections to it")
-        self.table.merge(self.table.latest(corrected_versions(corrections)), label)
+        self.table.merge(corrected_versions(corrections), label)
 
     def trades(self) -> DataFrame:
         """The bookings that stand, each with the id of the correction applied to it."""
@@ -49,9 +51,7 @@ class TradeBook:
         changes = self.table.read_batch(label)
         if label == OPENING:
             return changes.limit(0), changes
-        labels = self.table.labels()
-        previous = labels[labels.index(label) - 1]
-        earlier = checkpointed(self.table.versions(changes.select("booking_id"), as_of=previous))
+        earlier = checkpointed(self.table.earlier_versions(label))
         return self.table.latest(earlier), self.table.latest(earlier.unionByName(changes))
 
 
@@ -68,9 +68,10 @@ class PositionLedger:
 
         Each is committed under the book's own label, so after a stop none is lost or doubled.
         """
-        applied = set(self.table.labels())
-        for label in [OPENING, *book.table.merge_labels()]:
-            if label not in applied:
+        newest_first = book.table.change_labels()
+        unseen = list(takewhile(lambda label: not self.table.holds(label), newest_first))
+        for label in [OPENING, *reversed(unseen)]:
+            if not self.table.holds(label):
                 self._apply(*book.transition(label), label)
 
     def positions(self) -> DataFrame:

@@ -3,15 +3,18 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskflow.operators import gold, names, pnl, positions, reconciliation
 from deskflow.operators.measures import measure
 from deskflow.operators.validation import valid_trades
-from deskflow.plans.batch import run_silver
-from deskflow.plans.config import SilverConfig
+from deskflow.plans.batch import run_gold, run_silver
+from deskflow.plans.config import BronzeConfig, GoldConfig, RunConfig, SilverConfig
 from deskflow.plans.layers import rebuild_tables
+from deskflow.plans.withdrawal import withdraw_files
 from deskflow.queries import sql_terms as sql
 from deskflow.runtime import scratch_folder
+from deskflow.schema import REQUIRED_FIELDS
 from deskflow.sinks.datasets import CatalogSchema, ParquetFolder
 from deskflow.sources.tables import read_bookings, read_lines, read_lines_to_parse
 
@@ -20,6 +23,10 @@ def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_trades(read_lines_to_parse(spark, data_dir))
 
 
+def _position_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.gold_totals(_trades(spark, data_dir), outputs=["positions"])
+
+
 def pnl_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bought, sold and net notional per instrument; net is Sell minus Buy."""
     return pnl.pnl_by_symbol(measure(_trades(spark, data_dir)))
@@ -85,7 +92,7 @@ GROUP BY {sql.INSTRUMENT}, trader"""
 
 def position_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firm-wide net positions, labelled with the latest trade date."""
-    return positions.position_snapshot(gold.gold_totals(_trades(spark, data_dir)))
+    return positions.position_snapshot(_position_totals(spark, data_dir))
 
 
 POSITION_SNAPSHOT_SQL = f"""
@@ -105,7 +112,7 @@ NET_POSITIONS_SQL = f"SELECT * EXCLUDE as_of_date FROM ({POSITION_SNAPSHOT_SQL})
 
 def positions_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole position snapshot, ranked by size of position, long or short."""
-    return positions.positions_ranked(gold.gold_totals(_trades(spark, data_dir)))
+    return positions.positions_ranked(_position_totals(spark, data_dir))
 
 
 POSITIONS_RANKED_SQL = f"""
@@ -169,6 +176,35 @@ counts AS (
 SELECT *, row_count = 0 AS is_empty, min(row_count) OVER () > 0 AS passed FROM counts"""
 
 
+def withdraw_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all layers, back out the files that lack a required column, and list what changed."""
+    folder = scratch_folder(spark, "layers")
+    config = RunConfig(
+        bronze=BronzeConfig(f"{folder}/bronze"),
+        silver=SilverConfig(f"{folder}/silver", fail_on_validation_error=False),
+        gold=GoldConfig(f"{folder}/gold", report_format=None),
+    )
+    lines = read_lines(spark, data_dir)
+    bronze = ParquetFolder(config.bronze.output_path).write("bronze_trades", lines).rows
+    run_gold(run_silver(bronze, config.silver).datasets["valid_trades"].rows, config.gold)
+    least_filled = F.least(*map(F.count, REQUIRED_FIELDS)).alias("least")
+    filled = bronze.groupBy("source_file").agg(least_filled)
+    return withdraw_files(spark, config, filled.where("least = 0"))
+
+
+WITHDRAW_LOADED_FILES_SQL = f"""
+WITH remaining AS (
+    SELECT * FROM raw_trades WHERE source_file IN (
+        SELECT source_file FROM raw_trades GROUP BY source_file
+        HAVING least({", ".join(f"count({field})" for field in REQUIRED_FIELDS)}) > 0)),
+earlier AS (WITH {sql.VALIDATED} SELECT source_file, line_no, trade_id, is_valid FROM judged),
+later AS (WITH {sql.validated("remaining")} SELECT source_file, line_no, is_valid FROM judged)
+SELECT source_file, line_no, trade_id, if(earlier.is_valid, 'valid', 'rejected') AS old_state,
+    CASE later.is_valid WHEN true THEN 'valid' WHEN false THEN 'rejected' ELSE 'withdrawn' END
+        AS new_state
+FROM earlier LEFT JOIN later USING (source_file, line_no) WHERE old_state <> new_state"""
+
+
 def files_to_book_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breaks between the valid trades of the files and the booking database."""
     return reconciliation.files_to_book_reconciliation(

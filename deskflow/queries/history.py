@@ -1,12 +1,17 @@
 """Checks and reports on the audit trail of earlier runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskflow.operators import run_history, run_summaries
+from deskflow.plans.audit import AuditTrail
 from deskflow.queries import sql_terms as sql
+from deskflow.runtime import scratch_folder
 from deskflow.schema import RUN_TABLES
 from deskflow.sources.tables import read_history
 
+_RECORD = "source_file, triggered_at, completed_at, dry_run, run_id, status, error_text"
+
 
 def history_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The empty-table check for the counts of every recorded run."""
@@ -74,3 +79,31 @@ GROUP BY run_date"""
 def eod_summary_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short Markdown summary of each finished run, with what to do about it."""
     return run_summaries.eod_summaries(read_history(spark, data_dir))
+
+
+def compact_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a trail in four appends, compact it twice, and show where each record lies."""
+    history = read_history(spark, data_dir)
+    trail = AuditTrail(spark, scratch_folder(spark, "audit"))
+    for batch in range(4):
+        trail.append(history.where(F.pmod(F.xxhash64("entry_id"), 4) == batch), f"batch-{batch}")
+        if batch % 2:
+            trail.compact()
+    live, archived = (
+        records.selectExpr(
+            "entry_id",
+            f"{is_archived} AS is_archived",
+            *_RECORD.split(", "),
+            "table_counts.bronze_trades AS bronze_count",
+        )
+        for records, is_archived in ((trail.live.read(), False), (trail.archived(), True))
+    )
+    return live.union(archived)
+
+
+COMPACT_AUDIT_TRAIL_SQL = f"""
+SELECT entry_id, count(*) FILTER (status = 'success') OVER (
+        PARTITION BY source_file ORDER BY triggered_at, entry_id
+        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) > 0 AS is_archived,
+    {_RECORD}, table_counts.bronze_trades AS bronze_count
+FROM run_history"""

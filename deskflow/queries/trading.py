@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deskflow.functions.trades import is_usable
-from deskflow.operators import cost_basis, fx, pnl, positions, prices
+from deskflow.operators import cost_basis, fx, pnl, positions, prices, risk
 from deskflow.operators.measures import measure
 from deskflow.queries import sql_terms as sql
 from deskflow.sources.tables import read_bookings
@@ -210,3 +210,35 @@ SELECT symbol, currency, trade_date,
 FROM booked_trades
 WHERE quantity > 0 AND price > 0 AND {sql.present("symbol, currency, trade_date")}
 GROUP BY symbol, currency, trade_date"""
+
+
+def trader_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each trader's open positions would lose on the worst day in twenty, per currency."""
+    return risk.value_at_risk(read_bookings(spark, data_dir))
+
+
+TRADER_VALUE_AT_RISK_SQL = f"""
+WITH used AS (
+    FROM booked_trades WHERE {sql.usable("trader, symbol, currency, trade_date")} AND price > 0),
+prices AS (
+    SELECT symbol, currency, trade_date, median(price::DOUBLE) AS daily,
+        daily / lag(daily) OVER by_day - 1 AS change,
+        last(daily) OVER (by_day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS last_price
+    FROM used GROUP BY symbol, currency, trade_date
+    WINDOW by_day AS (PARTITION BY symbol, currency ORDER BY trade_date)),
+scenarios AS (
+    SELECT DISTINCT trade_date FROM used WHERE trade_date > (SELECT min(trade_date) FROM used)),
+held AS (
+    SELECT trader, symbol, currency, sum({sql.SIGN} * quantity) * any_value(last_price) AS worth
+    FROM used JOIN prices USING (symbol, currency, trade_date)
+    GROUP BY trader, symbol, currency HAVING worth <> 0),
+losses AS (
+    SELECT trader, currency, -sum(worth * coalesce(change, 0)) AS loss
+    FROM (FROM held, scenarios) LEFT JOIN prices USING (symbol, currency, trade_date)
+    GROUP BY trader, currency, trade_date
+    QUALIFY row_number() OVER (PARTITION BY trader, currency ORDER BY loss DESC)
+        <= ceil((SELECT count(*) FROM scenarios) / 20))
+SELECT trader, currency, gross_value, min(loss) AS value_at_risk, avg(loss) AS expected_shortfall
+FROM (SELECT trader, currency, sum(abs(worth)) AS gross_value FROM held GROUP BY trader, currency)
+    LEFT JOIN losses USING (trader, currency)
+GROUP BY trader, currency, gross_value"""

@@ -31,6 +31,10 @@ LINE_KEY = ("source_file", "line_no")
 TEXT_FIELDS = (*TRADE_FIELDS, "notes")
 INSTRUMENT = ("symbol", "asset_class", "currency")
 
+# Two problems of a file that say nothing of its content. The second is followed by the cause.
+INACCESSIBLE = "inaccessible"
+READ_ERROR = "read_error: "
+
 # The tables that one run produces, in the order that the audit trail counts them.
 RUN_TABLES = (
     "bronze_trades",
@@ -65,5 +69,10 @@ RUN_HISTORY = (
     f"dry_run boolean, run_id bigint, status string, table_counts {TABLE_COUNTS}, "
     "error_text string"
 )
+# A record that this library writes also holds the file's version, and the verdicts on the run.
+AUDIT_TRAIL = (
+    f"{RUN_HISTORY}, file_version string, empty_tables array<string>, quality_passed boolean, "
+    "reconciled boolean, reconciliation string, needs_attention boolean, summary string"
+)
 CSV_FILES = "file_name string, modified_at timestamp, content string"
 WORKBOOK_FILES = "file_name string, modified_at timestamp, content binary"

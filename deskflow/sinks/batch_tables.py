@@ -3,11 +3,14 @@
 A batch is written to a folder of its own and then made visible by one marker file. So a stop
 leaves the old table or the new one, and a label that was committed before is not applied again.
 Nothing is ever overwritten or deleted. A table has one writer at a time.
+
+A batch that holds the whole table opens a new *generation*, with a folder of markers of its own.
+Reading and committing list only the latest, so they cost no more as a table ages.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +42,25 @@ class BatchTable:
         self.spark, self.path = spark, path
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = declared.toNullable()
+        self._known_generation = 0
+
+    def holds(self, label: str) -> bool:
+        """Whether a batch with this label was ever committed."""
+        return bool(self._live(as_of=label))
+
+    def commit_count(self) -> int:
+        """The number of batches ever committed."""
+        return _next_number(self._live())
 
-    def labels(self) -> list[str]:
-        """The labels of all committed batches, oldest first."""
-        return [batch.label for batch in self._batches()]
+    def change_count(self) -> int:
+        """The number of batches added since the table was last written whole."""
+        return sum(batch.kind == _CHANGE for batch in self._live())
+
+    def change_labels(self) -> Iterator[str]:
+        """The labels of all added batches, newest first. Old ones are listed only if reached."""
+        for generation in range(self._latest_generation(), -1, -1):
+            batches = reversed(self._batches(generation))
+            yield from (batch.label for batch in batches if batch.kind == _CHANGE)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a batch with this label is already committed."""
@@ -58,25 +76,51 @@ class BatchTable:
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan([batch for batch in self._batches() if batch.label == label])
+        return self._scan(self._live(label)[-1:])
+
+    def rows_before(self, label: str) -> DataFrame:
+        """All rows that were stored when the batch with this label was added to them."""
+        return self._scan(self._live(label)[:-1])
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the current table does not use, for a retention job to expire."""
-        live = {batch.name for batch in self._live(None)}
+        live = {batch.name for batch in self._live()}
         names = filesystem.list_names(self.spark, f"{self.path}/batches")
         return [f"{self.path}/batches/{name}" for name in names if name not in live]
 
-    def _batches(self) -> list[_Batch]:
-        markers = filesystem.list_names(self.spark, f"{self.path}/commits")
+    def _latest_generation(self) -> int:
+        """Search on from the last one seen, in strides that double and then halve."""
+        stride = 1
+        while stride:
+            if filesystem.exists(self.spark, self._markers(self._known_generation + stride)):
+                self._known_generation, stride = self._known_generation + stride, 2 * stride
+            else:
+                stride //= 2
+        return self._known_generation
+
+    def _markers(self, generation: int | str) -> str:
+        return f"{self.path}/commits/{generation}"
+
+    def _batches(self, generation: int | str) -> list[_Batch]:
+        markers = filesystem.list_names(self.spark, self._markers(generation))
         return [_Batch(*name.split(".")) for name in markers]
 
-    def _live(self, as_of: str | None) -> list[_Batch]:
-        """The last full batch, if there is one, and the changes since."""
-        batches = self._batches()
-        if as_of is not None:
-            batches = batches[: [batch.label for batch in batches].index(as_of) + 1]
-        fulls = [place for place, batch in enumerate(batches) if batch.kind == _FULL]
-        return batches[max(fulls, default=0) :]
+    def _current(self) -> tuple[int, list[_Batch]]:
+        """The latest generation with a batch; a stop can leave the folder of the next one empty."""
+        generation = self._latest_generation()
+        if (batches := self._batches(generation)) or not generation:
+            return generation, batches
+        return generation - 1, self._batches(generation - 1)
+
+    def _live(self, as_of: str | None = None) -> list[_Batch]:
+        """The last full batch, if any, and the changes since; none for an unknown label."""
+        if as_of is None:
+            return self._current()[1]
+        for generation in filesystem.list_names(self.spark, f"{self.path}/labels/{as_of}"):
+            batches = self._batches(generation)
+            if as_of in (labels := [batch.label for batch in batches]):
+                return batches[: labels.index(as_of) + 1]
+        return []
 
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
         if not batches:
@@ -87,19 +131,35 @@ class BatchTable:
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"a batch label takes letters, digits, '_' and '-', not {label!r}")
-        labels = self.labels()
-        if label in labels:
+        if self.holds(label):
             return
-        batch = _Batch(f"{len(labels):012d}", kind, label, uuid.uuid4().hex[:12])
+        generation, live = self._current()
+        generation += kind == _FULL
+        batch = _Batch(f"{_next_number(live):012d}", kind, label, uuid.uuid4().hex[:12])
         rows.to(self.schema).write.parquet(f"{self.path}/batches/{batch.name}")
-        filesystem.create_marker(self.spark, f"{self.path}/commits/{batch.name}")
+        # This only says in which generation to look for the label.
+        signpost = f"{self.path}/labels/{label}/{generation}"
+        if not filesystem.exists(self.spark, signpost):
+            filesystem.create_marker(self.spark, signpost)
+        filesystem.create_marker(self.spark, f"{self._markers(generation)}/{batch.name}")
+
+
+def _next_number(live: Sequence[_Batch]) -> int:
+    return int(live[-1].number) + 1 if live else 0
+
+
+def within_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a table to the span of ``key`` in ``batch``, so that its scan can skip files."""
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(F.lit(low), F.lit(high)))
 
 
 class KeyedTable(BatchTable):
     """A table with one row per non-null key: the one with the greatest ``version`` columns.
 
     A merge writes only its own rows, and reading picks the winners. After ``compact_after``
-    merges they are folded into a new full batch, which keeps both kinds of cost in check.
+    merges they are folded into a new full batch, which keeps both kinds of cost in check. Full
+    batches are sorted by key, so that a lookup reads only the files in its range.
     """
 
     def __init__(
@@ -116,27 +176,29 @@ class KeyedTable(BatchTable):
 
     def merge(self, rows: DataFrame, label: str) -> None:
         """Insert new keys and update those for which ``rows`` hold a greater version."""
-        self.append(rows, label)
-        if sum(batch.kind == _CHANGE for batch in self._live(None)) >= self.compact_after:
+        self.append(self.latest(rows), label)
+        if self.change_count() >= self.compact_after:
             self.replace(self.read(), f"{label}-compacted")
 
-    def merge_labels(self) -> list[str]:
-        """The labels of all merges, oldest first."""
-        return [batch.label for batch in self._batches() if batch.kind == _CHANGE]
+    def replace(self, rows: DataFrame, label: str) -> None:
+        super().replace(rows.orderBy(*self.keys), label)
 
     def latest(self, rows: DataFrame) -> DataFrame:
         """The winning row of each key among ``rows``."""
         return first_per_key(rows, self.keys, [F.desc(name) for name in self.version])
 
-    def versions(self, keys: DataFrame, as_of: str | None = None) -> DataFrame:
-        """The stored rows of the distinct ``keys``, outdated ones included."""
-        return super().read(as_of).join(keys, self.keys, "semi")
+    def earlier_versions(self, label: str) -> DataFrame:
+        """What was stored, outdated rows included, for the keys of a merge when it was made."""
+        keys = self.read_batch(label).select(*self.keys)
+        nearby = within_range_of(self.rows_before(label), keys, self.keys[0])
+        return nearby.join(keys, self.keys, "semi")
 
     def read(self, as_of: str | None = None) -> DataFrame:
         live = self._live(as_of)
         if not live or live[0].kind == _CHANGE:
             return self.latest(self._scan(live))
         # Only keys with a change are contested; while they are few, the rest is never shuffled.
+        # A key occurs at most once per merge, so none can crowd these joins.
         full, changes = self._scan(live[:1]), self._scan(live[1:])
         changed = changes.select(*self.keys)
         contested = full.join(changed, self.keys, "semi").unionByName(changes)

@@ -1,14 +1,16 @@
 """Places that take named datasets and replace them whole: Parquet folders and catalog tables."""
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from deskflow import filesystem
 from deskflow.runtime import run_together
 
 log = logging.getLogger(__name__)
@@ -60,6 +62,23 @@ class ParquetFolder(Target):
         stored = frame.sparkSession.read.schema(frame.schema).parquet(location)
         return Written(location, row_count, stored)
 
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """A stored dataset. A ``swap_in`` that was stopped between its renames is ended first."""
+        location, successor = f"{self.path}/{name}", f"{self.path}/_{name}_next"
+        if not filesystem.exists(spark, location) and filesystem.exists(spark, successor):
+            filesystem.rename(spark, successor, location)
+        return spark.read.parquet(location)
+
+    def swap_in(self, name: str, frame: DataFrame) -> DataFrame:
+        """Replace a dataset by rows that may be derived from it, and return them as stored.
+
+        The former dataset stays beside the new one, under a name that Spark's readers skip.
+        """
+        spark, location = frame.sparkSession, f"{self.path}/{name}"
+        frame.write.parquet(f"{self.path}/_{name}_next", mode="overwrite")
+        filesystem.rename(spark, location, f"{self.path}/_{name}_{uuid.uuid4().hex}")
+        return self.read(spark, name)
+
 
 @dataclass(frozen=True)
 class CatalogSchema(Target):

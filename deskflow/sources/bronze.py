@@ -11,15 +11,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskflow.runtime import checkpointed, scratch_folder, spread
-from deskflow.schema import TEXT_FIELDS
+from deskflow.runtime import broadcast_if_small, checkpointed, scratch_folder, spread
+from deskflow.schema import READ_ERROR, TEXT_FIELDS
 from deskflow.sources.csv_files import parse_large_files, parse_segments
 from deskflow.sources.landing import is_archived, read_whole, restore_files
 from deskflow.sources.workbooks import parse_workbooks
 
 FILE_FORMATS = ("csv", "xlsx")
 _BYTES_PER_TASK = 128 << 20
-_BROADCAST_BYTES = 32 << 20
 # Opening a file takes about as long as reading this much of it.
 _OPEN_COST_BYTES = 128 << 10
 
@@ -31,11 +30,13 @@ class FileLoad:
     ``files`` has a row for each: ``source_file``, ``file_format``, and either a ``problem`` or
     its ``header`` and ``line_count``. ``lines`` holds the lines of the readable ones. An empty
     field is ``''``, a column that the header lacks is null, and columns other than the trade
-    fields and ``notes`` are in the map ``extra_columns``.
+    fields and ``notes`` are in the map ``extra_columns``. If storage failed on any file,
+    ``read_error`` names one such file and the cause.
     """
 
     files: DataFrame
     lines: DataFrame
+    read_error: str | None = None
 
     @property
     def unreadable(self) -> DataFrame:
@@ -71,13 +72,15 @@ class FileReader:
         outline = checkpointed(_outline(segments))
         whole = segments.where(F.col("is_whole") & _verdict().isNull())
         lines = _lines(whole.withColumn("records_before", F.lit(0).cast("bigint")))
-        pieces = outline.where(~F.col("is_whole") & F.isnull("problem"))
-        if size := pieces.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]:
+        is_piece = ~F.col("is_whole") & F.isnull("problem")
+        error = F.concat("source_file", F.lit(": "), _read_error())
+        has_pieces, read_error = outline.agg(F.bool_or(is_piece), F.min(error)).first()
+        if has_pieces:
             # While the outline is small, broadcasting it spares the records a shuffle.
-            pieces = F.broadcast(pieces) if size <= _BROADCAST_BYTES else pieces
+            pieces = broadcast_if_small(outline.where(is_piece))
             records = segments.where("NOT is_whole").select("source_file", "segment", "records")
             lines = lines.union(_lines(records.join(pieces, ["source_file", "segment"])))
-        return FileLoad(_file_rows(outline), lines)
+        return FileLoad(_file_rows(outline), lines, read_error)
 
     def _segments(self, files: DataFrame) -> DataFrame:
         is_workbook = F.col("source_file").rlike(r"(?i)\.xls[xm]\z")
@@ -120,6 +123,10 @@ def _contents(files: DataFrame, tasks: int) -> DataFrame:
     return read_whole(files.repartition(tasks, "source_file"))
 
 
+def _read_error() -> Column:
+    return F.when(F.col("problem").startswith(READ_ERROR), F.col("problem"))
+
+
 def _verdict() -> Column:
     """The first thing wrong with a file, given its ``problem``, ``header`` and ``widest`` line."""
     malformed = F.when(F.isnull("header"), "no_header").when(
@@ -132,6 +139,7 @@ def _outline(segments: DataFrame) -> DataFrame:
     """Per segment, without its records: its place in its file, and what holds for the file."""
     in_order = Window.partitionBy("source_file").orderBy("segment")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    causes = _read_error(), "problem"
     return (
         segments.withColumn("count", F.size("records"))
         .select(
@@ -144,7 +152,7 @@ def _outline(segments: DataFrame) -> DataFrame:
             (F.sum("count").over(whole_file) - 1).alias("line_count"),
             F.first("header", ignorenulls=True).over(whole_file).alias("header"),
             F.max("widest").over(whole_file).alias("widest"),
-            F.min("problem").over(whole_file).alias("problem"),
+            F.coalesce(*(F.min(cause).over(whole_file) for cause in causes)).alias("problem"),
         )
         .withColumn("problem", _verdict())
     )

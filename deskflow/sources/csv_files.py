@@ -6,6 +6,8 @@ cannot say why a file is malformed, and cannot split a file whose fields hold li
 The dialect: a field that starts with a double quote may hold commas, line breaks and doubled
 quotes, and text after its closing quote joins it. Other quotes and backslashes are plain text.
 Records end in LF or CRLF. A byte order mark and lines of only spaces or tabs are skipped.
+
+A record may span any number of segments. One that is too long for a row of Spark fails the job.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +16,6 @@ from pyspark.sql import functions as F
 from deskflow.runtime import checkpointed
 from deskflow.sources.landing import read_ranges
 
-# A stray quote can make a record of any length, but a row has to fit in memory.
-MAX_SEGMENT_BYTES = 512 << 20
-
 # Every repetition is possessive, so matching is linear and needs no stack, however long the text.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = f'"{_INSIDE_QUOTES}"'
@@ -54,7 +53,7 @@ def parse_segments(contents: DataFrame) -> DataFrame:
     """Parse ``content`` that begins and ends between records: a file, or a segment of one."""
     text = F.col("text")
     problem = (
-        F.when(text.isNull(), "inaccessible")
+        F.when(text.isNull(), F.col("failure"))
         .when(~F.is_valid_utf8(text), "not_utf8")
         .when(F.array_contains("record_texts", ""), "open_quote")
     )
@@ -85,6 +84,7 @@ def _record_boundaries(blocks: DataFrame) -> DataFrame:
     summaries = blocks.withColumn("text", _text()).select(
         *_FILE,
         "start",
+        "failure",
         (~F.col("text").rlike(_ALL_QUOTES_CLOSED)).cast("int").alias("from_outside"),
         (~as_if_inside.rlike(_ALL_QUOTES_CLOSED)).cast("int").alias("from_inside"),
         (F.col("start") + F.octet_length(first_record) - 1).alias("resumes_at"),
@@ -96,18 +96,17 @@ def _record_boundaries(blocks: DataFrame) -> DataFrame:
     ends_inside = (F.coalesce(F.last("forced", True).over(in_order), F.lit(0)) + flips) % 2 == 1
     cut = F.when(F.lag("ends_inside").over(in_order), F.col("resumes_at")).otherwise(F.col("start"))
     to_the_end = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    problem = F.when(F.col("never_closes"), "open_quote").when(
-        F.col("end") - F.col("start") > MAX_SEGMENT_BYTES, "oversized_record"
-    )
+    never_closes = F.last("ends_inside").over(to_the_end)
+    problem = F.coalesce(F.max("failure").over(to_the_end), F.when(never_closes, "open_quote"))
     return (
         summaries.withColumn("forced", forced)
         .withColumn("ends_inside", ends_inside)
-        .withColumns({"cut": cut, "never_closes": F.last("ends_inside").over(to_the_end)})
+        .withColumns({"cut": cut, "problem": problem})
         .where(F.isnotnull("cut"))
         .withColumn("end", F.coalesce(F.lead("cut").over(in_order), "size"))
         .withColumn("start", F.col("cut"))
         .where(F.col("start") < F.col("end"))
-        .select(*_FILE, "start", "end", problem.alias("problem"))
+        .select(*_FILE, "start", "end", "problem")
     )
 
 

@@ -5,25 +5,42 @@ Spark's own file scan cannot do that, and it also passes over empty files and na
 with a dot or an underscore, which a load has to account for.
 """
 
+import itertools
+import os
+import time
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from deskflow.filesystem import locate, open_store, whole_file
 from deskflow.functions.paths import matches_glob, resolve_path
-from deskflow.runtime import checkpointed
+from deskflow.runtime import checkpointed, spread
+from deskflow.schema import INACCESSIBLE, READ_ERROR
 
 # A shell pattern for file names, or several of which any may fit. Case matters.
 Pattern = str | Sequence[str]
 
 _LOOKAHEAD_BYTES = 1 << 16
-
-
-def _select(files: DataFrame, pattern: Pattern, known_as: str | None) -> DataFrame:
+_FILES_PER_PAGE = 10_000
+_LISTING = pa.schema(
+    {
+        "file_name": pa.string(),
+        "location": pa.string(),
+        "size": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+    }
+)
+# The seconds to wait before each attempt to read a file.
+_READ_DELAYS = (0, 0.01, 0.05)
+
+
+def select_files(files: DataFrame, pattern: Pattern, known_as: str | None) -> DataFrame:
+    """The rows whose ``file_name`` fits ``pattern``, with their ``source_file``."""
     name = F.col("file_name")
     source_file = resolve_path(F.concat(F.lit(f"{known_as}/"), name)) if known_as else name
     patterns = [pattern] if isinstance(pattern, str) else pattern
@@ -43,24 +60,36 @@ def list_files(
 
     ``source_file`` is the file's name, or its path under ``known_as``: the name by which the
     audit trail knows the folder, wherever it is mounted. A missing ``path`` is an error.
+
+    A task lists the folder now, and filters it page by page into the shared folder.
     """
     store, location = locate(spark, path)
-    system = open_store(store)
-    entry = system.get_file_info(location)
+    entry = open_store(store).get_file_info(location)
     if entry.type == fs.FileType.NotFound:
         raise FileNotFoundError(f"no such file or folder: {path}")
-    entries = [entry] if entry.is_file else system.get_file_info(fs.FileSelector(location))
-    found = [item for item in entries if item.is_file]
-    listing = pa.table(
-        {
-            "file_name": pa.array([item.base_name for item in found], pa.string()),
-            "location": pa.array([item.path for item in found], pa.string()),
-            "size": pa.array([item.size for item in found], pa.int64()),
-            "modified_at": pa.array([item.mtime for item in found], pa.timestamp("us", "UTC")),
-        }
+    listing = spark.range(1, numPartitions=1).mapInArrow(
+        lambda _: _pages(store, location), from_arrow_schema(_LISTING)
     )
-    files = spark.createDataFrame(listing).withColumn("store", F.lit(store))
-    return _select(files, "*" if entry.is_file else pattern, known_as)
+    files = listing.withColumn("store", F.lit(store))
+    return checkpointed(select_files(files, "*" if entry.is_file else pattern, known_as))
+
+
+def _entries(system: fs.FileSystem, location: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read as a stream; Arrow gives the listing of any other store whole."""
+    if (entry := system.get_file_info(location)).is_file:
+        yield entry
+    elif isinstance(system, fs.LocalFileSystem):
+        with os.scandir(location) as names:
+            yield from (system.get_file_info(name.path) for name in names)
+    else:
+        yield from system.get_file_info(fs.FileSelector(location))
+
+
+def _pages(store: str, location: str) -> Iterator[pa.RecordBatch]:
+    files = (entry for entry in _entries(open_store(store), location) if entry.is_file)
+    rows = ((file.base_name, file.path, file.size, file.mtime) for file in files)
+    for page in itertools.batched(rows, _FILES_PER_PAGE):
+        yield pa.record_batch(list(zip(*page)), _LISTING)
 
 
 def archived_files(
@@ -69,7 +98,7 @@ def archived_files(
     """Like ``list_files``, for a table of ``file_name``, ``modified_at`` and ``content``."""
     size = F.octet_length("content").cast("bigint")
     files = archive.withColumns({"content": F.col("content").cast("binary"), "size": size})
-    return _select(files, pattern, known_as)
+    return select_files(files, pattern, known_as)
 
 
 def is_archived(files: DataFrame) -> bool:
@@ -83,7 +112,7 @@ def restore_files(archived: DataFrame, folder: str) -> DataFrame:
     open_store(store).create_dir(location)
     # A slash in an archived name must not lead out of the folder.
     name = F.replace("file_name", F.lit("/"), F.lit("%2F"))
-    placed = archived.withColumns(
+    placed = spread(archived, "file_name").withColumns(
         {"store": F.lit(store), "location": F.concat(F.lit(f"{location}/"), name)}
     )
     return checkpointed(placed.mapInArrow(_store, placed.drop("content").schema))
@@ -109,33 +138,49 @@ def _next_line_start(file: pa.NativeFile, offset: int) -> int:
     return min(position + 1, file.size())
 
 
+def _read(system: fs.FileSystem, piece: dict) -> tuple[int, bytes | None, str | None]:
+    """Where a range's lines begin and their bytes, or else why they cannot be had."""
+    for delay in _READ_DELAYS:
+        time.sleep(delay)
+        try:
+            with system.open_input_file(piece["location"]) as file:
+                if file.size() != piece["size"]:
+                    raise OSError("the file has changed since it was listed")
+                start, end = (_next_line_start(file, piece[edge]) for edge in ("start", "end"))
+                return start, file.read_at(end - start, start), None
+        except (FileNotFoundError, PermissionError):
+            return piece["start"], None, INACCESSIBLE
+        except OSError as error:
+            failure = f"{READ_ERROR}{error}"
+    return piece["start"], None, failure
+
+
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         systems = {store: open_store(store) for store in batch["store"].unique().to_pylist()}
         for row, piece in enumerate(batch.to_pylist()):
-            try:
-                with systems[piece["store"]].open_input_file(piece["location"]) as file:
-                    start, end = (_next_line_start(file, piece[edge]) for edge in ("start", "end"))
-                    content = file.read_at(end - start, start)
-            except (FileNotFoundError, PermissionError):
-                start, content = piece["start"], None
+            start, content, failure = _read(systems[piece["store"]], piece)
             yield (
                 batch.slice(row, 1)
                 .set_column(batch.schema.get_field_index("start"), "start", pa.array([start]))
                 .append_column("content", pa.array([content], pa.binary()))
+                .append_column("failure", pa.array([failure], pa.string()))
             )
 
 
 def read_ranges(ranges: DataFrame) -> DataFrame:
     """Add ``content``: the lines of a listed file that begin between ``start`` and ``end``.
 
-    ``start`` moves up to the first of them. ``content`` is null if the file is gone or locked.
+    ``start`` moves up to the first of them. If the file is gone or locked, or keeps giving an
+    error, ``content`` is null and ``failure`` says why. No other file is affected.
     """
-    schema = StructType([*ranges.schema, StructField("content", BinaryType())])
+    schema = StructType(list(ranges.schema)).add("content", "binary").add("failure", "string")
     return ranges.mapInArrow(_fetch, schema)
 
 
 def read_whole(files: DataFrame) -> DataFrame:
-    """Add each file's whole ``content``, unless it came from an archive and already has it."""
+    """Like ``read_ranges`` for whole files; those of an archive have their content already."""
     ranges = files.withColumns({"start": F.lit(0).cast("bigint"), "end": F.col("size")})
-    return ranges if is_archived(files) else read_ranges(ranges)
+    if is_archived(files):
+        return ranges.withColumn("failure", F.when(F.isnull("content"), INACCESSIBLE))
+    return read_ranges(ranges)

@@ -5,6 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from deskflow import schema
 from deskflow.runtime import spread
 
+# A stream works off a backlog in batches of about so many bytes, and at least one file.
+BATCH_BYTES_SETTING = "spark.deskflow.stream.batchBytes"
+_BATCH_BYTES = 32 << 30
+
 SCHEMAS = {
     "raw_trades": schema.RAW_TRADES,
     "booked_trades": schema.BOOKED_TRADES,
@@ -20,11 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """Read a table as a stream of its files; ``options`` go to Spark's file source."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as a stream of its files."""
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a folder or a pattern, but not a plain file; braces make a pattern.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:

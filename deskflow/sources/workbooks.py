@@ -139,8 +139,10 @@ class _Workbook:
             yield []
 
 
-def _segments(content: bytes | None, sheet: str | int, chunk_rows: int) -> Iterator[dict]:
-    segment, problem = 0, "inaccessible"
+def _segments(
+    content: bytes | None, failure: str | None, sheet: str | int, chunk_rows: int
+) -> Iterator[dict]:
+    segment, problem = 0, failure
     try:
         if content is not None:
             rows = _Workbook(content).rows(sheet)
@@ -162,12 +164,12 @@ def parse_workbooks(contents: DataFrame, sheet: str | int, chunk_rows: int) -> D
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(*batch.columns):
-                for segment in _segments(content.as_py(), sheet, chunk_rows):
+            for name, content, failure in zip(*batch.columns):
+                for segment in _segments(content.as_py(), failure.as_py(), sheet, chunk_rows):
                     row = {"source_file": name.as_py(), **segment}
                     yield pa.RecordBatch.from_pylist([row], _SEGMENT)
 
-    decoded = contents.select("source_file", "content").mapInArrow(
+    decoded = contents.select("source_file", "content", "failure").mapInArrow(
         decode, from_arrow_schema(_SEGMENT)
     )
     # A cell to the right of the header is a margin note, not a sign of a broken file.

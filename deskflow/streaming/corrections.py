@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.functions.calendar import SECONDS_PER_HOUR, seconds_between
-from deskflow.operators.corrections import VERSION_ORDER, corrected_versions
-from deskflow.streaming.jobs import StreamJob, append_once, keep_current
+from deskflow.operators.corrections import corrected_versions
+from deskflow.streaming.jobs import StreamJob, append_once, keep_latest
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,14 +45,9 @@ def duplicate_filter(
 def current_trades(corrections: DataFrame, folder: str) -> StreamJob:
     """Keep the latest correction of every booking; a cancelled booking keeps its row."""
     shown = ["is_cancelled", "symbol", "side", "quantity", "price", "status"]
-    latest = (
-        corrected_versions(corrections)
-        .groupBy("booking_id")
-        .agg(F.max(F.struct(*VERSION_ORDER, *shown)).alias("latest"))
-        .select("booking_id", "latest.*")
-        .select("booking_id", "correction_id", "changed_at", *shown)
-    )
-    return keep_current(latest, ["booking_id"], folder)
+    changes = corrected_versions(corrections)
+    changes = changes.select("booking_id", "correction_id", "changed_at", *shown)
+    return keep_latest(changes, ["booking_id"], ["changed_at", "correction_id"], folder)
 
 
 def quick_corrections(
@@ -61,12 +56,14 @@ def quick_corrections(
     folder: str,
     within_seconds: int = SECONDS_PER_HOUR,
     slot_seconds: int = 8 * SECONDS_PER_HOUR,
+    lanes: int = 4,
 ) -> StreamJob:
     """Append each correction made within ``within_seconds`` of its booking being keyed in.
 
     The join key holds a time slot beside the booking id, which spreads the changes of a much
-    corrected booking over many state partitions. A booking waits in every slot that its period
-    overlaps, so shorter slots spread a burst more thinly, for more state.
+    corrected booking over many state partitions, and a salt, which spreads a burst within one slot
+    over ``lanes`` of them. A booking waits in every lane of every slot that its period overlaps, so
+    more lanes and shorter slots spread a burst more thinly, for more state.
     """
     keyed_in = F.unix_seconds("booked_at")
     open_slots = F.sequence(
@@ -78,11 +75,13 @@ def quick_corrections(
         "booked_at",
         "trader",
         F.col("quantity").alias("booked_quantity"),
-    )
+    ).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    slot = F.floor(F.unix_seconds("changed_at") / slot_seconds)
+    lane = F.pmod(F.hash("correction_id"), F.lit(lanes))
     changes = _each_once(
         corrections.select("correction_id", "booking_id", "change_kind", "changed_at", "quantity")
-    ).withColumn("slot", F.floor(F.unix_seconds("changed_at") / slot_seconds))
-    matches = changes.join(originals, ["booking_id", "slot"]).select(
+    ).withColumns({"slot": slot, "lane": lane})
+    matches = changes.join(originals, ["booking_id", "slot", "lane"]).select(
         "correction_id",
         "booking_id",
         "change_kind",

@@ -33,6 +33,7 @@ class StreamJob:
     """A stream that is ready to start, and the way to ``read`` the table that it keeps.
 
     ``defaults`` are Spark settings that hold while it runs, unless the session has its own.
+    ``upkeep`` is work that must not wait for input: it is done once per interval, and at the end.
     """
 
     spark: SparkSession
@@ -40,6 +41,7 @@ class StreamJob:
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
     defaults: Mapping[str, str] = field(default_factory=STATE_DEFAULTS.copy)
+    upkeep: Callable[[], None] = lambda: None
 
     def run(self, every: str | None = None) -> None:
         """Run a batch ``every`` interval until stopped, or by default work off what has arrived."""
@@ -48,9 +50,15 @@ class StreamJob:
             writer = self.writer.trigger(**trigger)
             query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
             try:
-                query.awaitTermination()
+                while not query.awaitTermination(self._seconds(every)) and every:
+                    self.upkeep()
             finally:
                 query.stop()
+            self.upkeep()
+
+    def _seconds(self, interval: str | None) -> int | None:
+        length = "SELECT unix_seconds(timestamp_seconds(0) + CAST(:length AS INTERVAL))"
+        return interval and max(self.spark.sql(length, {"length": interval}).first()[0], 1)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, and return the table."""
@@ -75,6 +83,15 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str) -> Stre
     return StreamJob(spark, folder, writer, lambda: table.read().drop(_BATCH))
 
 
+def keep_latest(
+    rows: DataFrame, keys: Sequence[str], version: Sequence[str], folder: str
+) -> StreamJob:
+    """Merge a stream's rows into a table that keeps each key's greatest version; needs no state."""
+    table = KeyedTable(rows.sparkSession, f"{folder}/table", rows.schema, keys, version)
+    writer = rows.writeStream.foreachBatch(lambda batch, n: table.merge(batch, f"batch-{n}"))
+    return StreamJob(rows.sparkSession, folder, writer, table.read, defaults={})
+
+
 def append_once(rows: DataFrame, folder: str) -> StreamJob:
     """Append a stream's rows to a Parquet table; the sink's own log hides unfinished batches."""
     spark, path = rows.sparkSession, f"{folder}/table"

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from deskflow.operators.batches import batch_layout
 from deskflow.operators.headers import column_findings, misspelt_columns
 from deskflow.schema import CSV_FILES, LINE_KEY, TEXT_FIELDS, TRADE_FIELDS
 from deskflow.sources.bronze import FileReader
@@ -91,7 +92,7 @@ def test_any_text_parses_as_a_plain_walk_does_wherever_it_is_cut(load, segment_b
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_a_large_archived_file_is_parsed_by_several_tasks(awkward, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr("deskflow.sources.bronze._BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("deskflow.runtime.BROADCAST_BYTES", broadcast_bytes)
     contents = {"large.csv": csv_text(*[{}] * 400), "small.csv": csv_text({})}
     archive = awkward.createDataFrame([(n, at(), text) for n, text in contents.items()], CSV_FILES)
     loaded = FileReader(segment_bytes=1_000).load(archived_files(archive))
@@ -99,6 +100,20 @@ def test_a_large_archived_file_is_parsed_by_several_tasks(awkward, monkeypatch,
     assert max(map(len, loaded.lines.rdd.glom().collect())) < 200
 
 
+def test_a_record_of_many_segments_loads_whole(load):
+    notes = ["short", "a, line\n" * 2_000, "x" * 20_000]
+    content = "notes\n" + "".join(f'"{note}"\n' for note in notes)
+    loaded = load({"a.csv": content}, segment_bytes=100)
+    assert_rows(loaded.lines.select("line_no", "notes"), enumerate(notes, 1))
+
+
+def test_the_layout_of_a_batch_passes_over_files_without_lines(load):
+    contents = {"b.csv": csv_text({"trade_id": "B"}), "a.csv": csv_text({}, {})}
+    loaded = load(contents | {"ab.csv": csv_text()})
+    expected = [("a.csv", "csv", 2, 1, "T1"), ("b.csv", "csv", 1, 3, "B")]
+    assert_rows(batch_layout(loaded.files, loaded.lines), expected)
+
+
 def test_restored_files_stay_inside_their_folder(spark, tmp_path):
     archive = spark.createDataFrame([("../a.csv", at(), "x"), ("b.csv.gz", at(), "y")], CSV_FILES)
     restore_files(archived_files(archive), str(tmp_path / "landing"))

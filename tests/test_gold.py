@@ -2,6 +2,9 @@
 
 from datetime import date
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from deskflow.operators import cost_basis, pnl, positions, reconciliation, run_history
 from deskflow.operators.gold import gold_datasets, gold_totals
 from deskflow.operators.measures import measure
@@ -57,10 +60,12 @@ def test_a_given_snapshot_date_labels_and_does_not_filter(spark):
     assert_rows(snapshot.select("net_position", "as_of_date"), [(100, long_ago)])
 
 
-def test_a_position_too_large_to_hold_is_null_and_stops_nothing(spark):
+def test_a_position_too_large_to_hold_is_reported_with_its_instrument(spark):
     absurd = {"quantity": 2**63 - 1, "symbol": "BIG"}
-    stored = gold_datasets(gold_totals(bookings(spark, absurd, absurd, {})))["net_positions"]
-    assert_rows(stored.select("symbol", "net_position"), [("BIG", None), ("QRX", 100)])
+    with pytest.raises(SparkRuntimeException, match=f"buy_qty of .*BIG.* too large: {2**64 - 2}"):
+        positions.net_positions(measure(bookings(spark, absurd, absurd, {}))).collect()
+    reversed_in_time = bookings(spark, absurd, absurd, absurd | {"quantity": 1 - 2**63}).coalesce(1)
+    assert positions.net_positions(measure(reversed_in_time)).first().buy_qty == 2**63 - 1
 
 
 def test_a_stray_date_adds_one_month_end(spark):
@@ -117,4 +122,4 @@ def test_a_summary_names_the_follow_up_that_each_finished_run_needs(spark):
         assert f"- **Follow-up:** {follow_up}" in row.summary
         assert "- **File:** /landing/trades_a.csv" in row.summary
     assert "10 bronze, 9 valid, 1 rejected" in summaries[1].summary
-    assert "- **Error:** lost / again\n" in summaries[-1].summary
+    assert "- **Error:** lost / again (1 repeated line(s) left out)\n" in summaries[-1].summary

@@ -8,8 +8,10 @@ from functools import cache
 from itertools import combinations
 from operator import itemgetter
 
+from pyspark.sql import functions as F
+
 from deskflow.queries import files, gold, history, silver, surveillance, trading
-from deskflow.schema import LINE_KEY, SIDES, TRADE_FIELDS
+from deskflow.schema import LINE_KEY, RUN_TABLES, SIDES, TRADE_FIELDS
 from tests import plain
 from tests.compare import assert_rows, tuples
 
@@ -228,3 +230,33 @@ def test_every_finished_run_gets_a_summary(on_all_tables):
         assert not finished
 
     on_all_tables(check)
+
+
+def test_run_record_verdicts(on_all_tables):
+    def brute_force(data_dir):
+        for name, file in plain.csv_files(data_dir, "trades_*.csv").items():
+            if file.problem:
+                yield f"/landing/{name}", "failed", True, *[None] * 6
+                continue
+            valid = plain.valid(file.lines, file.header)
+            counts = [len(file.lines), len(valid), len(file.lines) - len(valid)]
+            sizes = [*counts, sum(map(plain.warns, valid)), *[len(valid)] * 5]
+            empty = [table for table, size in zip(RUN_TABLES, sizes) if not size]
+            yield f"/landing/{name}", "success", True, empty, not empty, *counts, True
+
+    def query(spark, data_dir):
+        names_both = F.contains("summary", "source_file") & F.contains("summary", "status")
+        return files.run_record_verdicts(spark, data_dir).withColumn("summary", names_both)
+
+    on_all_tables(agrees(query, brute_force))
+
+
+def test_silver_extra_columns(on_all_tables):
+    def brute_force(data_dir):
+        keys = plain.bronze_rows(readable(data_dir), [])
+        lines = [line for file in readable(data_dir).values() for line in file.lines]
+        for key, line, tags in zip(keys, lines, plain.tags(lines)):
+            extras = (name for name in line if name not in TRADE_FIELDS and not tags)
+            yield from ((*key, name, plain.strip(line[name])) for name in extras)
+
+    on_all_tables(agrees(files.silver_extra_columns, brute_force))

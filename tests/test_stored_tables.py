@@ -1,6 +1,6 @@
 """Tables that are kept up to date, and what they hold after a stop or a repeat."""
 
-from contextlib import contextmanager
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -8,38 +8,29 @@ import pytest
 
 from deskflow import filesystem
 from deskflow.operators.batches import split_by_arrival
-from deskflow.plans.batch import run_silver
-from deskflow.plans.config import SilverConfig
+from deskflow.operators.validation import flag_lines
+from deskflow.plans.audit import AuditTrail
+from deskflow.plans.batch import run_silver, silver_datasets
+from deskflow.plans.config import BronzeConfig, GoldConfig, RunConfig, SilverConfig
 from deskflow.plans.replay import replay_rejected
 from deskflow.plans.restatement import DailyPnl
 from deskflow.plans.silver_store import SilverStore
 from deskflow.plans.trade_book import PositionLedger, TradeBook
+from deskflow.plans.withdrawal import withdraw_files
 from deskflow.sinks.batch_tables import BatchTable, KeyedTable
-from tests.builders import at, bookings, corrections, lines
+from deskflow.sinks.datasets import ParquetFolder
+from tests.builders import at, bookings, corrections, history, lines
 from tests.compare import assert_rows
-
-
-@contextmanager
-def stopped_at(operation: str, path_part: str = ""):
-    """Runs a block that is stopped when it tries the file ``operation`` on a matching target."""
-    carry_out = getattr(filesystem, operation)
-
-    def stop_there(spark, *paths):
-        if path_part in paths[-1]:
-            raise InterruptedError
-        carry_out(spark, *paths)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(filesystem, operation, stop_there)
-        yield
+from tests.stops import stopped_at
 
 
 def test_a_batch_counts_once_it_is_committed_and_only_once(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     assert table.read().isEmpty()
     table.append(spark.range(1), "first")
-    with stopped_at("create_marker"):
+    with stopped_at("create_marker", "/commits/"):
         table.replace(spark.range(5), "second")
+    (tmp_path / "commits" / "1").mkdir()
     table.append(spark.range(1), "first")
     assert_rows(table.read(), [(0,)])
     table.replace(spark.range(7, 8), "second")
@@ -53,11 +44,48 @@ def test_a_batch_counts_once_it_is_committed_and_only_once(spark, tmp_path):
 def test_a_keyed_table_keeps_the_greatest_version_through_compaction(spark, tmp_path):
     schema = "key string, version int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["version"], compact_after=2)
-    batches = [[("a", 2), ("b", 1)], [("a", 1), ("c", 1)], [("b", 3), ("a", 0)]]
+    batches = [[("a", 2), ("b", 1)], [("a", 1), ("c", 1)], [("b", 3), ("b", 2), ("a", 0)]]
     for label, rows in enumerate(batches):
         table.merge(spark.createDataFrame(rows, schema), str(label))
-    assert table.labels() == ["0", "1", "1-compacted", "2"]
+    assert list(table.change_labels()) == ["2", "1", "0"]
+    assert table.holds("1-compacted") and (table.commit_count(), table.change_count()) == (4, 1)
     assert_rows(table.read(), [("a", 2), ("b", 3), ("c", 1)])
+    assert_rows(table.read_batch("2"), [("a", 0), ("b", 3)])
+
+
+def test_a_late_batch_lists_and_reads_no_more_than_an_early_one(spark, tmp_path, monkeypatch):
+    list_names, listed, costs = filesystem.list_names, [], []
+
+    def counted_listing(*arguments):
+        listed.append(list_names(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(filesystem, "list_names", counted_listing)
+    for batch in range(9):
+        listed.clear()
+        trail = AuditTrail(spark, str(tmp_path), compact_after=3)
+        trail.append(history(spark, {"entry_id": batch}), f"batch-{batch}")
+        folders = {os.path.dirname(file) for file in trail.live.read().inputFiles()}
+        costs.append((len(listed), sum(map(len, listed)), len(folders)))
+    assert costs[7:] == costs[4:6] and costs[-1][-1] == 4
+    assert (trail.live.read().count(), trail.read().count()) == (4, 9)
+
+
+@pytest.mark.parametrize("stop", ["/archive/commits/", "/live/commits/"])
+def test_a_stopped_compaction_loses_and_doubles_no_record(spark, tmp_path, stop):
+    trail = AuditTrail(spark, str(tmp_path))
+    attempts = [{"status": "failed"}, {}, {"status": "error"}, {}, {"source_file": "b"}]
+    records = history(spark, *attempts)
+    trail.append(records.where("entry_id <= 3"), "first")
+    with stopped_at("create_marker", stop):
+        trail.compact()
+    assert_rows(trail.read().select("entry_id"), zip([1, 2, 3]))
+    trail.append(records.where("entry_id > 3"), "second")
+    trail.compact()
+    trail.compact()
+    assert_rows(trail.archived().select(records.columns), records.where("entry_id <= 3"))
+    assert_rows(trail.live.read().select("entry_id"), zip([4, 5]))
+    assert len(trail.live.read().inputFiles()) == 1
 
 
 def test_a_backlog_is_cut_without_losing_or_splitting_a_unit(spark):
@@ -105,6 +133,31 @@ def test_a_replay_moves_each_recovered_line_once(spark, tmp_path, stop):
     assert_rows(warnings, [(2, " sELL")])
 
 
+def test_a_stopped_withdrawal_ends_as_if_the_file_had_never_come(spark, tmp_path):
+    folder = str(tmp_path)
+    config = RunConfig(
+        bronze=BronzeConfig(folder),
+        silver=SilverConfig(folder, False),
+        gold=GoldConfig(folder, ["positions"], report_format=None),
+    )
+    earlier = [{"source_file": "0.csv", "trade_id": "C", "broker": ""}]
+    wrong = [{"trade_id": trade_id, "broker": ""} for trade_id in ("A", "B", "C", None)]
+    blocked = [{"trade_id": "A", "broker": ""}] * 2
+    blocked += [{"trade_id": "B", "side": "?"}, {"trade_id": None}]
+    batch = lines(spark, *earlier, *wrong, *({"source_file": "b.csv"} | line for line in blocked))
+    run_silver(ParquetFolder(folder).write("bronze_trades", batch).rows, config.silver)
+    with stopped_at("rename", "/rejected_trades"):
+        withdraw_files(spark, config, ["a.csv"])
+    withdraw_files(spark, config, ["a.csv", "unknown.csv"])
+
+    remaining = batch.where("source_file <> 'a.csv'")
+    afresh = {"bronze_trades": remaining, **silver_datasets(flag_lines(remaining))}
+    for name, rows in afresh.items():
+        expected = rows.drop("ingested_at")
+        assert_rows(spark.read.parquet(f"{folder}/{name}").drop("ingested_at"), expected)
+    assert_rows(spark.read.parquet(f"{folder}/net_positions").select("buy_qty"), [(300,)])
+
+
 def test_positions_follow_a_book_through_late_changes_stops_and_compaction(spark, tmp_path):
     book = TradeBook(spark, f"{tmp_path}/book", compact_after=2)
     ledger = PositionLedger(spark, f"{tmp_path}/positions")

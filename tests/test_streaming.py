@@ -1,5 +1,7 @@
 """The streams give the batch result in any order and batching, and across stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -8,13 +10,14 @@ import pytest
 
 from deskflow.plans.file_runs import FileRuns
 from deskflow.queries import streams
-from deskflow.sources.tables import stream_table
+from deskflow.sources.tables import BATCH_BYTES_SETTING, stream_table
 from deskflow.streaming import corrections, monitors
 from deskflow.streaming.file_ingest import file_ingest
-from deskflow.streaming.jobs import STATE_DEFAULTS
-from tests.builders import csv_text, write_files
+from deskflow.streaming.jobs import STATE_DEFAULTS, StreamJob, append_once
+from tests.builders import bookings, csv_text, write_files
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_tables import odd_tables, write_tables
+from tests.stops import stopped_at
 
 BOOKINGS, FEED = "booked_trades", "trade_corrections"
 JOBS = [
@@ -74,3 +77,45 @@ def test_each_landing_file_counts_once(spark, tmp_path):
         zip([*first, "trades_2.csv"], ["success", "failed", "success"]),
     )
     assert [runs.table(name).count() for name in ("silver_valid", "silver_rejected")] == [2, 1]
+
+
+def test_a_mended_file_counts_once_without_any_arrival_and_across_a_stop(spark, tmp_path):
+    landing, folder = tmp_path / "landing", str(tmp_path / "job")
+
+    def deliver(**contents):
+        return file_ingest(spark, write_files(landing, contents), folder, "*").catch_up()
+
+    # The damaged files are made up for the test.
+    assert deliver(broken='"', empty="", hopeless='"').isEmpty()
+    with stopped_at("create_marker", "/pnl/commits/"):
+        deliver(broken=csv_text({}, {}), empty=csv_text({}))
+    assert_rows(deliver().select("trade_count"), [(3,)])
+    assert_rows(
+        FileRuns(spark, folder).audit.read().select("source_file", "status", "reconciled"),
+        [(name, "failed", None) for name in ("broken", "empty", "hopeless")]
+        + [(name, "success", True) for name in ("broken", "empty")],
+    )
+
+
+def test_a_running_stream_does_its_upkeep_while_nothing_arrives(spark, tmp_path):
+    silent = spark.readStream.text(write_files(tmp_path / "in", {})).writeStream.format("noop")
+    calls = []
+    job = StreamJob(spark, str(tmp_path), silent, lambda: None, upkeep=lambda: calls.append(1))
+    with ThreadPoolExecutor() as pool:
+        running, deadline = pool.submit(job.run, "1 second"), time.monotonic() + 60
+        while len(calls) < 2 and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+    running.result()
+    assert len(calls) > 2
+
+
+def test_a_backlog_is_drained_in_batches_of_bounded_size(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    for _ in range(3):
+        bookings(session, {}).coalesce(1).write.parquet(f"{tmp_path}/{BOOKINGS}.parquet", "append")
+    job = append_once(stream_table(session, str(tmp_path), BOOKINGS), str(tmp_path))
+    assert job.catch_up().count() == 3
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
