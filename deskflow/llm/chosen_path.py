@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from deskflow.llm.arrays import places_in, run_bounds, scramble, text_portions, whole_runs
 from deskflow.llm.clusters import merge_roots
 from deskflow.llm.words import Words
-from deskflow.llm.workspace import Store
+from deskflow.llm.workspace import Store, broadcast_if_few
 from deskflow.runtime import union_by_name
 
 SKETCH_SIZE = 128
@@ -118,7 +118,8 @@ class ChosenPaths:
             nodes = store(crowd.groupBy("node").agg(F.min("doc_id").alias("anchor"), is_dense))
             crowd = crowd.select("node", "doc_id").join(nodes, "node")
             groups.append(crowd.where("is_dense").select("anchor", "doc_id"))
-            parents = crowd.where("NOT is_dense").select("node", "doc_id").join(sketches, "doc_id")
+            branching = broadcast_if_few(crowd.where("NOT is_dense").select("node", "doc_id"))
+            parents = store(sketches.join(branching, "doc_id"))
         by_node = union_by_name(leaves).repartition("node").sortWithinPartitions("node", "doc_id")
         groups.append(by_node.mapInArrow(self._compare_leaves, "anchor long, doc_id long"))
         return union_by_name(groups).distinct()

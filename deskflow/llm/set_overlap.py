@@ -68,15 +68,14 @@ class ExactLinks:
         all. In a larger one it connects the *core* of near copies in linear time, and only the
         pairs with a member outside the core remain to be compared.
         """
-        wanted = broadcast_if_few(store(groups.select("doc_id").distinct()))
-        texts = store(docs.join(wanted, "doc_id", "semi"))
+        texts = store(docs.join(broadcast_if_few(groups.select("doc_id")), "doc_id", "semi"))
         tiles = groups.groupBy("anchor").agg(self._tiles(F.lit(True)).alias("tiles"))
         large = store(tiles.where("tiles > 1"))
-        found = store(self._compare(self._single_tiles(groups, large), texts))
+        found = self._compare(self._single_tiles(groups, large), texts, store)
         if not large.isEmpty():
             members = groups.join(large, "anchor", "semi")
             rest = self._tile_pairs(members, found.join(large, "anchor", "semi"), store)
-            found = found.unionByName(store(self._compare(rest, texts)))
+            found = found.unionByName(self._compare(rest, texts, store))
         return found.selectExpr("doc_id AS node", "root AS peer")
 
     def _tiles(self, counts: Column) -> Column:
@@ -114,11 +113,11 @@ class ExactLinks:
             .select("anchor", "doc_id", F.sort_array(F.array(own, "partner")).alias("tiles"))
         )
 
-    def _compare(self, placed: DataFrame, texts: DataFrame) -> DataFrame:
+    def _compare(self, placed: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
         """For each linked member of a block, the smallest id that it reaches in there."""
         blocks = placed.select(F.xxhash64("anchor", "tiles").alias("block"), "anchor", "doc_id")
-        return (
-            blocks.join(texts, "doc_id")
+        return store(
+            texts.join(broadcast_if_few(store(blocks)), "doc_id")
             .repartition("block")
             .sortWithinPartitions("block", "doc_id")
             .mapInArrow(self._compare_blocks, "anchor long, doc_id long, root long")
