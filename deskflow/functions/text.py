@@ -5,9 +5,12 @@ no-break spaces, and a cast takes ``5d``, ``nan`` or ``2026-03`` for a value. No
 of these expressions fail, with or without ANSI mode.
 
 They run on every field of every line, so each first tries the text as it is, and strips and
-examines only the unusual ones. They are composed as SQL, which reaches the JVM in one call.
+examines only the unusual ones. They are composed as SQL, which reaches the JVM in one call, and are
+kept, because a stream or a loop over batches asks for the same ones again and again.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +60,7 @@ def _number(text: str) -> str:
     return f"if({is_usual}, try_cast({text} AS DOUBLE), {_once_stripped(text, unusual)})"
 
 
+@cache
 def strip(column: str) -> Column:
     """The text without Unicode white space at either end."""
     text = quoted(column)
@@ -70,17 +74,20 @@ def strip_values(column: str) -> Column:
     return F.expr(f"transform_values({quoted(column)}, (name, text) -> {_trimmed('text')})")
 
 
+@cache
 def is_blank(column: str) -> Column:
     """Whether the text is empty once stripped. Null is absent, not blank."""
     text = quoted(column)
     return F.expr(f"NOT ({_starts_with_visible_ascii(text)} <=> true) AND {_trimmed(text)} <=> ''")
 
 
+@cache
 def to_number(column: str) -> Column:
     """The double that the text spells in ASCII decimal notation or as infinity, else null."""
     return F.expr(_number(quoted(column)))
 
 
+@cache
 def to_whole(column: str) -> Column:
     """The number in the text as a bigint if it has no fraction and fits, else null.
 
@@ -101,6 +108,7 @@ def to_whole(column: str) -> Column:
     return F.expr(f"if({is_usual}, try_cast({text} AS BIGINT), {_once_stripped(text, unusual)})")
 
 
+@cache
 def to_date(column: str) -> Column:
     """The real day that the text spells as year-month-day, optionally at midnight, else null."""
 

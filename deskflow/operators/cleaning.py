@@ -1,6 +1,7 @@
 """From bronze text to typed silver trades."""
 
 from datetime import datetime, timezone
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ def parse(lines: DataFrame) -> DataFrame:
     return lines.withColumns(parsed).withColumn("_units", units)
 
 
+@cache
+def _titled_side() -> Column:
+    side = F.col("_side")
+    return F.when(side.isin(*SIDES), side).otherwise(title_case(side))
+
+
 def clean(lines: DataFrame, **as_received: Column) -> DataFrame:
     """Strip all text, extra columns included, type the numbers and dates, and add ``notional``.
 
@@ -37,10 +44,9 @@ def clean(lines: DataFrame, **as_received: Column) -> DataFrame:
     """
     strippers = {"string": strip, "map<string,string>": strip_values}
     text = [(name, kind) for name, kind in lines.dtypes if kind in strippers]
-    side = F.col("_side")
     cleaned = {name: strippers[kind](name) for name, kind in text if name not in LINE_KEY}
     cleaned |= {field: F.col(f"_{field}") for field in _TYPED_FIELDS}
-    cleaned["side"] = F.when(side.isin(*SIDES), side).otherwise(title_case(side))
+    cleaned["side"] = _titled_side()
     typed = parse(lines).withColumns(cleaned | as_received).drop(*PARSED)
     return typed.withColumn("notional", notional())
 

@@ -5,6 +5,7 @@ up from single trades, from pre-aggregated totals, or from a stored total plus a
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,23 +18,27 @@ _AMOUNTS = ("buy_notional", "sell_notional", "total_notional")
 _COUNTS = ("trade_count", "booking_count")
 
 
+@cache
+def _measures() -> dict[str, Column]:
+    return {
+        "has_trader": F.isnotnull("trader"),
+        "buy_qty": F.coalesce(on_side("Buy", F.col("quantity")), F.lit(0)),
+        "sell_qty": F.coalesce(on_side("Sell", F.col("quantity")), F.lit(0)),
+        "buy_notional": on_side("Buy", notional()),
+        "sell_notional": on_side("Sell", notional()),
+        "total_notional": notional(),
+        "trade_count": F.isnotnull("trade_id").cast("bigint"),
+        "booking_count": F.lit(1),
+    }
+
+
 def measure(trades: DataFrame) -> DataFrame:
     """Add the measures of each typed trade. ``trade_count`` counts only trades with an id."""
-    return trades.withColumns(
-        {
-            "has_trader": F.isnotnull("trader"),
-            "buy_qty": F.coalesce(on_side("Buy", F.col("quantity")), F.lit(0)),
-            "sell_qty": F.coalesce(on_side("Sell", F.col("quantity")), F.lit(0)),
-            "buy_notional": on_side("Buy", notional()),
-            "sell_notional": on_side("Sell", notional()),
-            "total_notional": notional(),
-            "trade_count": F.isnotnull("trade_id").cast("bigint"),
-            "booking_count": F.lit(1),
-        }
-    )
-
-
-def _totals(keys: Sequence[str]) -> list[Column]:
+    return trades.withColumns(_measures())
+
+
+@cache
+def _totals(*keys: str) -> list[Column]:
     """Quantities are summed exactly; one too large for a bigint is an error that names its key."""
 
     def quantity(name: str) -> Column:
@@ -47,7 +52,7 @@ def _totals(keys: Sequence[str]) -> list[Column]:
 
 def roll_up(measures: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
     """Total the measures, and any ``others``, per key. Rows with a null key are left out."""
-    return measures.where(present(*keys)).groupBy(*keys).agg(*_totals(keys), *others)
+    return measures.where(present(*keys)).groupBy(*keys).agg(*_totals(*keys), *others)
 
 
 def condense(measures: DataFrame, by: Sequence[str] = (), per_trader: bool = True) -> DataFrame:
@@ -61,7 +66,7 @@ def condense(measures: DataFrame, by: Sequence[str] = (), per_trader: bool = Tru
     if per_trader:
         grouped = measures.groupingSets([keys, [*by, "trader"]], *keys, "trader")
     named = [*by, *INSTRUMENT, *["trader"] * per_trader]
-    return grouped.agg(*_totals(named), F.max("trade_date").alias("trade_date"))
+    return grouped.agg(*_totals(*named), F.max("trade_date").alias("trade_date"))
 
 
 def money(name: str, amount: Column | None = None) -> Column:

@@ -32,24 +32,27 @@ def mark_repeats(lines: DataFrame, per_file: bool = False, recall: Sequence[str]
     copies = Crowds.among(lines, text) if may_have_copies else Crowds(text)
 
     line = F.struct(*LINE_KEY)
-    marked = _with_least(lines, lines, ids, F.struct(line.alias("_line"), *recall), "_first")
+    own = F.struct(line.alias("_line"), *recall)
+    marked = _with_least(lines, lines, ids, own, "_first")
     marked = _with_least(marked, lines, copies, line, "_original")
-    first, original = F.col("_first"), F.col("_original")
+    original = F.col("_original")
     by_text_or_line = F.when(original.isNull(), F.xxhash64(*text)).otherwise(F.xxhash64(line))
-    marked = marked.withColumn("_lane", F.when(first.isNotNull(), by_text_or_line))
+    lane = F.when(F.isnotnull("_first"), by_text_or_line).otherwise(F.xxhash64(*trade))
 
-    same_id = Window.partitionBy(*trade, "_lane").orderBy(*LINE_KEY)
-    same_text = Window.partitionBy(*trade, "_lane", *text).orderBy("line_no")
-    recalled = [
-        F.nvl2(first, first[name], F.first(name).over(same_id)).alias(f"first_{name}")
-        for name in recall
-    ]
-    return marked.select(
-        "*",
-        F.coalesce(line != first["_line"], F.row_number().over(same_id) > 1).alias("is_repeat"),
-        *recalled,
-        F.coalesce(line != original, F.row_number().over(same_text) > 1).alias("is_copy"),
-    ).drop("_first", "_original", "_lane")
+    # The lane leads the sort, as a number is quicker to compare than ids that all begin alike.
+    # Within an id, the order puts each copy right behind its original.
+    same_id = Window.partitionBy("_lane", *trade).orderBy(*text, "line_no")
+    whole_id = same_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    follows_its_like = F.lag(F.struct(*text)).over(same_id).eqNullSafe(F.struct(*text))
+    compared = marked.withColumn("_lane", lane).withColumns(
+        {
+            "_first": F.coalesce("_first", F.min(own).over(whole_id)),
+            "is_copy": F.coalesce(line != original, follows_its_like),
+        }
+    )
+    recalled = (F.col("_first")[name].alias(f"first_{name}") for name in recall)
+    is_repeat = (line != F.col("_first._line")).alias("is_repeat")
+    return compared.select(*map(quoted, lines.columns), is_repeat, *recalled, "is_copy")
 
 
 def _text_columns(lines: DataFrame) -> list[Column]:

@@ -5,7 +5,7 @@ never null. A new rule is one more entry here.
 """
 
 from collections.abc import Collection, Iterable, Mapping
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -61,11 +61,13 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
+@cache
 def is_faulty() -> Column:
     """Whether the line breaks a hard rule. Being a repeat is not a fault of the line itself."""
     return any_of(hard_rules().values())
 
 
+@cache
 def is_doubtful() -> Column:
     """Whether the line breaks a soft rule."""
     return any_of(soft_rules().values())

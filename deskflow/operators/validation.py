@@ -5,8 +5,9 @@ Lines need a unique ``(source_file, line_no)``. Of several lines with one unstri
 """
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.operators import rules
@@ -17,6 +18,7 @@ from deskflow.schema import LINE_KEY, TRADE_FIELDS
 
 ISSUES = "validation_issues"
 VERDICT = (ISSUES, "is_valid", "has_warning")
+_REPEATS = ("exact_duplicate", "duplicate_trade_id")
 
 
 def valid_trades(lines: DataFrame) -> DataFrame:
@@ -25,11 +27,23 @@ def valid_trades(lines: DataFrame) -> DataFrame:
     This takes one scan and one shuffle. Lines are judged and typed before the shuffle, so that
     it moves only the typed columns that the job goes on to use.
     """
-    as_received = {"_raw_id": F.col("trade_id"), "_faulty": rules.is_faulty()}
-    firsts = first_per_key(clean(lines, **as_received), ["_raw_id"], LINE_KEY)
+    # The hash leads the sort, as a number is quicker to compare than ids that all begin alike.
+    ids = {"_id_hash": F.xxhash64("trade_id"), "_raw_id": F.col("trade_id")}
+    as_received = {**ids, "_faulty": rules.is_faulty()}
+    firsts = first_per_key(clean(lines, **as_received), list(ids), LINE_KEY)
     return firsts.where("NOT _faulty").drop(*as_received)
 
 
+@cache
+def _issues(may_be_absent: tuple[str, ...]) -> Column:
+    """All reasons of a parsed line whose repeats are marked."""
+    is_repeat = F.col("is_repeat")
+    if "trade_id" in may_be_absent:
+        is_repeat &= F.isnotnull("trade_id")
+    repeats = dict(zip(_REPEATS, (F.col("is_copy"), is_repeat)))
+    return rules.reasons(repeats | rules.hard_rules(may_be_absent))
+
+
 def flag_lines(lines: DataFrame, per_file: bool = False, null_is_absent: bool = False) -> DataFrame:
     """Add ``validation_issues``, ``is_valid`` and ``has_warning`` to every line.
 
@@ -40,16 +54,10 @@ def flag_lines(lines: DataFrame, per_file: bool = False, null_is_absent: bool =
     absent = [field for field in TRADE_FIELDS if field not in lines.columns]
     lines = lines.withColumns({field: F.lit(None).cast("string") for field in absent})
     may_be_absent = TRADE_FIELDS if null_is_absent else tuple(absent)
-
-    is_repeat = F.col("is_repeat")
-    if "trade_id" in may_be_absent:
-        is_repeat &= F.isnotnull("trade_id")
-    repeats = {"exact_duplicate": F.col("is_copy"), "duplicate_trade_id": is_repeat}
-
     is_valid = F.col(ISSUES) == ""
     return (
         parse(mark_repeats(lines, per_file))
-        .withColumn(ISSUES, rules.reasons(repeats | rules.hard_rules(may_be_absent)))
+        .withColumn(ISSUES, _issues(may_be_absent))
         .drop("is_copy", "is_repeat", *PARSED)
         .withColumns({"is_valid": is_valid, "has_warning": is_valid & rules.is_doubtful()})
     )
@@ -82,6 +90,15 @@ def reason_counts(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+@cache
+def reason_totals() -> list[Column]:
+    """An aggregate per possible reason, named after it, that counts the flagged lines with it."""
+    return [
+        F.count_if(F.col(ISSUES).contains(rules.reason(tag))).alias(rules.REASON_PREFIX + tag)
+        for tag in (*_REPEATS, *rules.hard_rules(TRADE_FIELDS))
+    ]
+
+
 def warning_summary(flagged: DataFrame) -> DataFrame:
     """Per soft rule, the valid lines that break it and the number of files they came in."""
     broken = (F.when(condition, tag) for tag, condition in rules.soft_rules().items())

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.operators import validation
@@ -121,18 +121,18 @@ def silver_datasets(flagged: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _rejection_totals(judged: DataFrame) -> dict[str, int]:
-    one_row_per_rule = validation.reason_counts(judged).select("reason", "line_count").collect()
-    return dict(sorted(one_row_per_rule))
-
-
 def run_silver(lines: DataFrame, config: SilverConfig) -> SilverResult:
-    """Validate ``lines`` once and write the three silver datasets, unless the gate stops it."""
-    flagged = checkpointed(validation.flag_lines(lines))
-    if config.fail_on_validation_error and (totals := _rejection_totals(flagged)):
-        raise ValidationFailed(totals)
+    """Validate ``lines`` once and write the three silver datasets, unless the gate stops it.
+
+    The reasons are counted while the lines are judged, so the gate needs no pass of its own.
+    """
+    counts = Observation()
+    flagged = validation.flag_lines(lines).observe(counts, *validation.reason_totals())
+    flagged = checkpointed(flagged)
+    rejections = {reason: count for reason, count in sorted(counts.get.items()) if count}
+    if config.fail_on_validation_error and rejections:
+        raise ValidationFailed(rejections)
     written = ParquetFolder(config.output_path).write_all(silver_datasets(flagged))
-    rejections = _rejection_totals(written["rejected_trades"].rows)
     for reason, count in rejections.items():
         log.warning("%s: %d row(s)", reason, count)
     return SilverResult(written, rejections)
