@@ -68,13 +68,14 @@ def test_each_landing_file_counts_once(spark, tmp_path):
 
     assert deliver({"other.csv": csv_text({})}).isEmpty()
     first = {"trades_1 + 100%.csv": csv_text({}, {"side": "B"}), "trades_empty.csv": ""}
+    first |= {"trades_[a] {b}*.csv": csv_text()}
     assert_rows(deliver(first), [(-250.0, 1)])
     forget_last_commit(folder)
     assert_rows(deliver({"trades_2.csv": csv_text({"side": "Sell", "price": "3"})}), [(50.0, 2)])
     assert_rows(deliver({}), [(50.0, 2)])
     assert_rows(
         runs.audit.read().select("source_file", "status"),
-        zip([*first, "trades_2.csv"], ["success", "failed", "success"]),
+        zip([*first, "trades_2.csv"], ["success", "failed", "success", "success"]),
     )
     assert [runs.table(name).count() for name in ("silver_valid", "silver_rejected")] == [2, 1]
 
