@@ -74,7 +74,7 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str) -> Stre
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if label in table.labels():
+        if table.holds(label):
             # The table has this batch already, but the state is saved only if it is computed.
             changed.write.format("noop").mode("overwrite").save()
         table.merge(changed.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), label)

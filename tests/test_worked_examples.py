@@ -5,7 +5,9 @@ from decimal import Decimal
 
 import pytest
 
+from deskflow.operators.gold import GOLD_DATASETS
 from deskflow.queries import available_queries
+from deskflow.schema import INSTRUMENT
 from tests.builders import at, bookings, corrections, history, lines
 from tests.compare import assert_rows
 from tests.odd_tables import write_tables
@@ -193,6 +195,153 @@ def test_the_original_of_a_resent_file_is_the_first_to_arrive(ask):
     assert_rows(found, [("a.csv", "z.csv", 1)])
 
 
+def test_a_repeat_may_copy_a_later_line_than_the_first(ask):
+    changed = {"trade_id": None, "source_file": "b.csv", "price": "2.50"}
+    noted = {"trade_id": None, "notes": ""}
+    batch = [{"trade_id": None}, noted, changed, changed, {"trade_id": ""}]
+    assert_rows(
+        ask("duplicate_trade_ids", raw_trades=batch).drop("source_file", "trade_id"),
+        [(2, "a.csv", 1, False, False), (3, "a.csv", 1, False, True), (4, "a.csv", 1, True, True)],
+    )
+
+
+def test_the_profile_tells_absent_blank_padded_and_unparsed_apart(ask):
+    batch = [{"price": text} for text in (None, " ", "\xa07", "7", "1,000", "\u200b")]
+    profile = ask("field_quality_profile", raw_trades=batch)
+    assert_rows(
+        profile.where("field_name IN ('price', 'side')"),
+        [("price", 1, 1, 1, 2, 3, 5), ("side", 0, 0, 0, None, 1, 3)],
+    )
+
+
+def test_a_line_is_seen_before_only_if_its_id_was_in_an_earlier_file(ask):
+    second = [{"trade_id": "T1"}, {"trade_id": "N", "broker": ""}, {"trade_id": "N"}, {}]
+    batch = [{"side": "B"}, *({"source_file": "b.csv"} | line for line in second)]
+    assert_rows(
+        ask("file_quality_scorecard", raw_trades=batch),
+        [("a.csv", 1, 0, 1, 0, 0, 0.0), ("b.csv", 4, 2, 2, 1, 1, 0.5)],
+    )
+
+
+def test_only_a_later_sound_line_fixes_a_faulty_one(ask):
+    bad, good = {"trade_id": "T ", "price": ""}, {"trade_id": "T"}
+    found = ask("rejected_trade_follow_up", raw_trades=[bad, bad, good, good, bad])
+    assert_rows(found.select("line_no", "fixed_line_no"), [(1, 3), (2, 3), (5, None)])
+
+
+def test_a_weekend_does_not_make_a_report_late(ask):
+    friday = dated("2026-01-02", "2026-01-06")
+    batch = [friday, friday | {"received_at": at(days=1)}, friday | {"received_at": at(days=2)}]
+    assert_rows(
+        ask("late_reported_trades", raw_trades=batch).drop("source_file", "trader"),
+        [(2, FRIDAY, 2, False), (3, FRIDAY, 3, True)],
+    )
+
+
+def test_equal_sizes_go_by_symbol_in_the_top_five_and_share_a_rank_in_the_snapshot(ask):
+    sizes = zip("FEDCBA", ["Buy", "Sell"] * 3, (9, 9, 5, 2, 1, 1))
+    batch = [deal(side, str(size), "1", symbol=symbol) for symbol, side, size in sizes]
+    top = ask("top_pnl_symbols", raw_trades=batch).select("position", "symbol", "net_pnl")
+    assert_rows(top, zip(range(1, 6), "EFDCA", (9.0, -9.0, -5.0, 2.0, 1.0)))
+    ranked = ask("positions_ranked", raw_trades=batch).select("symbol", "size_rank")
+    assert_rows(ranked, zip("FEDCBA", (1, 1, 3, 4, 5, 5)))
+
+
+def test_control_totals_show_the_trades_that_a_null_key_or_id_hides(ask):
+    batch = [{}, {"trade_id": None}, {"trader": None}, {"symbol": None}, {"symbol": None}]
+    assert_rows(
+        ask("gold_control_totals", raw_trades=batch).select("dataset", "uncounted"),
+        zip(GOLD_DATASETS, (3, 2, 1, 4, 4)),
+    )
+
+
+def test_daily_figures_run_on_across_quiet_days(ask):
+    book = [deal("Sell", 4, 3, trade_date=WEDNESDAY), deal("Buy", 10, 1, trade_date=FRIDAY)]
+    assert_rows(
+        ask("daily_trader_pnl", booked_trades=book).drop("trader", "currency"),
+        [(FRIDAY, 10.0, 10.0, 10.0, 1), (WEDNESDAY, 12.0, -12.0, -2.0, 1)],
+    )
+    assert_rows(
+        ask("daily_position_history", booked_trades=book).drop(*INSTRUMENT),
+        [(FRIDAY, 0, 10, 0, 10), (WEDNESDAY, 10, 0, 4, 6)],
+    )
+
+
+def test_a_rollup_counts_a_shared_symbol_once(ask):
+    book = [deal("Buy", 3, 1), deal("Sell", 1, 1, trader="Oru Tam")]
+    assert_rows(
+        ask("pnl_rollup", booked_trades=book).drop("currency"),
+        [
+            ("trader", "Equity", TRADER, 3.0, 3.0, 1, 1),
+            ("trader", "Equity", "Oru Tam", 1.0, -1.0, 1, 1),
+            ("asset_class", "Equity", None, 4.0, 2.0, 2, 1),
+            ("currency", None, None, 4.0, 2.0, 2, 1),
+        ],
+    )
+
+
+def test_a_top_position_is_a_share_of_all_open_ones(ask):
+    sizes = {"A": 1, "B": 1, "C": 3, "D": 5}
+    book = [deal("Sell", size, 1, symbol=symbol) for symbol, size in sizes.items()]
+    assert_rows(
+        ask("top_positions_per_trader", booked_trades=book).drop("trader", "currency"),
+        [(1, "D", -5, 0.5), (2, "C", -3, 0.3), (3, "A", -1, 0.1)],
+    )
+
+
+def test_a_day_opens_and_closes_by_booking_time_then_id(ask):
+    book = [deal("?", 1, 4), *(deal("Buy", 2, price, booked_at=at()) for price in (2, 6))]
+    prices = ask("daily_symbol_prices", booked_trades=[*book, deal("Buy", 1, 9, trade_date=FRIDAY)])
+    assert_rows(
+        prices.drop("symbol", "currency"),
+        [(FRIDAY, 9.0, 9.0, 9.0, 9.0, 1, 9.0, None), (MONDAY, 2.0, 6.0, 2.0, 4.0, 5, 4.0, 9.0)],
+    )
+
+
+def test_brokers_with_exactly_equal_notional_share_a_rank(ask):
+    unnamed = [deal("Buy", 1, "0.1", broker=None), deal("Buy", 1, "0.2", broker="")]
+    book = [*unnamed, deal("Buy", 1, "0.3", broker="A"), deal("Buy", 1, "0.15", broker="B")]
+    shares = ask("broker_volume_share", booked_trades=book)
+    expected = [("", 0.4, 1), ("A", 0.4, 1), ("B", 0.2, 3)]
+    assert_rows(shares.select("broker", "notional_share", "broker_rank"), expected)
+
+
+def test_a_symbol_on_exactly_one_line_in_a_hundred_is_heavy(ask):
+    batch = [{"symbol": symbol} for symbol in ["QRX"] * 197 + ["ZED", " ZED", "zed", " ", None]]
+    assert_rows(ask("heavy_hitter_symbols", raw_trades=batch), [("QRX", 197, 200), ("ZED", 2, 200)])
+
+
+def test_a_table_that_was_not_counted_is_not_empty(ask):
+    counts = [{"gold_pnl_summary": 0, "silver_valid": 0, "bronze_trades": 1}, {}, None]
+    found = ask("history_quality_checks", run_history=[{"table_counts": own} for own in counts])
+    assert_rows(found, [(1, 3, ["silver_valid", "gold_pnl_summary"], False), (2, 0, [], True)])
+
+
+def test_a_report_takes_exact_halves_away_from_zero_and_signs_no_zero(ask):
+    book = [deal("Buy", 1, "1234.005"), deal("Buy", 1, "0.00005", symbol="ZED")]
+    assert_rows(
+        ask("formatted_report_export", booked_trades=book).drop(*INSTRUMENT),
+        [
+            ("1,234.01", "-1,234.01", "1.0000", "1,234.0050", "", "1"),
+            ("0.00", "0.00", "1.0000", "0.0001", "", "1"),
+        ],
+    )
+
+
+def test_an_fx_trade_moves_both_its_currencies(ask):
+    book = [deal("Buy", 100, 11, asset_class="FX", symbol="USDSEK", currency="SEK"), {}]
+    assert_rows(
+        ask("currency_exposure", booked_trades=book),
+        [("SEK", 0.0, 1_100.0, -1_100.0, 1), ("USD", 100.0, 250.0, -150.0, 2)],
+    )
+
+
+def test_a_field_is_amended_each_time_that_it_differs_from_the_version_before(ask):
+    feed = [{"quantity": 7}, {"quantity": 7, "broker": None}, {}]
+    found = ask("amended_field_counts", booked_trades=[{}], trade_corrections=feed)
+    assert_rows(found, [("quantity", 2, 1), ("broker", 2, 1)])
+
+
 def test_the_quality_monitor_counts_a_line_once_per_kind_of_fault(ask):
     twice_blank = {"trader": "", "symbol": " ", "side": "buy"}
     arrivals = [{}, twice_blank, {"quantity": "1.5"}, {"settlement_date": "2026-01-04"}]
