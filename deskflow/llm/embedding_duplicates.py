@@ -133,7 +133,7 @@ def _tiled(vectors: DataFrame, axes: np.ndarray, tile_size: int, store: Store) -
 
 
 def _tile_pairs(tiled: DataFrame, threshold: float) -> DataFrame:
-    """``(length, tile, partner)`` both ways round, for tiles that are near on the first axis."""
+    """``(length, tile, partner)`` in both directions, for tiles that are near on the first axis."""
     reach = math.sqrt(2 - 2 * threshold) + _MARGIN
     spans = tiled.groupBy("length", "tile")
     spans = spans.agg(F.min("lead").alias("low"), (F.max("lead") + reach).alias("high"))

@@ -68,7 +68,7 @@ def plan_mix(
     """Decide how often the mix takes each ``(doc_id, text, source)`` row.
 
     The sources share ``budget_share`` of all words by ``weights``: a mapping, in which a missing
-    source weighs nothing, or a sequence that is dealt round the sorted sources. None gets more
+    source weighs nothing, or a sequence that repeats along the sorted sources. None gets more
     than ``max_epochs`` times its size. A source first gives as many complete epochs as fit its
     target. For the rest, its documents draw exponential keys divided by their ``quality`` and are
     taken whole in key order, which ends within half a document of the target.

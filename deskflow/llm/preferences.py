@@ -97,7 +97,7 @@ def format_preferences(
     and ``rejected``, their ``*_ids``, ``chosen_mask`` and ``rejected_mask``. ``status`` is ``ok``,
     ``identical``, or ``one_sided`` if a completion has no trained turn. A pair is one row, on page
     0, unless its turn numbers pass ``page_turns``. Then it comes in pages of that many numbers,
-    which join up in order, so that no conversation is too long for a task.
+    each with a status of its own, which join up in order. So none is too long for a task.
 
     Rows without a pair id or a known side belong to no pair. A repeated row counts once. Turns
     sort by number, a null first, then by role and text. A null role is ``unknown`` and a null text

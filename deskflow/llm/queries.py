@@ -13,7 +13,7 @@ from deskflow.llm.near_duplicates import near_duplicates
 from deskflow.runtime import spread
 
 SHARDS = 40
-# Dealt round the sources in the order of their names.
+# These repeat along the sources, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 _MARKUP = r"(?is)(?:<(head|nav|script|style)\b.*?</\1>|<[^<>]*+>)++"
 

@@ -128,7 +128,7 @@ class SecretModel:
 def train_secret_model(
     findings: DataFrame, max_findings: int = 20_000, dictionary_size: int = 500, seed: int = 0
 ) -> SecretModel:
-    """Learn from reviewed findings: rows of ``find_candidates`` with a boolean ``is_secret``.
+    """Learn from labelled findings: rows of ``find_candidates`` with a boolean ``is_secret``.
 
     A random sample of at most ``max_findings`` is used. The ``dictionary_size`` commonest words
     around them join the built-in ones. Rows without a verdict or a candidate teach nothing, a null

@@ -17,7 +17,7 @@ KEY = "q7Hx2LmZ9wRt4VbN8cYp3JkD"
 DIGEST = hashlib.sha1(b"made up").hexdigest()
 
 
-def reviewed(count, seed):
+def labelled(count, seed):
     """Findings that only their characters, their neighbours or their path tell apart."""
     random = Random(seed)
     for n in range(count):
@@ -40,7 +40,7 @@ def reviewed(count, seed):
 @pytest.fixture(scope="module")
 def model(spark):
     idle = [(None, None, None, None, True), (None, KEY), (None, "", None, None, False)]
-    return train_secret_model(frame(spark, [*reviewed(600, 0), *idle, *idle], FINDINGS))
+    return train_secret_model(frame(spark, [*labelled(600, 0), *idle, *idle], FINDINGS))
 
 
 def test_a_forest_learns_what_no_single_feature_tells(spark):
@@ -55,7 +55,7 @@ def test_a_forest_learns_what_no_single_feature_tells(spark):
 
 
 def test_held_out_findings_are_judged_rightly(spark, model):
-    scored = model.score(frame(spark, reviewed(500, 1), FINDINGS))
+    scored = model.score(frame(spark, labelled(500, 1), FINDINGS))
     assert scored.where("(probability >= 0.5) = is_secret").count() >= 490
 
 
@@ -82,7 +82,7 @@ def test_odd_rows_have_their_stated_results(spark, model, capsys):
     assert scan_secrets(documents(spark, []), model, F.col("source")).isEmpty()
 
 
-def test_without_reviewed_findings_no_candidate_is_dismissed(spark):
+def test_without_labelled_findings_no_candidate_is_dismissed(spark):
     untaught = train_secret_model(frame(spark, [], FINDINGS))
     report = scan_secrets(documents(spark, [(1, KEY)]), untaught, F.col("source"))
     assert_rows(report.select("probability", "is_secret"), [(0.5, True)])
