@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from deskflow.llm.sampling import uniform
+
 # The distribution function of a Poisson count with mean one: how often a bootstrap takes a row.
 _POISSON = (0.3679, 0.7358, 0.9197, 0.9810, 0.9963)
 _FEATURE_SHARE = 0.35
@@ -47,17 +49,13 @@ class Forest:
         return F.expr(" + ".join(votes)) / len(self.trees)
 
 
-def _uniform(*sources: Column | str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(*sources), 11) / 2.0**53
-
-
 def _best_splits(
     reached: DataFrame, features: Sequence[str], min_leaf: int, seed: int
 ) -> list[Row]:
     """For each node, the cut with the least Gini impurity among a random share of the features."""
     histograms = (
         reached.unpivot(["tree", "node", "times", "hits"], list(features), "feature", "bound")
-        .where(_uniform("tree", "node", "feature", F.lit(seed)) < _FEATURE_SHARE)
+        .where(uniform("tree", "node", "feature", F.lit(seed)) < _FEATURE_SHARE)
         .groupBy("tree", "node", "feature", "bound")
         .agg(F.sum("times").alias("times"), F.sum("hits").alias("hits"))
     )
@@ -95,7 +93,7 @@ def train_forest(
     """
     base_rate = examples.selectExpr("coalesce(avg(int(label)), 0.5D)").first()[0]
     forest = Forest([Tree(positive_share={1: base_rate}) for _ in range(trees)])
-    draw = _uniform("example_id", "tree", F.lit(seed))
+    draw = uniform("example_id", "tree", F.lit(seed))
     bagged = (
         examples.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
         .withColumn("times", sum((draw >= step).cast("long") for step in _POISSON))

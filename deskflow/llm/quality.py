@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.llm.arrays import text_portions
+from deskflow.llm.sampling import bounded_sample
 from deskflow.llm.words import Words, utf8
 from deskflow.llm.workspace import Store, stored, workspace
 
@@ -79,7 +80,7 @@ def train_quality_classifier(
     a document's repeated labels are averaged. Without any, every text's evidence is 0.
     """
     chosen = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
-    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    chosen = bounded_sample(chosen, max_labels, "doc_id")
 
     @F.arrow_udf("array<double>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

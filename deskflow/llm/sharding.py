@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.llm.prefix_sums import bucket_count, with_running_total
+from deskflow.llm.sampling import uniform
 from deskflow.llm.workspace import Store, stored, workspace
 
 # What a record costs in a shard beyond its text.
@@ -94,7 +95,7 @@ def _propagate(placed: DataFrame, edges: DataFrame, capacity: float, store: Stor
         cuts.append(min([cut, *cuts]))
         if cut == 0 or (step >= 2 and cuts[-1] > cuts[-3] * (1 - _MIN_PROGRESS)):
             return best
-        draw = F.shiftrightunsigned(F.xxhash64("node", F.lit(step)), 11) / 2.0**53
+        draw = uniform("node", F.lit(step))
         shard = F.when(draw < F.col("share"), F.col("target")).otherwise(F.col("shard"))
         grants = store(_grants(requests, capacity))
         granted = requests.join(grants, ["shard", "target", "gain"], "left")

@@ -15,6 +15,7 @@ from deskflow.llm import workspace
 from deskflow.llm.arrays import whole_runs
 from deskflow.llm.clusters import component_ids, merge_roots
 from deskflow.llm.prefix_sums import with_running_total
+from deskflow.llm.sampling import bounded_sample, uniform
 from deskflow.llm.set_overlap import overlaps
 from deskflow.llm.words import NOT_SPACE_OR_PUNCTUATION, Words
 from tests.compare import assert_rows
@@ -76,6 +77,12 @@ def test_running_totals_cross_buckets_and_take_in_ties_and_null_groups(spark):
     assert_rows(totals, [(*row, sum(range(2 * row[1] + 2))) for row in rows])
 
 
+@pytest.mark.parametrize("count", [0, 3, 5_000])
+def test_a_bounded_sample_is_the_rows_with_the_lowest_draws(spark, count):
+    rows = spark.range(count)
+    assert_rows(bounded_sample(rows, 20, "id"), rows.orderBy(uniform("id")).limit(20))
+
+
 def test_a_workspace_removes_only_its_own_tables_even_after_an_error(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     with pytest.raises(InterruptedError), workspace.workspace(spark, "doomed") as store:
