@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 # No UTF-8 text holds this byte, so a run of it is the context in which every text begins.
 _START = 0xFF
 
+_Endings = list[tuple[np.ndarray, np.ndarray]]
+
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Each byte with the ``order`` bytes before it as one number, and where each text begins.
@@ -37,6 +39,18 @@ def _mask(order: int) -> int:
     return (1 << 8 * (order + 1)) - 1
 
 
+def _endings(grams: np.ndarray, order: int) -> _Endings:
+    """From one byte up: the grams' distinct endings, and which of them each longer one has.
+
+    Each ending is then looked up once per language, in sorted order.
+    """
+    endings = []
+    for length in range(order, -1, -1):
+        grams, place = np.unique(grams & _mask(length), return_inverse=True)
+        endings.insert(0, (grams, place))
+    return endings
+
+
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default) -> np.ndarray:
     place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[place] == wanted, values[place], default)
@@ -71,19 +85,19 @@ class ContextTree:
             bounds = run_bounds(seen >> 8)
             starts, kinds = bounds[:-1], np.diff(bounds)
             totals = np.add.reduceat(times, starts) + kinds
-            excluded = np.add.reduceat(np.exp2(-tree.bits(seen)), starts)
+            in_shorter = np.exp2(-tree.bits(_endings(seen, length - 1))) * np.ones(len(seen))
+            excluded = np.add.reduceat(in_shorter, starts)
             bits = np.log2(np.repeat(totals, kinds) / times)
             level = _Level(seen, bits, seen[starts] >> 8, np.log2(totals / kinds * (1 - excluded)))
             tree = cls((*tree.levels, level))
         return tree
 
-    def bits(self, grams: np.ndarray) -> np.ndarray:
+    def bits(self, endings: _Endings) -> np.ndarray:
         """The exact code length of each gram's last byte after its other bytes."""
-        bits = np.full(len(grams), 8.0)
-        for length, level in enumerate(self.levels):
-            short = grams & _mask(length)
-            escaped = bits + _look_up(level.contexts, level.escape_bits, short >> 8, 0.0)
-            bits = _look_up(level.grams, level.bits, short, escaped)
+        bits = 8.0
+        for level, (grams, place) in zip(self.levels, endings):
+            escaped = bits + _look_up(level.contexts, level.escape_bits, grams >> 8, 0.0)
+            bits = _look_up(level.grams, level.bits, grams, escaped)[place]
         return bits
 
 
@@ -100,8 +114,8 @@ class LanguageModel:
         grams, starts = _grams(texts, self.order)
         coded = pa.array(grams).dictionary_encode()
         distinct, place = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        is_text = distinct & 0xFF != _START
-        costs = (tree.bits(distinct) * is_text for tree in self.trees)
+        is_text, endings = distinct & 0xFF != _START, _endings(distinct, self.order)
+        costs = (tree.bits(endings) * is_text for tree in self.trees)
         return np.stack([np.add.reduceat(cost.take(place), starts) for cost in costs], axis=1)
 
     def verdict(self, text: Column | str) -> Column:
