@@ -24,6 +24,7 @@ SKETCH_SIZE = 128
 # The two lowest bits of every token, which travel with each path in place of the whole sketch.
 _BITS = ("first_0", "first_1", "second_0", "second_1")
 _MEMBERS = ", ".join(f"{name} long" for name in ("node", "doc_id", "n_shingles", *_BITS))
+_GROUPS = "anchor long, doc_id long, n_shingles long"
 
 
 def sketch_documents(docs: DataFrame, width: int, seed: int) -> DataFrame:
@@ -97,7 +98,7 @@ class ChosenPaths:
         return math.ceil(math.log(1 - self.recall, dies_out)) if dies_out else 1
 
     def candidate_groups(self, sketches: DataFrame, store: Store) -> DataFrame:
-        """``(anchor, doc_id)``: overlapping groups such that a similar pair lies in one of them.
+        """``(anchor, doc_id, n_shingles)``: groups such that a similar pair lies in one of them.
 
         A group is named by its smallest id, so what several trees find is listed once. A large
         node whose members are so alike that branching would only multiply their pairs becomes a
@@ -116,12 +117,12 @@ class ChosenPaths:
             crowd = store(members.join(large, "node", "semi"))
             is_dense = (_mean_similarity() * self.fanout >= 1).alias("is_dense")
             nodes = store(crowd.groupBy("node").agg(F.min("doc_id").alias("anchor"), is_dense))
-            crowd = crowd.select("node", "doc_id").join(nodes, "node")
-            groups.append(crowd.where("is_dense").select("anchor", "doc_id"))
+            crowd = crowd.join(nodes, "node")
+            groups.append(crowd.where("is_dense").select("anchor", "doc_id", "n_shingles"))
             branching = broadcast_if_few(crowd.where("NOT is_dense").select("node", "doc_id"))
             parents = store(sketches.join(branching, "doc_id"))
         by_node = union_by_name(leaves).repartition("node").sortWithinPartitions("node", "doc_id")
-        groups.append(by_node.mapInArrow(self._compare_leaves, "anchor long, doc_id long"))
+        groups.append(by_node.mapInArrow(self._compare_leaves, _GROUPS))
         return union_by_name(groups).distinct()
 
     def _branch(self, parents: pa.RecordBatch) -> pa.RecordBatch:
@@ -161,5 +162,5 @@ class ChosenPaths:
                 a, b = a[unequal <= allowed], b[unequal <= allowed]
                 ratio = np.minimum(sizes[a], sizes[b]) / np.maximum(sizes[a], sizes[b])
                 roots = merge_roots(roots, a[ratio >= self.threshold], b[ratio >= self.threshold])
-            grouped = np.bincount(roots)[roots] > 1
-            yield pa.record_batch({"anchor": ids[roots[grouped]], "doc_id": ids[grouped]})
+            members = pa.record_batch({"anchor": ids[roots], "doc_id": ids, "n_shingles": sizes})
+            yield members.filter(np.bincount(roots)[roots] > 1)

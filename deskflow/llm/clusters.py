@@ -5,7 +5,7 @@ of its pairs. What is left is mostly stars, which ``component_ids`` settles in a
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.llm.workspace import Store
@@ -21,21 +21,25 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
     return roots
 
 
-def _shortened(links: DataFrame, parents: DataFrame) -> DataFrame:
+def _with_parents(links: DataFrame) -> DataFrame:
+    """Each link once, with its node's smallest peer. A star's hub is the peer of all its links."""
+    distinct = links.repartition("node").groupBy("node", "peer").agg(F.max("moved").alias("moved"))
+    return distinct.withColumn("parent", F.min("peer").over(Window.partitionBy("node")))
+
+
+def _shortened(links: DataFrame) -> DataFrame:
     """Point each node past its parent, and hand its other links over to that parent."""
+    parents = links.where("peer = parent").selectExpr("node AS peer", "parent AS peer_parent")
     near = F.when(F.col("peer") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
     far = F.coalesce("peer_parent", "peer")
     return (
-        links.join(parents, "node")
-        .join(parents.toDF("peer", "peer_parent"), "peer", "left")
+        links.join(parents, "peer", "left")
         .select(
             F.greatest(near, far).alias("node"),
             F.least(near, far).alias("peer"),
             ((near != F.col("node")) | (far != F.col("peer"))).alias("moved"),
         )
         .where("node <> peer")
-        .groupBy("node", "peer")
-        .agg(F.max("moved").alias("moved"))
     )
 
 
@@ -46,8 +50,7 @@ def component_ids(links: DataFrame, store: Store) -> DataFrame:
     their smallest neighbour and halves all paths (Liu and Tarjan, 2019), so even one long chain
     takes few steps.
     """
-    links = links.where("peer < node").withColumn("moved", F.lit(True))
+    links = store(_with_parents(links.where("peer < node").withColumn("moved", F.lit(True))))
     while not links.where("moved").isEmpty():
-        parents = store(links.groupBy("node").agg(F.min("peer").alias("parent")))
-        links = store(_shortened(links, parents))
+        links = store(_with_parents(_shortened(links)))
     return links.select("node", F.col("peer").alias("component_id"))

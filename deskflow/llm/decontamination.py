@@ -21,8 +21,7 @@ def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     return (
         benchmark.select("item_id", words.alias("words"))
         .where(F.size("words") > 0)
-        .select("item_id", F.explode(phrases).alias("phrase"))
-        .distinct()
+        .select("item_id", F.explode(F.array_distinct(phrases)).alias("phrase"))
     )
 
 

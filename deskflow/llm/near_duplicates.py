@@ -32,8 +32,7 @@ def near_duplicates(
     with workspace(docs.sparkSession, "near-duplicates") as store:
         sketches = store(sketch_documents(docs, width, search.seed))
         sets = store(first_per_key(sketches.where(is_linkable), ["fingerprint"], ["doc_id"]))
-        groups = search.candidate_groups(sets.drop("fingerprint"), store)
-        groups = store(groups.join(sets.select("doc_id", "n_shingles"), "doc_id"))
+        groups = store(search.candidate_groups(sets.drop("fingerprint"), store))
         links = ExactLinks(width, search.threshold, tile_shingles).within(groups, docs, store)
         reached = F.when(is_linkable, F.coalesce("component_id", "node")).otherwise(F.col("doc_id"))
         return stored(

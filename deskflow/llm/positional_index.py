@@ -164,11 +164,10 @@ class PositionalIndex:
         with the same start, the shortest is given. A phrase is sent only to the segments that hold
         its rarest term, where the lists are intersected from the shortest up.
         """
-        terms = phrases.select("phrase").distinct()
-        terms = terms.withColumn("term", F.explode(F.split("phrase", " ")))
+        terms = phrases.select("phrase", F.explode(F.split("phrase", " ")).alias("term"))
         lists = self.rows.join(store(terms.select("term").distinct()), "term", "semi")
         holders = store(lists.select("term", "segment", "words"))
-        frequencies = store(holders.groupBy("term").agg(F.sum("words").alias("frequency")))
+        frequencies = holders.groupBy("term").agg(F.sum("words").alias("frequency"))
         rarest = (
             terms.join(frequencies, "term", "left")
             .groupBy("phrase")
