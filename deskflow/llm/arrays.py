@@ -6,6 +6,20 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Give the session a limit of ``BATCH_BYTES`` per Arrow batch, unless it has set its own.
+
+    Several copies of a batch lie outside an executor's heap, and Spark's default is far larger.
+    """
+    if texts.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        texts.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    return texts
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.llm.arrays import places_in, run_bounds, scramble, text_portions, whole_runs
+from deskflow.llm.arrays import (
+    in_small_batches,
+    places_in,
+    run_bounds,
+    scramble,
+    text_portions,
+    whole_runs,
+)
 from deskflow.llm.clusters import merge_roots
 from deskflow.llm.words import Words
 from deskflow.llm.workspace import Store, broadcast_if_few
@@ -50,7 +57,7 @@ def sketch_documents(docs: DataFrame, width: int, seed: int) -> DataFrame:
             }
         )
 
-    return docs.mapInArrow(
+    return in_small_batches(docs).mapInArrow(
         lambda batches: (sketch(b[part]) for b in batches for part in text_portions(b["text"])),
         "doc_id long, n_shingles long, fingerprint binary, sketch binary",
     )

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskflow.llm.arrays import run_bounds, text_portions
+from deskflow.llm.arrays import in_small_batches, run_bounds, text_portions
 from deskflow.llm.words import utf8
 from deskflow.llm.workspace import stored
 
@@ -181,7 +181,7 @@ def train_language_model(
         raise ValueError("order must lie between 0 and 6")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (b[part] for b in batches for part in text_portions(b["text"], 4 << 20)):
+        for rows in (b[part] for b in batches for part in text_portions(b["text"], 2 << 20)):
             for lang in rows["lang"].unique():
                 grams, _ = _grams(rows["text"].filter(pc.equal(rows["lang"], lang)), order)
                 seen, times = np.unique(grams[grams & 0xFF != _START], return_counts=True)
@@ -202,11 +202,12 @@ def train_language_model(
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id``, null or repeated as it may be, with the fields of its verdict."""
-    judged = docs.select("doc_id", model.verdict("text").alias("verdict"))
+    judged = in_small_batches(docs).select("doc_id", model.verdict("text").alias("verdict"))
     return judged.select("doc_id", "verdict.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.9) -> DataFrame:
     """The rows whose language is clear and compresses them at all, as they came."""
     verdict = model.verdict("text")
-    return docs.where((verdict["score"] >= min_score) & (verdict["bits_per_byte"] < 8))
+    is_clear = (verdict["score"] >= min_score) & (verdict["bits_per_byte"] < 8)
+    return in_small_batches(docs).where(is_clear)

@@ -16,7 +16,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.llm.arrays import bounds_of, places_in, portions, run_bounds, text_portions
+from deskflow.llm.arrays import (
+    bounds_of,
+    in_small_batches,
+    places_in,
+    portions,
+    run_bounds,
+    text_portions,
+)
 from deskflow.llm.words import NOT_SPACE_OR_PUNCTUATION, Words, utf8
 from deskflow.llm.workspace import Store
 from deskflow.runtime import union_by_name
@@ -51,7 +58,7 @@ def _index_segment(segment: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatc
     yield rows(len(lists), term=coded.dictionary, words=np.diff(bounds), gaps=lists)
 
 
-def index_rows(docs: DataFrame, segment_bytes: int = 8 << 20) -> DataFrame:
+def index_rows(docs: DataFrame, segment_bytes: int = 9 << 20) -> DataFrame:
     """The rows of an index over every word of ``(doc_id, text)``; store them before searching.
 
     Words are runs of digits, letters and characters beyond ASCII, with A-Z in lower case. Every
@@ -64,7 +71,8 @@ def index_rows(docs: DataFrame, segment_bytes: int = 8 << 20) -> DataFrame:
             for part in text_portions(batch["text"], segment_bytes):
                 yield from _index_segment(next(segments), batch[part])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, INDEX_SCHEMA)
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(index, INDEX_SCHEMA)
 
 
 class _Segment:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.llm.arrays import text_portions
+from deskflow.llm.arrays import in_small_batches, text_portions
 from deskflow.llm.sampling import bounded_sample
 from deskflow.llm.words import Words, utf8
 from deskflow.llm.workspace import Store, stored, workspace
@@ -87,7 +87,7 @@ def train_quality_classifier(
         for texts in batches:
             yield from (pa.array(list(_features(texts[part]))) for part in text_portions(texts))
 
-    texts = docs.select("doc_id", "text").where(F.col("text").rlike(r"\S"))
+    texts = in_small_batches(docs).select("doc_id", "text").where(F.col("text").rlike(r"\S"))
     sample = texts.join(F.broadcast(chosen), "doc_id").withColumn("features", features("text"))
     sample = sample.groupBy("doc_id", "label").agg(F.min("features").alias("features"))
     sample = sample.toArrow().sort_by("doc_id")
@@ -187,7 +187,8 @@ def score_quality(
     """
     with workspace(docs.sparkSession, "quality") as store:
         evidence = classifier.evidence("text").alias("evidence")
-        scored = store(docs.select("doc_id", host.alias("host"), path.alias("path"), evidence))
+        site = host.alias("host"), path.alias("path")
+        scored = store(in_small_batches(docs).select("doc_id", *site, evidence))
         text_score = _logistic(F.col("evidence") + classifier.prior_log_odds)
         base_rate = 1 / (1 + math.exp(-classifier.prior_log_odds))
         scored = _with_site_priors(scored.withColumn("text_score", text_score), base_rate, store)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.llm.arrays import text_portions
+from deskflow.llm.arrays import in_small_batches, text_portions
 from deskflow.llm.tokenizer import Tokenizer
 
 EDITS = "array<struct<start: bigint, removed: bigint, inserted: string>>"
@@ -123,7 +123,7 @@ class TokenCounter:
             for name, kind in ((edits, EDITS), (tree, TOKEN_TREE))
         ]
         counted = recount("text", *given)
-        return docs.withColumns({name: counted[name] for name in result.names})
+        return in_small_batches(docs).withColumns({name: counted[name] for name in result.names})
 
     def _recount(self, text: str | None, edits: list[dict] | None, sums: dict | None) -> tuple:
         if text is None:
