@@ -8,6 +8,8 @@ then only have to meet by text, and those of a crowded text not at all.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,8 +45,11 @@ def mark_repeats(lines: DataFrame, per_file: bool = False, recall: Sequence[str]
     # Within an id, the order puts each copy right behind its original.
     same_id = Window.partitionBy("_lane", *trade).orderBy(*text, "line_no")
     whole_id = same_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    follows_its_like = F.lag(F.struct(*text)).over(same_id).eqNullSafe(F.struct(*text))
-    compared = marked.withColumn("_lane", lane).withColumns(
+    # An id's first line has only nulls behind it, which never equal the name of its file.
+    follows_its_like = reduce(and_, (F.lag(part).over(same_id).eqNullSafe(part) for part in text))
+    # Left to itself, Spark would build the window's arguments first and shuffle them as well.
+    dealt = marked.withColumn("_lane", lane).repartition("_lane")
+    compared = dealt.withColumns(
         {
             "_first": F.coalesce("_first", F.min(own).over(whole_id)),
             "is_copy": F.coalesce(line != original, follows_its_like),
