@@ -7,6 +7,7 @@ the room that is left. Only built-in DataFrame functions are used.
 """
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from deskflow.llm.workspace import Store, stored, workspace
 RECORD_OVERHEAD = 16
 # Propagation ends once two steps together mend less than this share of the cut links.
 _MIN_PROGRESS = 0.02
+# Of all strides round a circle, this share of it keeps any run of steps farthest apart.
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
 def record_size(text: Column | str) -> Column:
@@ -109,8 +112,8 @@ def _in_random_order(rows: DataFrame, group: Column, weight: str, *ahead: Column
     return with_running_total(rows, group, bucket, [draw, "node"], F.col(weight))
 
 
-def _loads(placed: DataFrame, shards: int) -> list[int]:
-    loads = dict(placed.groupBy("shard").sum("weight").collect())
+def _loads(placed: DataFrame, shards: int, measure: str = "weight") -> list[int]:
+    loads = dict(placed.groupBy("shard").sum(measure).collect())
     return [loads.get(shard, 0) for shard in range(shards)]
 
 
@@ -131,6 +134,20 @@ def _fill(loose: DataFrame, rooms: list[int]) -> DataFrame:
     return _in_random_order(loose, F.lit(0), "weight").select(*loose.columns, shard.alias("shard"))
 
 
+def _scattered(place: Column, lengths: list[int]) -> Column:
+    """Permute the places of each shard so that neighbours end far apart, without a shuffle.
+
+    A stride that has no factor in common with the shard's length visits every slot once.
+    """
+
+    def coprime_stride(length: int) -> int:
+        strides = itertools.count(round(length * _GOLDEN_SECTION))
+        return next(stride for stride in strides if math.gcd(stride, length) == 1)
+
+    stride = F.get(_longs([coprime_stride(length) for length in lengths]), "shard")
+    return (place.cast("decimal(19, 0)") * stride % F.get(_longs(lengths), "shard")).cast("long")
+
+
 def partition_graph(nodes: DataFrame, links: DataFrame, shards: int, store: Store) -> DataFrame:
     """Add a ``shard`` to each stored ``(node, weight)`` row, cutting few ``(node, peer)`` links.
 
@@ -163,22 +180,24 @@ def shard_documents(docs: DataFrame, links: DataFrame, shards: int) -> DataFrame
     group that is larger than a shard is split. Slots count from 0 without gaps, in a random order
     that is the same in every run.
 
-    Rows that share an id, or have none, move as one document and take consecutive slots. A null
+    Rows that share an id, such as the epochs of a mix, move as one document but take slots far
+    apart, so that training does not see them in a row. A row without an id goes by its text. A null
     text has no bytes. Other columns are carried along, but ``shard`` and ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
-    node = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("node")
+    node = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("node")
     links = links.select(F.col("doc_id").cast("long"), F.col("peer_id").cast("long"))
     with workspace(docs.sparkSession, "shards") as store:
         nodes = docs.select(node, record_size("text").alias("size")).groupBy("node")
         nodes = store(nodes.agg(F.sum("size").alias("weight"), F.count("*").alias("rows")))
         placed = partition_graph(nodes, links.toDF("node", "peer"), shards, store)
+        lengths = _loads(placed, shards, "rows")
         places = _in_random_order(placed, F.col("shard"), "rows")
-        places = stored(places.selectExpr("node", "shard", "running_total - rows AS first_slot"))
+        places = stored(places.selectExpr("node", "shard", "running_total - rows AS ahead"))
     rows = docs.drop("shard", "slot")
     rows = rows.select(node, F.xxhash64("text").alias("draw"), F.struct("*").alias("row"))
-    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("node").orderBy("draw")) - 1
+    place = F.col("ahead") + F.row_number().over(Window.partitionBy("node").orderBy("draw")) - 1
     # A hash join spares the texts one of two sorts.
     placed_rows = rows.join(places.hint("shuffle_hash"), "node")
-    return placed_rows.select("row.*", "shard", slot.alias("slot"))
+    return placed_rows.select("row.*", "shard", _scattered(place, lengths).alias("slot"))
