@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.llm.forest import Forest, train_forest
+from deskflow.llm.sampling import bounded_sample
 from deskflow.llm.workspace import workspace
 
 CONTEXT_CHARS = 48
@@ -137,9 +138,10 @@ def train_secret_model(
     columns = ["path", "candidate", "before", "after", "is_secret"]
     findings = findings.select(columns).dropna(subset=["candidate", "is_secret"]).distinct()
     with workspace(findings.sparkSession, "secret-model") as store:
-        sample = findings.withColumn("example_id", F.xxhash64(*columns))
+        sample = bounded_sample(store(findings), max_findings, *columns)
+        sample = sample.withColumn("example_id", F.xxhash64(*columns))
         cores = findings.sparkSession.sparkContext.defaultParallelism
-        sample = store(sample.orderBy("example_id").limit(max_findings).repartition(min(cores, 16)))
+        sample = store(sample.repartition(min(cores, 16)))
         context = F.lower(F.concat_ws(" ", "before", "after"))
         word = F.explode(F.regexp_extract_all(context, F.lit("[a-z]{3,}"), 0)).alias("word")
         words = sample.select(word).groupBy("word").count().orderBy(F.desc("count"), "word")
