@@ -15,12 +15,6 @@ from deskflow.llm.sampling import bounded_sample
 from deskflow.llm.workspace import workspace
 
 CONTEXT_CHARS = 48
-# A quoted or bare value after an assignment, or any long run of the characters of keys.
-_CANDIDATE = (
-    r"""(?<![\w+/-])(?:(?<=["'])(?<=[=:] ?.)[^\s"']{8,}+(?=["'])"""
-    r"""|(?<==)(?<=\w=)[^\s"'&;,<>]{8,}+"""
-    r"""|[\w+/-]{16,}+={0,2})"""
-)
 # Words that stand-in values and names in code are made of, whatever the language around them.
 _CODE_WORDS = (
     "access account api auth bar change client config data default dummy env example fake file foo "
@@ -33,6 +27,40 @@ _HARMLESS_CUES = "checksum|commit|digest|etag|example|hash|id\\b|md5|public|revi
 _SECRET_PATHS = "conf|credential|deploy|\\.env|prod|secret|setting"
 _HARMLESS_PATHS = "changelog|doc|example|fixture|lock|\\.md|mock|sample|test"
 
+_KEY_CHAR = r"[\w+/-]"
+_VALUE_CHAR = r"""[^\s"']"""
+# In query strings, connection strings and markup, these marks end a value too.
+_FIELD_CHAR = r"""[^\s"'&;,<>]"""
+_KEY = rf"{_KEY_CHAR}{{16,}}+={{0,2}}"
+_NAME_END = rf"\w{{0,{CONTEXT_CHARS}}}"
+_SECRET_NAME = rf"(?i:{_SECRET_CUES}){_NAME_END}"
+# A long name has just been matched as a candidate of its own, and ends at \G.
+_NAMED = rf"(?:\G(?<={_SECRET_NAME})|(?!{_KEY_CHAR}{{16}}){_KEY_CHAR}*?{_SECRET_NAME})\h++(?![=:])"
+# A value gives way to a password or a telling assignment inside it, which is matched by itself.
+_NO_LOGIN = r"""(?![\w+.:-]*://[^\s"'/:]*+:[^\s"'/]+@)"""
+_INNER = rf"(?i:{_SECRET_CUES}|{_HARMLESS_CUES}){_NAME_END}[=:]{_FIELD_CHAR}{{8}}"
+# What leads up to a candidate, and the candidate. The first form that fits is taken.
+_FORMS = (
+    # The password in the user info of a URL.
+    (r"(?<=:)(?<=://[^\s/:]{0,255}:)", r"""[^\s"'/]+(?=@)"""),
+    # A quoted value after an assignment or a secret's name.
+    (rf"""(?:(?<=[=:])\h*+|{_NAMED})["']""", rf"""{_NO_LOGIN}{_VALUE_CHAR}{{8,}}+(?=["'])"""),
+    # A field straight after its sign.
+    (r"(?<=\w=)", rf"{_NO_LOGIN}{_FIELD_CHAR}{{8,}}+"),
+    (r"(?<=[=:])(?!//)", rf"{_NO_LOGIN}(?!{_FIELD_CHAR}*?{_INNER}){_FIELD_CHAR}{{8,}}+"),
+    # A bare value as in YAML, INI or a command, with all punctuation but that which closes it.
+    (
+        rf"(?<=[=:])(?:\h++|(?<={_SECRET_NAME}.)(?!//))|{_NAMED}",
+        rf"""{_KEY}(?=[.,;)\]}}]*+(?:[\s"']|</|$))"""
+        rf"""|(?![\w+.:-]*://|{_VALUE_CHAR}*?{_INNER}){_VALUE_CHAR}{{7,}}[^\s"',;]""",
+    ),
+    # Any long run of the characters of keys.
+    ("", _KEY),
+)
+_CANDIDATE = rf"(?:(?<!{_KEY_CHAR})|\G)(?:{'|'.join(f'({a})({b})' for a, b in _FORMS)})"
+# Odd groups are leads and even ones candidates; those of the forms not taken are empty.
+_MARKED = "".join("".join(f"${2 * n + k}" for n in range(len(_FORMS))) + "\0" for k in (1, 2))
+
 
 def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
     """Every match of the pattern in the ``(doc_id, text)`` rows, with the text around it.
@@ -41,7 +69,7 @@ def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
     ``after``. A context ends at the next candidate. Repeated rows give their candidates once.
     """
     # Once each candidate stands between NUL characters, a split gives gaps and candidates in turn.
-    marked = F.regexp_replace(F.replace("text", F.lit("\0"), F.lit(" ")), _CANDIDATE, "\0$0\0")
+    marked = F.regexp_replace(F.replace("text", F.lit("\0"), F.lit(" ")), _CANDIDATE, _MARKED)
     parts = F.col("parts")
 
     def finding(place: Column) -> Column:

@@ -67,6 +67,24 @@ def test_candidates_come_with_their_place_and_neighbours(spark):
     assert (found[0].before, found[2].before, found[3].after) == ('😀  pwd: "', "&y ", "")
 
 
+def test_passwords_are_found_whole_in_config_text_commands_and_urls(spark):
+    # These passwords and hosts are made up for the test.
+    forms = ["password: {}", "password = {}\n", "password:{}", "pwd ={}", "--password {} -v"]
+    forms += ["pin:\t{}, x", "pin" + " " * 70 + "=" + " " * 70 + "{}", 'pin =   "{}"']
+    forms += ["Password '{}'", "database_admin_password {}", "note: password={}", "a key token {}"]
+    forms += ["postgres://app:{}@db", "URL=redis://:{}@db/0", 'url: "jdbc:mysql://app:{}@db"']
+    forms += ["url: https://db:8080/a?token={}&b", "link: Server=db;Password={};"]
+    cases = [(form, value) for form in forms for value in ("Xk3mP9qLw2Z!", "s3cr3tPw9", KEY)]
+    cases += [(form, "Xk3m&P9q;Lw2,Z<7>a.b@c") for form in [*forms[:3], "password={}", forms[12]]]
+    cases += [("(token: {}).", KEY), ("ftp://app:{}@files.invalid", "pw1")]
+    docs = documents(spark, enumerate(form.format(value) for form, value in cases))
+    found = find_candidates(docs, F.lit("a.txt")).select("doc_id", "start", "candidate").collect()
+    missed = [case for n, case in enumerate(cases) if (n, case[0].index("{"), case[1]) not in found]
+    assert not missed, f"{len(missed)} of {len(cases)}"
+    plain = documents(spark, [(1, "perfectly ordinary sentences at https://a.invalid pin: short")])
+    assert find_candidates(plain, F.lit("a.txt")).isEmpty()
+
+
 def test_odd_rows_have_their_stated_results(spark, model, capsys):
     leak, filler = f'token = "{KEY}"', "plain words " * 100_000
     rows = [(1, None), (2, ""), (3, f'commit = "{DIGEST}"')]
