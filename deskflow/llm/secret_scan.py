@@ -66,7 +66,8 @@ def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
     """Every match of the pattern in the ``(doc_id, text)`` rows, with the text around it.
 
     Returns ``doc_id``, ``path``, ``start`` (in code points from 0), ``candidate``, ``before`` and
-    ``after``. A context ends at the next candidate. Repeated rows give their candidates once.
+    ``after``. A context is ``CONTEXT_CHARS`` long, also across other candidates, unless the text
+    ends first. Repeated rows give their candidates once.
     """
     # Once each candidate stands between NUL characters, a split gives gaps and candidates in turn.
     marked = F.regexp_replace(F.replace("text", F.lit("\0"), F.lit(" ")), _CANDIDATE, _MARKED)
@@ -85,6 +86,12 @@ def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
     document = ["doc_id", "path", "text_hash"]
     so_far = Window.partitionBy(document).orderBy("place")
     end = F.sum(F.col("gap") + F.length("candidate")).over(so_far)
+    # No candidate is empty, so a context reaches over no more of them than it has characters.
+    width = F.lit(CONTEXT_CHARS)
+    earlier = F.collect_list(F.right(F.concat("before", "candidate"), width))
+    earlier = earlier.over(so_far.rowsBetween(-CONTEXT_CHARS, -1))
+    later = F.collect_list(F.left(F.concat("candidate", "after"), width))
+    later = later.over(so_far.rowsBetween(1, CONTEXT_CHARS))
     return (
         docs.select(
             "doc_id",
@@ -94,8 +101,14 @@ def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
         )
         .select(*document, F.inline(F.transform(places, finding)))
         .distinct()
-        .withColumn("start", end - F.length("candidate"))
-        .select("doc_id", "path", "start", "candidate", "before", "after")
+        .select(
+            "doc_id",
+            "path",
+            (end - F.length("candidate")).alias("start"),
+            "candidate",
+            F.right(F.concat_ws("", earlier, "before"), width).alias("before"),
+            F.left(F.concat_ws("", "after", later), width).alias("after"),
+        )
     )
 
 

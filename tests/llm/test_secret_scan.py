@@ -64,7 +64,8 @@ def test_candidates_come_with_their_place_and_neighbours(spark):
     found = sorted(find_candidates(documents(spark, [(1, text)]), F.lit("a.txt")).collect())
     assert [row.candidate for row in found] == ["tulip!42", "tulip%20x", KEY, f"{DIGEST}=="]
     assert all(text.startswith(row.candidate, row.start) for row in found)
-    assert (found[0].before, found[2].before, found[3].after) == ('😀  pwd: "', "&y ", "")
+    assert (found[0].before, found[3].after) == ('😀  pwd: "', "")
+    assert found[2].before == ' pwd: "tulip!42" short="no" url?key=tulip%20x&y '
 
 
 def test_passwords_are_found_whole_in_config_text_commands_and_urls(spark):
@@ -85,6 +86,23 @@ def test_passwords_are_found_whole_in_config_text_commands_and_urls(spark):
     assert find_candidates(plain, F.lit("a.txt")).isEmpty()
 
 
+def test_a_context_runs_across_neighbouring_candidates(spark):
+    text = f'é😀 github_access_token = "{DIGEST}" ' + "a=tulip!42&" * 9
+    text += f"{prose(1)} {KEY} {KEY}"
+    found = find_candidates(documents(spark, [(1, text)] * 2), F.lit("a.txt")).collect()
+    assert len(found) == 13
+    for row in found:
+        assert row.before == text[: row.start][-48:]
+        assert row.after == text[row.start + len(row.candidate) :][:48]
+
+
+def test_a_long_name_tells_a_token_from_a_checksum(spark, model):
+    names = ["github_access_token", "package_checksum_sha1"]
+    docs = documents(spark, enumerate(f'{name} = "{DIGEST}"' for name in names))
+    values = scan_secrets(docs, model, F.lit("app/main.py")).where("start > 0")
+    assert_rows(values.select("doc_id", "is_secret"), [(0, True), (1, False)])
+
+
 def test_odd_rows_have_their_stated_results(spark, model, capsys):
     leak, filler = f'token = "{KEY}"', "plain words " * 100_000
     rows = [(1, None), (2, ""), (3, f'commit = "{DIGEST}"')]
