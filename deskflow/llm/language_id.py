@@ -151,15 +151,17 @@ class LanguageModel:
 def _sample(labelled: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
     """Each language's first distinct texts in hash order, whatever the order of the rows.
 
-    Only a few times as many as are wanted pass the scan, however many the language has.
+    Only a few times as many as are wanted pass the scan, however many the language has. The rate
+    goes by its distinct texts, so that copies and empty rows cannot thin the others out.
     """
-    counts = stored(labelled.groupBy("lang").count())
+    size = F.octet_length("text")
+    texts = labelled.select("lang", "text").where(size > 0)
+    counts = stored(texts.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("count")))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
-    in_order, size = Window.partitionBy("lang").orderBy(draw), F.octet_length("text")
+    in_order = Window.partitionBy("lang").orderBy(draw)
     return (
-        labelled.select("lang", "text")
-        .join(counts, "lang")
-        .where((size > 0) & (draw * F.col("count") < 4 * max_texts))
+        texts.join(counts, "lang")
+        .where(draw * F.col("count") < 4 * max_texts)
         .distinct()
         .withColumn("place", F.row_number().over(in_order))
         .withColumn("bytes_before", F.sum(size).over(in_order) - size)

@@ -87,3 +87,12 @@ def test_the_sample_is_bounded_per_language_and_takes_whole_texts(labelled, boun
     bits = train_language_model(labelled, 2, **bound).code_lengths(pa.array([prose("new")]))[0]
     for found, texts in zip(bits, TRAINING.values(), strict=True):
         assert pytest.approx(found) in [coded_bits(prose("new"), [text], 2) for text in texts]
+
+
+@pytest.mark.parametrize("text", [TRAINING["north"][0], "", None], ids=["copy", "empty", "null"])
+def test_copies_and_empty_texts_do_not_thin_the_sample(spark, labelled, text):
+    crowded = labelled.unionByName(documents(spark, [(0, text, "north")] * 5_000))
+    model = train_language_model(crowded, 2, max_texts=8)
+    assert model.languages == list(TRAINING)
+    expected = [coded_bits(prose("new"), known, 2) for known in TRAINING.values()]
+    assert model.code_lengths(pa.array([prose("new")]))[0] == pytest.approx(expected)
