@@ -57,27 +57,51 @@ def _pages(turns: DataFrame) -> DataFrame:
     return turns.groupBy("pair_id", "page").agg(*map(gathered, SIDES))
 
 
-def _forks(turns: DataFrame) -> DataFrame:
-    """For the rare pairs of several pages, the first on which the sides differ."""
+def _shared_turns() -> Column:
+    """How many turns both sides of a page begin with."""
+    agrees = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
+    return F.array_position(F.array_append(agrees, False), False).cast("int") - 1
+
+
+def _completion(side: str, shared: Column) -> Column:
+    return F.slice(side, shared + 1, F.size(side))
+
+
+def _status(differs: Column, chosen_trains: Column, rejected_trains: Column) -> Column:
+    status = F.when(~differs, "identical").when(chosen_trains & rejected_trains, "ok")
+    return status.otherwise("one_sided")
+
+
+def _forks(turns: DataFrame, role: str) -> DataFrame:
+    """For the rare pairs of several pages, the first on which the sides differ, and the status."""
     pages = turns.groupBy("pair_id").agg((F.min("page") < F.max("page")).alias("several"))
     long_pairs = turns.join(stored(pages.where("several")), "pair_id", "semi")
-    differing = _pages(long_pairs).where("chosen <> rejected")
-    return stored(differing.groupBy("pair_id").agg(F.min("page").alias("fork_page")))
+    differing_page = F.when(F.col("chosen") != F.col("rejected"), F.col("page"))
+    fork_page = F.min(differing_page)
 
+    def trains(side: str) -> Column:
+        past_shared = F.array_contains(_completion(side, _shared_turns())["role"], role)
+        last_page = F.max(F.when(F.array_contains(F.col(side)["role"], role), F.col("page")))
+        return F.min_by(past_shared, differing_page) | (last_page > fork_page)
 
-def _split_at_fork(turns: DataFrame) -> DataFrame:
-    """Move the turns that both sides begin with into ``prompt``."""
-    agrees = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
-    shared = F.array_position(F.array_append(agrees, False), False).cast("int") - 1
-    shared = F.when(F.col("page") > F.col("fork_page"), 0).otherwise(shared)
+    status = _status(fork_page.isNotNull(), *map(trains, SIDES)).alias("status")
+    return stored(_pages(long_pairs).groupBy("pair_id").agg(fork_page.alias("fork_page"), status))
+
+
+def _split_at_fork(turns: DataFrame, role: str) -> DataFrame:
+    """Move the turns that both sides begin with into ``prompt``, and add the pair's status."""
+    shared = F.when(F.col("page") > F.col("fork_page"), 0).otherwise(_shared_turns())
+    trains = (F.array_contains(F.col(side)["role"], role) for side in SIDES)
+    of_only_page = _status(F.col("chosen") != F.col("rejected"), *trains)
     return (
         _pages(turns)
-        .join(_forks(turns), "pair_id", "left")
+        .join(_forks(turns, role), "pair_id", "left")
         .withColumn("n_prompt_turns", shared)
         .withColumns(
             {"prompt": F.slice("chosen", 1, F.col("n_prompt_turns"))}
-            | {side: F.slice(side, F.col("n_prompt_turns") + 1, F.size(side)) for side in SIDES}
+            | {side: _completion(side, F.col("n_prompt_turns")) for side in SIDES}
         )
+        .withColumn("status", F.coalesce("status", of_only_page))
     )
 
 
@@ -97,7 +121,7 @@ def format_preferences(
     and ``rejected``, their ``*_ids``, ``chosen_mask`` and ``rejected_mask``. ``status`` is ``ok``,
     ``identical``, or ``one_sided`` if a completion has no trained turn. A pair is one row, on page
     0, unless its turn numbers pass ``page_turns``. Then it comes in pages of that many numbers,
-    each with a status of its own, which join up in order. So none is too long for a task.
+    each with the whole pair's status, which join up in order. So none is too long for a task.
 
     Rows without a pair id or a known side belong to no pair. A repeated row counts once. Turns
     sort by number, a null first, then by role and text. A null role is ``unknown`` and a null text
@@ -126,15 +150,12 @@ def format_preferences(
                 rows = [(prompt[0], *chosen, *rejected) for prompt, chosen, rejected in zip(*coded)]
                 yield pa.array(rows, pa.struct(fields))
 
-    roles = (F.col(side)["role"] for side in SIDES)
-    chosen, rejected = (F.array_contains(own, template.trained_role) for own in roles)
-    status = F.when(chosen & rejected, "ok").when(F.col("chosen") == F.col("rejected"), "identical")
     tokens = encode("prompt", *SIDES)
-    return _split_at_fork(turns).select(
+    return _split_at_fork(turns, template.trained_role).select(
         "pair_id",
         "page",
         "n_prompt_turns",
-        status.otherwise("one_sided").alias("status"),
+        "status",
         *(template.render(F.col(part)).alias(part) for part in ("prompt", *SIDES)),
         *(tokens[name].alias(name) for name in fields),
     )

@@ -67,6 +67,23 @@ def test_the_pages_of_a_long_conversation_join_up(awkward, tokenizer):
         assert "".join(page[part] for page in pages) == rendered(*expected)
 
 
+def test_every_page_has_the_status_of_its_whole_pair(awkward, tokenizer):
+    # These chats are made up for the test.
+    start = [ASK, GOOD] * 3
+    cases = [
+        ([*start, ASK, GOOD, ASK], [*start, ASK, BAD, ASK], "ok"),
+        ([*start, ASK, ASK, GOOD], [*start, ASK, ("user", "How?"), GOOD], "ok"),
+        ([*start, ASK, GOOD], [*start, ASK, ASK, BAD], "ok"),
+        ([*start, ASK, GOOD, ASK], [*start, ASK, ASK, ASK], "one_sided"),
+        ([*start, ASK, GOOD, ASK], [], "one_sided"),
+        (start * 2, start * 2, "identical"),
+    ]
+    rows = [row for n, case in enumerate(cases) for row in pair(n, *case[:2])]
+    found = format_preferences(frame(awkward, rows, TURNS), tokenizer, page_turns=4)
+    expected = [(n, page, case[2]) for n, case in enumerate(cases) for page in range(3)]
+    assert_rows(found.select("pair_id", "page", "status"), expected)
+
+
 def test_odd_rows_have_their_stated_results(spark, tokenizer):
     rows = pair(1, [ASK, GOOD], [ASK, BAD]) * 2 + pair(None, [ASK], [ASK])
     rows += [(1, side, None, None, None) for side in ("chosen", "rejected")]
