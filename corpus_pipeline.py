@@ -33,8 +33,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``; shards are even in bytes and keep copies together."""
-    return sharding.shard_documents(docs, sharding.equal_text_links(docs), SHARDS)
+    """Add each row's ``shard`` and ``slot``; shards are even in bytes and gather shared passages.
+
+    Equal texts would link nothing here, because only one of each has come this far.
+    """
+    return sharding.shard_documents(docs, sharding.shared_passage_links(docs), SHARDS)
 
 
 STAGES = [

@@ -38,6 +38,17 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
         return stored(copies.where("doc_id <> peer_id").select("doc_id", "peer_id"))
 
 
+def shared_passage_links(docs: DataFrame, min_chars: int = 50) -> DataFrame:
+    """``(doc_id, peer_id)`` from each copy of a passage to the first document that holds it.
+
+    A passage is a whole line of ``min_chars`` or more without its outer spaces; shorter lines agree
+    by chance. A null text has none, and documents that share several are linked as often.
+    """
+    lines = docs.select("doc_id", F.explode(F.split("text", r"[\r\n]")).alias("line"))
+    passages = lines.select("doc_id", F.trim("line").alias("text"))
+    return equal_text_links(passages.where(F.length("text") >= min_chars))
+
+
 def _requests(placed: DataFrame, edges: DataFrame, step: int) -> DataFrame:
     """Each node's neighbours ``at_home`` and in all, and its best ``target`` with the ``gain``.
 

@@ -60,5 +60,14 @@ def test_the_mix_takes_effect_and_all_of_it_is_sharded(results):
     assert len(set(tuples(placed.select("shard", "slot")))) == 71
 
 
+def test_different_documents_that_share_a_passage_share_a_shard(spark):
+    texts = [f"{prose(n)}\n{prose(f'passage {n // 2}', 15)}\nThe end" for n in range(80)]
+    texts += [f"{prose(n)}\nThe end" for n in range(80, 800)]
+    placed = corpus_pipeline.assign_shards(spark, documents(spark, enumerate(texts)), "")
+    shards = dict(placed.select("doc_id", "shard").collect())
+    assert len(shards) == 800
+    assert sum(shards[n] == shards[n + 1] for n in range(0, 80, 2)) == 40
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).isEmpty()
