@@ -1,4 +1,8 @@
-"""Backing wrongly loaded files out of a stored batch, as if they had never come."""
+"""Backing wrongly loaded files out of a stored batch, as if they had never come.
+
+The stored tables are scanned and written again, but sieved ahead of each join by id or line. So
+what is shuffled follows the withdrawn lines and their rivals, not the size of the tables.
+"""
 
 from collections.abc import Sequence
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.operators import validation
+from deskflow.operators.sieve import Sieve
 from deskflow.operators.skew import first_per_key, lookup_join
 from deskflow.plans.batch import run_gold, silver_datasets
 from deskflow.plans.config import RunConfig
@@ -22,19 +27,23 @@ def _new_firsts(bronze: DataFrame, files: DataFrame) -> DataFrame:
     No other line's verdict can change: a later one is still a repeat, and a copy shares its file
     with its original.
     """
-    ids = bronze.join(files, "source_file", "semi").select("trade_id").distinct()
+    ids = checkpointed(bronze.join(files, "source_file", "semi").select("trade_id").distinct())
     remaining = bronze.join(files, "source_file", "anti")
-    rivals = lookup_join(remaining, checkpointed(ids), ["trade_id"], spread_by=LINE_KEY)
+    candidates = Sieve.of(ids, ["trade_id"]).candidates(remaining)
+    rivals = lookup_join(candidates, ids, ["trade_id"], spread_by=LINE_KEY)
     firsts = checkpointed(first_per_key(rivals, ["trade_id"], LINE_KEY))
     return checkpointed(validation.flag_lines(firsts))
 
 
-def _changes(silver: dict[str, DataFrame], files: DataFrame, firsts: DataFrame) -> DataFrame:
+def _changes(
+    silver: dict[str, DataFrame], files: DataFrame, firsts: DataFrame, first_lines: Sieve
+) -> DataFrame:
     def change(lines: DataFrame, old: str, new: str) -> DataFrame:
         states = F.lit(old).alias("old_state"), F.lit(new).alias("new_state")
         return lines.select(*LINE_KEY, *states)
 
-    released = silver["rejected_trades"].join(firsts.where("is_valid"), list(LINE_KEY), "semi")
+    rejected = first_lines.candidates(silver["rejected_trades"])
+    released = rejected.join(firsts.where("is_valid"), list(LINE_KEY), "semi")
     withdrawn = (
         change(silver[name].join(files, "source_file", "semi"), state, "withdrawn")
         for name, state in _STATES.items()
@@ -58,18 +67,22 @@ def withdraw_files(
     silver_folder = ParquetFolder(config.silver.output_path)
     bronze = bronze_folder.read(spark, "bronze_trades")
     firsts = _new_firsts(bronze, files)
+    first_lines = Sieve.of(firsts, LINE_KEY)
     rejudged = silver_datasets(firsts)
     silver = {name: silver_folder.read(spark, name) for name in rejudged}
-    as_received = bronze.select(*LINE_KEY, "trade_id")
-    changes = checkpointed(as_received.join(_changes(silver, files, firsts), list(LINE_KEY)))
+    states = checkpointed(_changes(silver, files, firsts, first_lines))
+    as_received = Sieve.of(states, LINE_KEY).candidates(bronze.select(*LINE_KEY, "trade_id"))
+    changes = checkpointed(as_received.join(states, list(LINE_KEY)))
 
     def rewrite(name: str) -> DataFrame:
         kept, added = silver[name].join(files, "source_file", "anti"), rejudged[name]
+        candidates = first_lines.candidates(kept)
         if name == "valid_trades":
             # A line that was valid already keeps its ingest time.
-            added = added.join(kept.join(added, list(LINE_KEY), "semi"), list(LINE_KEY), "anti")
+            added = added.join(candidates, list(LINE_KEY), "anti")
         else:
-            kept = kept.join(firsts, list(LINE_KEY), "anti")
+            unchanged = candidates.join(firsts, list(LINE_KEY), "anti")
+            kept = unchanged.unionByName(first_lines.others(kept))
         return silver_folder.swap_in(name, kept.unionByName(added))
 
     stored = run_together(spark, {name: lambda name=name: rewrite(name) for name in rejudged})

@@ -3,10 +3,12 @@
 import os
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from deskflow import filesystem
+from deskflow.operators import sieve
 from deskflow.operators.batches import split_by_arrival
 from deskflow.operators.validation import flag_lines
 from deskflow.plans.audit import AuditTrail
@@ -158,6 +160,75 @@ def test_a_stopped_withdrawal_ends_as_if_the_file_had_never_come(spark, tmp_path
     assert_rows(spark.read.parquet(f"{folder}/net_positions").select("buy_qty"), [(300,)])
 
 
+def two_files(spark, blocking, size):
+    """A file of valid, doubtful and faulty lines, behind one that uses the first of its ids."""
+    kinds = [{}, {"broker": ""}, {"side": "?"}]
+    wrong = ({"trade_id": f"T{n}" if n else None} for n in range(blocking))
+    later = (
+        {"source_file": "b.csv", "trade_id": f"T{n}" if n else None} | kinds[n % 3]
+        for n in range(size)
+    )
+    return lines(spark, *wrong, *later)
+
+
+def store_layers(batch, folder):
+    config = RunConfig(
+        bronze=BronzeConfig(folder),
+        silver=SilverConfig(folder, False),
+        gold=GoldConfig(folder, ["positions"], report_format=None),
+    )
+    run_silver(ParquetFolder(folder).write("bronze_trades", batch).rows, config.silver)
+    return config
+
+
+def rows_shuffled(spark):
+    """By all tasks of a local session so far."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    registry = metrics.getSourcesByName("executor").head().metricRegistry()
+    return registry.counter("shuffleRecordsWritten").getCount()
+
+
+def test_a_withdrawal_does_not_shuffle_the_lines_that_it_leaves_alone(awkward, tmp_path):
+    config = store_layers(two_files(awkward, 3, 6_000), str(tmp_path))
+    before = rows_shuffled(awkward)
+    changes = withdraw_files(awkward, config, ["a.csv"])
+    assert 0 < rows_shuffled(awkward) - before < 500
+    assert_rows(
+        changes,
+        [
+            ("a.csv", 1, None, "valid", "withdrawn"),
+            ("a.csv", 2, "T1", "valid", "withdrawn"),
+            ("a.csv", 3, "T2", "valid", "withdrawn"),
+            ("b.csv", 4, None, "rejected", "valid"),
+            ("b.csv", 5, "T1", "rejected", "valid"),
+        ],
+    )
+
+
+def test_a_withdrawal_stays_exact_when_its_sieves_are_overfull(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sieve, "SLOTS", 1)
+    batch = two_files(spark, 30, 300)
+    changes = withdraw_files(spark, store_layers(batch, str(tmp_path)), ["a.csv"])
+    assert_rows(changes.groupBy("new_state").count(), [("withdrawn", 30), ("valid", 20)])
+    for name, rows in silver_datasets(flag_lines(batch.where("source_file = 'b.csv'"))).items():
+        stored = spark.read.parquet(f"{tmp_path}/{name}")
+        assert_rows(stored.drop("ingested_at"), rows.drop("ingested_at"))
+
+
+def test_validation_takes_no_more_scratch_space_than_the_silver_that_it_writes(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def files_in(folder):
+        return {place / name for place, _, names in folder.walk() for name in names}
+
+    def size(files):
+        return sum(file.stat().st_size for file in files)
+
+    earlier = files_in(shared)
+    run_silver(two_files(spark, 3, 9_000), SilverConfig(str(tmp_path), False))
+    assert size(files_in(shared) - earlier) <= size(files_in(tmp_path))
+
+
 def test_positions_follow_a_book_through_late_changes_stops_and_compaction(spark, tmp_path):
     book = TradeBook(spark, f"{tmp_path}/book", compact_after=2)
     ledger = PositionLedger(spark, f"{tmp_path}/positions")
